@@ -81,10 +81,17 @@ def unpivot_cells(df: DataFrame, ids: Sequence[str], array_col: str, positions:
         .select(*ids, F.col("_kv.k").alias(name), F.col("_kv.v").alias(value_name))
 
 
+def by_order_field(entries: Column) -> Column:
+    """Sort an array of structs by their ``o`` field only (the other fields
+    may be maps, which have no ordering)."""
+    return F.array_sort(entries, lambda a, b: F.when(a.getField("o") < b.getField("o"), -1)
+                        .when(a.getField("o") > b.getField("o"), 1).otherwise(0))
+
+
 def ordered_array(value: Column, order: Column) -> Column:
     """Aggregate: the values of a group as an array sorted by ``order`` (nulls
     in the values are kept)."""
-    return F.transform(F.array_sort(F.collect_list(F.struct(order.alias("o"), value.alias("v")))),
+    return F.transform(by_order_field(F.collect_list(F.struct(order.alias("o"), value.alias("v")))),
                        lambda x: x.getField("v"))
 
 

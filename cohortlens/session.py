@@ -11,7 +11,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
-                  app_name: str = "cohortlens") -> SparkSession:
+                  app_name: str = "cohortlens", checkpoint_dir: str | None = None) -> SparkSession:
     """Build (or reuse) a local session with the settings the jobs expect.
 
     Adaptive execution stays on so that shuffle partitions are coalesced
@@ -31,6 +31,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -39,20 +41,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder that jobs use for checkpoints and outputs.
 
-    The folder is the session's ``spark.checkpoint.dir``. On a cluster it must
-    be set (a machine-local folder would be lost with its executor). A local
-    session without the setting gets a fresh temporary folder, which is then
-    recorded in the session so later calls agree.
+    It is the session's ``spark.checkpoint.dir`` (or a checkpoint folder set on
+    the SparkContext). On a cluster one of them must be set: a machine-local
+    folder would be lost with its executor. A local session without either
+    gets a fresh temporary folder as its checkpoint folder.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None) or \
-        spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not value:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        value = tempfile.mkdtemp(prefix="cohortlens-")
-        spark.conf.set(CHECKPOINT_CONF, value)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(value.rstrip("/") + "/rdd")
-    return value.rstrip("/")
+    sc = spark.sparkContext
+    value = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    if value:
+        if sc._jsc.sc().getCheckpointDir().isEmpty():
+            sc.setCheckpointDir(value)
+        return value.rstrip("/")
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get().rstrip("/")
+    if not (sc.master or "").startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-"))
+    return sc._jsc.sc().getCheckpointDir().get().rstrip("/")

@@ -23,9 +23,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, 4, app_name="cohortlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cohortlens-test-"))
+    session = local_session(4, 4, app_name="cohortlens-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="cohortlens-test-"))
     yield session
 
 
