@@ -25,7 +25,9 @@ from cohortlens.operators.harmonize import (
 from cohortlens.operators.reshape import domain_grid, strict_cells
 from cohortlens.operators.suppression import min_cell, parent_gate
 from cohortlens.operators.trends import two_wave_change
+from cohortlens.session import output_root
 from cohortlens.sources import read_table
+from cohortlens.sources.sinks import write_parquet
 
 TABLE = "grad_survey"
 
@@ -249,6 +251,29 @@ def latest_wave_rows_of(grad: DataFrame) -> DataFrame:
     return latest_wave(grad, "wave")
 
 
+def harmonised_text_of(grad: DataFrame) -> DataFrame:
+    """Logical columns resolved from each wave's own names, values kept as
+    delivered text."""
+    return grad.select(
+        F.col("resp_id").cast("bigint"), F.col("wave").cast("int"),
+        *[first_present(grad, VARIABLES[v]).cast("string").alias(out) for v, out in [
+            ("sex", "sex"), ("age_group", "age_group"), ("occupation", "occupation"),
+            ("field_ba", "field_ba"), ("race_eth", "race_eth"), ("weight", "weight"),
+            ("salary", "salary")]])
+
+
+def load_waves(grad: DataFrame, path: str) -> DataFrame:
+    """Write the harmonised rows to ``path`` partitioned by wave and return
+    the table. Only the waves present in ``grad`` are replaced (dynamic
+    partition overwrite), so reloading a wave replaces its rows; the commit
+    happens at the end of the write, so a stopped load leaves the previous
+    partitions and a rerun completes it."""
+    write_parquet(harmonised_text_of(grad), path, ["wave"])
+    return grad.sparkSession.read.parquet(path).select(
+        "resp_id", F.col("wave").cast("int"), "sex", "age_group", "occupation", "field_ba",
+        "race_eth", "weight", "salary")
+
+
 # ---- table-reading entry points -------------------------------------------
 
 def _grad(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,3 +326,7 @@ def code_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_wave_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_wave_rows_of(_grad(spark, data_dir))
+
+
+def survey_wave_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return load_waves(_grad(spark, data_dir), f"{output_root(spark, out_dir)}/grad_survey/waves")

@@ -22,22 +22,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import completions, disclosures, doctorate_survey, documents, enrollment
 from cohortlens.plans import grad_survey, labour_grid
-from cohortlens.session import work_dir
+from cohortlens.session import output_root
 from cohortlens.sources import read_table
 from cohortlens.sources.sinks import write_json_document, write_parquet
 
-OUTPUT_CONF = "cohortlens.output.dir"
 JOB_ORDER = ["labour_grid_job", "completions_job", "enrollment_job", "grad_survey_job",
              "doctorate_survey_job", "disclosure_job", "chart_documents_job"]
 
 
-def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
-    if out_dir:
-        return out_dir.rstrip("/")
-    configured = spark.conf.get(OUTPUT_CONF, None)
-    return configured.rstrip("/") if configured else f"{work_dir(spark)}/published"
-
-
 def _publish(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
              partitioned: dict[str, list[str]] | None = None) -> DataFrame:
     """Write each table as Parquet and return a manifest (table, path, rows)."""

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+OUTPUT_CONF = "cohortlens.output.dir"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
@@ -59,3 +60,12 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-"))
     return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
+
+
+def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
+    """Root folder of published tables: ``out_dir``, else the session setting
+    ``cohortlens.output.dir``, else ``published`` in the shared work folder."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    configured = spark.conf.get(OUTPUT_CONF, None)
+    return configured.rstrip("/") if configured else f"{work_dir(spark)}/published"

@@ -14,8 +14,11 @@ from tests.compare import assert_same
 
 
 def _query(name):
-    for mod in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"cohortlens.plans.{mod.name}")
+    import cohortlens.streaming as streaming
+    mods = [f"cohortlens.plans.{m.name}" for m in pkgutil.iter_modules(plans.__path__)] + \
+        [f"cohortlens.streaming.{m.name}" for m in pkgutil.iter_modules(streaming.__path__)]
+    for mod in mods:
+        module = importlib.import_module(mod)
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
