@@ -26,12 +26,17 @@ def exact_weight(weight: Column | str) -> Column:
 def weighted_share(df: DataFrame, keys: Sequence[str], flag: Column | str,
                    weight: Column | str, *, n: str = "n", flagged_n: str | None = None,
                    total_weight: str | None = None, pct: str = "pct_women",
-                   digits: int = 1) -> DataFrame:
+                   digits: int = 1, moe: bool = False, z: float = 1.96) -> DataFrame:
     """Per group: row count, optional flagged count and total weight, and the
     weighted share of flagged rows ``sum(w | flag) / sum(w) * 100``.
 
     A null flag counts as not flagged; the share is null unless the total
     weight is positive. One shuffle on ``keys``, with partial sums per task.
+
+    With ``moe`` two columns are added: the effective sample size
+    ``(sum w)^2 / sum w^2`` (Kish) and the margin of error of the share in
+    percentage points, ``z * sqrt(p (1 - p) / n_eff) * 100`` - a design-effect
+    approximation for weighted shares, not a replicate-weight estimate.
     """
     w = exact_weight(weight)
     f = F.coalesce(as_column(flag), F.lit(False))
@@ -40,6 +45,9 @@ def weighted_share(df: DataFrame, keys: Sequence[str], flag: Column | str,
         aggs.append(F.count_if(f).alias(flagged_n))
     aggs += [F.sum(F.when(f, w).otherwise(F.lit(0).cast(WEIGHT_SUM_TYPE))).alias("_w_flag"),
              F.sum(w).alias("_w_total")]
+    if moe:
+        wd = as_column(weight).cast("double")
+        aggs.append(F.sum(wd * wd).alias("_w_sq"))
     out = df.groupBy(*keys).agg(*aggs)
     cols = [*keys, n]
     if flagged_n:
@@ -47,6 +55,13 @@ def weighted_share(df: DataFrame, keys: Sequence[str], flag: Column | str,
     if total_weight:
         cols.append(F.col("_w_total").cast("double").alias(total_weight))
     cols.append(share_pct("_w_flag", "_w_total", digits).alias(pct))
+    if moe:
+        tot = F.col("_w_total").cast("double")
+        p = F.when(tot > 0, F.col("_w_flag").cast("double") / tot)
+        n_eff = F.when(F.col("_w_sq") > 0, tot * tot / F.col("_w_sq"))
+        cols.append(n_eff.alias("n_eff"))
+        cols.append(round_half_even(F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / n_eff) * F.lit(100.0), 2)
+                    .alias("moe_pp"))
     return out.select(*cols)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import lookup
+from cohortlens.plans import grad_survey
 from cohortlens.operators.estimates import (
     group_ratio,
     weighted_lower_median,
@@ -116,11 +117,11 @@ def _computing(doc: DataFrame) -> DataFrame:
         .withColumn("_f", F.col("is_woman") == 1)
 
 
-def doctorate_share_by_age_of(doc: DataFrame, min_rows: int = BAND_MIN_ROWS) -> DataFrame:
+def doctorate_share_by_age_of(doc: DataFrame, min_rows: int = BAND_MIN_ROWS, moe: bool = False) -> DataFrame:
     """Weighted share of women among computing doctorates per wave and band."""
     rows = _computing(doc).withColumn("age_bracket", lookup(F.col("agegr_num"), AGE_BANDS)) \
         .where(F.col("age_bracket").isNotNull())
-    cells = weighted_share(rows, ["year", "age_bracket"], "_f", "wt")
+    cells = weighted_share(rows, ["year", "age_bracket"], "_f", "wt", moe=moe)
     return min_cell(cells, "n", min_rows)
 
 
@@ -162,38 +163,40 @@ def doctorate_mean_salary_of(doc: DataFrame) -> DataFrame:
     return weighted_mean(rows, ["year", "sex"], "SALARYP", "wt", n="n", mean="mean_salary")
 
 
-def tenure_funnel_of(doc: DataFrame, min_rows: int = TENURE_WAVE_MIN_ROWS) -> DataFrame:
+def tenure_funnel_of(doc: DataFrame, min_rows: int = TENURE_WAVE_MIN_ROWS, moe: bool = False) -> DataFrame:
     """Weighted share of women per tenure stage among computing doctorates at
     four-year colleges; waves under ``min_rows`` rows give nothing."""
     rows = _computing(doc).where((F.col("EMSECDT") == FOUR_YEAR_COLLEGE)
                                  & ~F.coalesce(F.col("TENI") == "L", F.lit(False)))
     rows = population_gate(rows, ["year"], min_rows).where(F.col("TENSTA").isNotNull())
-    cells = weighted_share(rows, ["year", "TENSTA"], "_f", "wt")
+    cells = weighted_share(rows, ["year", "TENSTA"], "_f", "wt", moe=moe)
     label = lookup(F.col("TENSTA"), TENURE_LABELS, F.concat(F.lit("Stage "), F.col("TENSTA")))
-    return cells.select("year", label.alias("tenure_stage"), "n", "pct_women")
+    return cells.select("year", label.alias("tenure_stage"), "n", "pct_women",
+                        *(["n_eff", "moe_pp"] if moe else []))
 
 
-def doctorate_share_by_group_of(doc: DataFrame, min_rows: int = RACE_MIN_ROWS) -> DataFrame:
+def doctorate_share_by_group_of(doc: DataFrame, min_rows: int = RACE_MIN_ROWS, moe: bool = False) -> DataFrame:
     """Weighted share of women among computing doctorates per wave and race."""
     rows = _computing(doc).withColumn("race", lookup(F.col("race_num"), RACE_LABELS)) \
         .where(F.col("race").isNotNull())
-    return min_cell(weighted_share(rows, ["year", "race"], "_f", "wt"), "n", min_rows)
+    return min_cell(weighted_share(rows, ["year", "race"], "_f", "wt", moe=moe), "n", min_rows)
 
 
-def postdoc_share_of(doc: DataFrame) -> DataFrame:
+def postdoc_share_of(doc: DataFrame, moe: bool = False) -> DataFrame:
     """Weighted share of women among computing doctorates in and not in a postdoc."""
     rows = _computing(doc).withColumn(
         "postdoc_status", F.when(F.upper(F.col("PDIX")) == "Y", F.lit("In postdoc"))
         .otherwise(F.lit("Not in postdoc")))
-    return weighted_share(rows, ["year", "postdoc_status"], "_f", "wt")
+    return weighted_share(rows, ["year", "postdoc_status"], "_f", "wt", moe=moe)
 
 
-def field_comparison_of(doc: DataFrame, min_rows: int = FIELD_MIN_ROWS) -> DataFrame:
+def field_comparison_of(doc: DataFrame, min_rows: int = FIELD_MIN_ROWS, moe: bool = False) -> DataFrame:
     """Weighted share of women per doctorate field and wave (all respondents)."""
     rows = prepared_of(doc).withColumn("_f", F.col("is_woman") == 1) \
         .withColumn("field", lookup(F.col("field_num"), FIELD_LABELS)).where(F.col("field").isNotNull())
-    cells = min_cell(weighted_share(rows, ["year", "field", "field_num"], "_f", "wt"), "n", min_rows)
-    return cells.select("year", "field", F.col("field_num").alias("field_code"), "n", "pct_women")
+    cells = min_cell(weighted_share(rows, ["year", "field", "field_num"], "_f", "wt", moe=moe), "n", min_rows)
+    return cells.select("year", "field", F.col("field_num").alias("field_code"), "n", "pct_women",
+                        *(["n_eff", "moe_pp"] if moe else []))
 
 
 def doctorate_share_by_occupation_of(doc: DataFrame, min_rows: int = OCCUPATION_MIN_ROWS) -> DataFrame:
@@ -214,6 +217,32 @@ def latest_findings_of(doc: DataFrame) -> DataFrame:
     return rows.select("year", "race", "n", "pct_women", rank.cast("int").alias("rank"))
 
 
+def margin_of_error_of(grad: DataFrame, doc: DataFrame) -> DataFrame:
+    """Margin of error of every published weighted share of women in the two
+    surveys: one row per table and published cell, with the effective sample
+    size (Kish) and a 95% margin in percentage points."""
+    def part(survey, table, df, cell_cols, n_col="n"):
+        cell = F.concat_ws(" | ", *[F.col(c).cast("string") for c in cell_cols])
+        return df.select(F.lit(survey).alias("survey"), F.lit(table).alias("table"),
+                         F.col("year").cast("int"), cell.alias("cell"), F.col(n_col).cast("bigint").alias("n"),
+                         "pct_women", "n_eff", "moe_pp")
+
+    parts = [
+        part("graduate", "share_by_age", grad_survey.share_by_age_of(grad, moe=True), ["age_bracket"], "total_n"),
+        part("graduate", "share_by_group_and_age", grad_survey.share_by_group_and_age_of(grad, moe=True),
+             ["race", "age_bracket"]),
+        part("doctorate", "doctorate_share_by_age", doctorate_share_by_age_of(doc, moe=True), ["age_bracket"]),
+        part("doctorate", "doctorate_share_by_group", doctorate_share_by_group_of(doc, moe=True), ["race"]),
+        part("doctorate", "tenure_funnel", tenure_funnel_of(doc, moe=True), ["tenure_stage"]),
+        part("doctorate", "postdoc_share", postdoc_share_of(doc, moe=True), ["postdoc_status"]),
+        part("doctorate", "field_comparison", field_comparison_of(doc, moe=True), ["field"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---- table-reading entry points -------------------------------------------
 
 def _doc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,3 +295,7 @@ def doctorate_share_by_occupation(spark: SparkSession, data_dir: str) -> DataFra
 
 def latest_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_findings_of(_doc(spark, data_dir))
+
+
+def margin_of_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return margin_of_error_of(read_table(spark, data_dir, grad_survey.TABLE), _doc(spark, data_dir))

@@ -125,12 +125,13 @@ def grad_respondents_harmonised_of(grad: DataFrame) -> DataFrame:
         number("_salary").alias("salary"))
 
 
-def share_by_age_of(grad: DataFrame) -> DataFrame:
-    """Weighted share of women among computing respondents per wave and band."""
+def share_by_age_of(grad: DataFrame, moe: bool = False) -> DataFrame:
+    """Weighted share of women among computing respondents per wave and band
+    (``moe`` adds the effective sample size and margin of error)."""
     comp = _computing(respondents(grad)).where(F.col("age_bracket") != UNKNOWN)
     return weighted_share(comp.withColumn("_f", _is_woman_strict(F.col("sex_raw"))),
                           ["year", "age_bracket"], "_f", "w", n="total_n",
-                          flagged_n="women_n", total_weight="total_wt")
+                          flagged_n="women_n", total_weight="total_wt", moe=moe)
 
 
 def share_by_degree_field_of(grad: DataFrame) -> DataFrame:
@@ -167,17 +168,18 @@ def _race_age_cells(grad: DataFrame) -> DataFrame:
 
 
 def share_by_group_and_age_of(grad: DataFrame, group_min: int = GROUP_MIN_ROWS,
-                              cell_min: int = CELL_MIN_ROWS) -> DataFrame:
+                              cell_min: int = CELL_MIN_ROWS, moe: bool = False) -> DataFrame:
     """Weighted share of women in computing per wave, race and band.
 
     Suppression runs in the order that fixes the numbers: race groups are
     counted with their Unknown bands first, then Unknown bands are dropped,
     then thin cells.
     """
-    cells = weighted_share(_race_age_cells(grad), ["year", "race", "age_bracket"], "_f", "w")
+    cells = weighted_share(_race_age_cells(grad), ["year", "race", "age_bracket"], "_f", "w", moe=moe)
     cells = parent_gate(cells, ["year", "race"], "n", group_min)
     cells = cells.where(F.col("age_bracket") != UNKNOWN)
-    return min_cell(cells, "n", cell_min).select("year", "race", "age_bracket", "n", "pct_women")
+    extra = ["n_eff", "moe_pp"] if moe else []
+    return min_cell(cells, "n", cell_min).select("year", "race", "age_bracket", "n", "pct_women", *extra)
 
 
 def suppressed_cell_count_of(grad: DataFrame) -> DataFrame:

@@ -125,3 +125,15 @@ def test_margin_row_is_n_weighted_mean_of_published_shares(spark):
                                   "year int, race string, n long, pct double")
     m = margin_row(cells, ["year"], "n", "pct", "race", "All").collect()[0]
     assert (m["n"], m["pct"]) == (96, 35.4)
+
+
+def test_margin_of_error_equals_kish_formula(spark):
+    rnd = random.Random(9)
+    rows = [(1, rnd.random() < 0.3, rnd.uniform(1, 50)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g int, f boolean, w double")
+    r = weighted_share(df, ["g"], "f", "w", moe=True).collect()[0]
+    sw = sum(w for _, _, w in rows)
+    p = sum(w for _, f, w in rows if f) / sw
+    n_eff = sw * sw / sum(w * w for _, _, w in rows)
+    assert abs(r.n_eff - n_eff) < 1e-6 * n_eff
+    assert abs(r.moe_pp - 196 * (p * (1 - p) / n_eff) ** 0.5) <= 0.0051
