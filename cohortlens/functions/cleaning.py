@@ -16,8 +16,9 @@ PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # A number as a lenient numeric parser reads it: a plain decimal with an
 # optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Leading or trailing white space, including no-break spaces.
-_EDGE_SPACE = r"^[\s ]+|[\s ]+$"
+# The characters Python's ``str.strip`` removes (tabs, newlines, no-break and
+# other Unicode spaces), derived from ``str.isspace`` rather than listed.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def as_column(c: Column | str) -> Column:
@@ -25,8 +26,10 @@ def as_column(c: Column | str) -> Column:
 
 
 def strip_edges(c: Column | str) -> Column:
-    """Remove white space at both ends (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(as_column(c), _EDGE_SPACE, "")
+    """Remove white space at both ends, as ``str.strip`` does (tabs, newlines
+    and no-break spaces too, unlike ``trim``). ``btrim`` scans the ends only,
+    so it is much cheaper per row than a regular expression."""
+    return F.btrim(as_column(c), F.lit(WHITESPACE))
 
 
 def plain_decimal(c: Column | str) -> Column:

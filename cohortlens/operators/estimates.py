@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import as_column, round_half_even, share_pct
+from cohortlens.operators.joins import join_small, materialize
 
 WEIGHT_SUM_TYPE = "decimal(38,10)"
 
@@ -127,14 +128,16 @@ def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: Column | st
                 .groupBy(*keys)
                 .agg(F.min_by(F.struct("_b", "_bw", "_bmax", "_cum", "_tot", "_n"), "_b").alias("s"))
                 .select(*keys, "s.*"))
+    # One row per group, materialised once: both branches below read it and
+    # the second pass joins to it with its size checked.
+    crossing, groups = materialize(crossing)
     if tolerance is not None:
         close = F.col("_bw") <= F.col("_tot") * F.lit(tolerance)
         quick = crossing.where(close).select(*keys, F.col("_bmax").alias(median), F.col("_n").alias(n))
         crossing = crossing.where(~close)
     # Second pass: the rows of the midpoint bucket only.
-    target = F.broadcast(crossing.select(*keys, "_b", (F.col("_cum") - F.col("_bw")).alias("_before"),
-                                         "_tot", "_n"))
-    inside = base.join(target, [*keys, "_b"], "inner") \
+    target = crossing.select(*keys, "_b", (F.col("_cum") - F.col("_bw")).alias("_before"), "_tot", "_n")
+    inside = join_small(base, target, [*keys, "_b"], rows_at_most=groups) \
         .groupBy(*keys, "_v").agg(F.sum("_w").alias("_vw"), F.first("_before").alias("_before"),
                                   F.first("_tot").alias("_tot"), F.first("_n").alias("_n"))
     within = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)

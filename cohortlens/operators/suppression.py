@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.joins import join_small
+
 
 def min_cell(cells: DataFrame, n: str, k: int) -> DataFrame:
     """Keep cells with at least ``k`` rows."""
@@ -29,7 +31,12 @@ def parent_gate(cells: DataFrame, parent_keys: Sequence[str], n: str, k: int) ->
 
 
 def population_gate(rows: DataFrame, wave_keys: Sequence[str], k: int) -> DataFrame:
-    """Keep the rows of waves with at least ``k`` rows (one small aggregate,
-    broadcast back as the list of waves that pass)."""
+    """Keep the rows of waves with at least ``k`` rows.
+
+    The waves that pass are one small aggregate (one row per wave), joined
+    back to the rows with its size checked, so the rows are not shuffled.
+    When the rows are aggregated by wave and group anyway, ``parent_gate`` on
+    the aggregate does the same without any join.
+    """
     passing = rows.groupBy(*wave_keys).count().where(F.col("count") >= k).select(*wave_keys)
-    return rows.join(F.broadcast(passing), list(wave_keys), "left_semi")
+    return join_small(rows, passing, wave_keys, "left_semi")

@@ -19,7 +19,7 @@ from cohortlens.operators.estimates import (
     weighted_mean,
     weighted_share,
 )
-from cohortlens.operators.suppression import min_cell, population_gate
+from cohortlens.operators.suppression import min_cell, parent_gate, population_gate
 from cohortlens.sources import read_table
 
 TABLE = "doctorate_survey"
@@ -168,8 +168,9 @@ def tenure_funnel_of(doc: DataFrame, min_rows: int = TENURE_WAVE_MIN_ROWS, moe:
     four-year colleges; waves under ``min_rows`` rows give nothing."""
     rows = _computing(doc).where((F.col("EMSECDT") == FOUR_YEAR_COLLEGE)
                                  & ~F.coalesce(F.col("TENI") == "L", F.lit(False)))
-    rows = population_gate(rows, ["year"], min_rows).where(F.col("TENSTA").isNotNull())
+    # Null stages stay a group until the wave gate has counted them.
     cells = weighted_share(rows, ["year", "TENSTA"], "_f", "wt", moe=moe)
+    cells = parent_gate(cells, ["year"], "n", min_rows).where(F.col("TENSTA").isNotNull())
     label = lookup(F.col("TENSTA"), TENURE_LABELS, F.concat(F.lit("Stage "), F.col("TENSTA")))
     return cells.select("year", label.alias("tenure_stage"), "n", "pct_women",
                         *(["n_eff", "moe_pp"] if moe else []))
