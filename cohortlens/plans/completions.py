@@ -108,13 +108,23 @@ def bachelors_by_track_of(raw: DataFrame) -> DataFrame:
 def track_trend_of(raw: DataFrame) -> DataFrame:
     """Sums per year, track and award level over all prefixes; the share is
     recomputed from the summed counts, never averaged."""
-    return _sum_counts(conform(raw), ["year", "track", "award_label"])
+    return track_trend_from_clean(conform(raw))
+
+
+def track_trend_from_clean(rows: DataFrame) -> DataFrame:
+    """``track_trend_of`` over rows that are already conformed."""
+    return _sum_counts(rows, ["year", "track", "award_label"])
 
 
 def degree_ladder_of(raw: DataFrame, tracks=LADDER_TRACKS) -> DataFrame:
     """Share of women at each award level of the latest year for the ladder
     tracks, one row per track and level in degree order (null when absent)."""
-    rows = conform(raw)
+    return degree_ladder_from_clean(conform(raw), tracks)
+
+
+def degree_ladder_from_clean(rows: DataFrame, tracks=LADDER_TRACKS) -> DataFrame:
+    """``degree_ladder_of`` over rows that are already conformed. The latest
+    year is a one-row aggregate, so broadcasting it is always safe."""
     newest = rows.agg(F.max("year").alias("year"))
     sums = _sum_counts(rows.where(F.col("track").isin(*tracks))
                        .join(F.broadcast(newest), "year", "left_semi"),

@@ -107,32 +107,42 @@ def prepared_of(doc: DataFrame) -> DataFrame:
     })
 
 
+PREPARED_COLUMNS = ["resp_id", "year", "is_woman", "wt", "field_num", "occ_num", "race_num",
+                    "agegr_num", "age_bracket", "field_label", "race_label"]
+
+
 def respondents_prepared_of(doc: DataFrame) -> DataFrame:
-    return prepared_of(doc).select("resp_id", "year", "is_woman", "wt", "field_num", "occ_num",
-                                   "race_num", "agegr_num", "age_bracket", "field_label", "race_label")
+    """One row per respondent and wave of the chosen delivery, with the
+    derived flag, weight, codes, band and labels."""
+    return prepared_of(doc).select(*PREPARED_COLUMNS)
 
 
-def _computing(doc: DataFrame) -> DataFrame:
-    return prepared_of(doc).where(F.col("field_num") == COMPUTING_FIELD) \
-        .withColumn("_f", F.col("is_woman") == 1)
+def _computing(prep: DataFrame) -> DataFrame:
+    return prep.where(F.col("field_num") == COMPUTING_FIELD).withColumn("_f", F.col("is_woman") == 1)
 
 
 def doctorate_share_by_age_of(doc: DataFrame, min_rows: int = BAND_MIN_ROWS, moe: bool = False) -> DataFrame:
     """Weighted share of women among computing doctorates per wave and band."""
-    rows = _computing(doc).withColumn("age_bracket", lookup(F.col("agegr_num"), AGE_BANDS)) \
+    return share_by_age_from_prepared(prepared_of(doc), min_rows, moe)
+
+
+def share_by_age_from_prepared(prep: DataFrame, min_rows: int = BAND_MIN_ROWS, moe: bool = False) -> DataFrame:
+    rows = _computing(prep).withColumn("age_bracket", lookup(F.col("agegr_num"), AGE_BANDS)) \
         .where(F.col("age_bracket").isNotNull())
     cells = weighted_share(rows, ["year", "age_bracket"], "_f", "wt", moe=moe)
     return min_cell(cells, "n", min_rows)
 
 
-def _salary_rows(doc: DataFrame) -> DataFrame:
-    rows = _computing(doc).where((F.col("LFSTAT") == 1) & F.col("SALARYP").isNotNull()
+def _salary_rows(prep: DataFrame) -> DataFrame:
+    rows = _computing(prep).where((F.col("LFSTAT") == 1) & F.col("SALARYP").isNotNull()
                                  & (F.col("SALARYP") < SALARY_SENTINEL))
     return population_gate(rows, ["year"], SALARY_WAVE_MIN_ROWS).where(F.col("SEX").isNotNull())
 
 
-def _pay_gap(doc: DataFrame, tolerance: float | None) -> DataFrame:
-    rows = _salary_rows(doc)
+def pay_gap_from_prepared(prep: DataFrame, tolerance: float | None = None) -> DataFrame:
+    """Weighted median salary per wave and delivered sex code with the ratio;
+    ``tolerance`` allows the rank error of ``approx_weighted_pay_gap_of``."""
+    rows = _salary_rows(prep)
     med = weighted_lower_median(rows, ["year", "SEX"], "SALARYP", "wt", n="n",
                                 median="median_salary", tolerance=tolerance)
     med = med.withColumn("sex", F.when(F.upper(F.col("SEX")) == "F", F.lit("Women"))
@@ -145,18 +155,18 @@ def _pay_gap(doc: DataFrame, tolerance: float | None) -> DataFrame:
 def weighted_pay_gap_of(doc: DataFrame) -> DataFrame:
     """Weighted lower median salary of employed computing doctorates per wave
     and delivered sex code, with the women-to-men ratio."""
-    return _pay_gap(doc, None)
+    return pay_gap_from_prepared(prepared_of(doc), None)
 
 
 def approx_weighted_pay_gap_of(doc: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """As ``weighted_pay_gap_of`` but allowed a rank error of ``tolerance`` of
     the group's weight: most groups finish after one pass over value buckets."""
-    return _pay_gap(doc, tolerance)
+    return pay_gap_from_prepared(prepared_of(doc), tolerance)
 
 
 def doctorate_mean_salary_of(doc: DataFrame) -> DataFrame:
     """Weighted mean salary of employed computing doctorates per wave and sex."""
-    rows = _computing(doc).where((F.col("LFSTAT") == 1) & F.col("SALARYP").isNotNull()
+    rows = _computing(prepared_of(doc)).where((F.col("LFSTAT") == 1) & F.col("SALARYP").isNotNull()
                                  & (F.col("SALARYP") < SALARY_SENTINEL))
     rows = rows.withColumn("sex", F.when(F.upper(F.col("SEX")) == "F", F.lit("Women"))
                            .when(F.upper(F.col("SEX")) == "M", F.lit("Men"))).where(F.col("sex").isNotNull())
@@ -166,7 +176,12 @@ def doctorate_mean_salary_of(doc: DataFrame) -> DataFrame:
 def tenure_funnel_of(doc: DataFrame, min_rows: int = TENURE_WAVE_MIN_ROWS, moe: bool = False) -> DataFrame:
     """Weighted share of women per tenure stage among computing doctorates at
     four-year colleges; waves under ``min_rows`` rows give nothing."""
-    rows = _computing(doc).where((F.col("EMSECDT") == FOUR_YEAR_COLLEGE)
+    return tenure_funnel_from_prepared(prepared_of(doc), min_rows, moe)
+
+
+def tenure_funnel_from_prepared(prep: DataFrame, min_rows: int = TENURE_WAVE_MIN_ROWS,
+                                moe: bool = False) -> DataFrame:
+    rows = _computing(prep).where((F.col("EMSECDT") == FOUR_YEAR_COLLEGE)
                                  & ~F.coalesce(F.col("TENI") == "L", F.lit(False)))
     # Null stages stay a group until the wave gate has counted them.
     cells = weighted_share(rows, ["year", "TENSTA"], "_f", "wt", moe=moe)
@@ -178,14 +193,22 @@ def tenure_funnel_of(doc: DataFrame, min_rows: int = TENURE_WAVE_MIN_ROWS, moe:
 
 def doctorate_share_by_group_of(doc: DataFrame, min_rows: int = RACE_MIN_ROWS, moe: bool = False) -> DataFrame:
     """Weighted share of women among computing doctorates per wave and race."""
-    rows = _computing(doc).withColumn("race", lookup(F.col("race_num"), RACE_LABELS)) \
+    return share_by_group_from_prepared(prepared_of(doc), min_rows, moe)
+
+
+def share_by_group_from_prepared(prep: DataFrame, min_rows: int = RACE_MIN_ROWS, moe: bool = False) -> DataFrame:
+    rows = _computing(prep).withColumn("race", lookup(F.col("race_num"), RACE_LABELS)) \
         .where(F.col("race").isNotNull())
     return min_cell(weighted_share(rows, ["year", "race"], "_f", "wt", moe=moe), "n", min_rows)
 
 
 def postdoc_share_of(doc: DataFrame, moe: bool = False) -> DataFrame:
     """Weighted share of women among computing doctorates in and not in a postdoc."""
-    rows = _computing(doc).withColumn(
+    return postdoc_share_from_prepared(prepared_of(doc), moe)
+
+
+def postdoc_share_from_prepared(prep: DataFrame, moe: bool = False) -> DataFrame:
+    rows = _computing(prep).withColumn(
         "postdoc_status", F.when(F.upper(F.col("PDIX")) == "Y", F.lit("In postdoc"))
         .otherwise(F.lit("Not in postdoc")))
     return weighted_share(rows, ["year", "postdoc_status"], "_f", "wt", moe=moe)
@@ -193,7 +216,12 @@ def postdoc_share_of(doc: DataFrame, moe: bool = False) -> DataFrame:
 
 def field_comparison_of(doc: DataFrame, min_rows: int = FIELD_MIN_ROWS, moe: bool = False) -> DataFrame:
     """Weighted share of women per doctorate field and wave (all respondents)."""
-    rows = prepared_of(doc).withColumn("_f", F.col("is_woman") == 1) \
+    return field_comparison_from_prepared(prepared_of(doc), min_rows, moe)
+
+
+def field_comparison_from_prepared(prep: DataFrame, min_rows: int = FIELD_MIN_ROWS,
+                                   moe: bool = False) -> DataFrame:
+    rows = prep.withColumn("_f", F.col("is_woman") == 1) \
         .withColumn("field", lookup(F.col("field_num"), FIELD_LABELS)).where(F.col("field").isNotNull())
     cells = min_cell(weighted_share(rows, ["year", "field", "field_num"], "_f", "wt", moe=moe), "n", min_rows)
     return cells.select("year", "field", F.col("field_num").alias("field_code"), "n", "pct_women",
@@ -202,7 +230,7 @@ def field_comparison_of(doc: DataFrame, min_rows: int = FIELD_MIN_ROWS, moe: boo
 
 def doctorate_share_by_occupation_of(doc: DataFrame, min_rows: int = OCCUPATION_MIN_ROWS) -> DataFrame:
     """Weighted share of women among computing doctorates per occupation group."""
-    rows = _computing(doc).withColumn("occupation", lookup(F.col("occ_num"), OCCUPATION_LABELS)) \
+    rows = _computing(prepared_of(doc)).withColumn("occupation", lookup(F.col("occ_num"), OCCUPATION_LABELS)) \
         .where(F.col("occupation").isNotNull())
     cells = min_cell(weighted_share(rows, ["year", "occupation", "occ_num"], "_f", "wt"), "n", min_rows)
     return cells.select("year", "occupation", F.col("occ_num").alias("occupation_code"), "n", "pct_women")

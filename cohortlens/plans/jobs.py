@@ -60,7 +60,9 @@ def labour_grid_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def completions_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the conformed rows (partitioned by year), the rejects, the
     national table and its bachelor's and degree-ladder slices; return the
-    national table."""
+    national table. The delivered rows are scanned twice (conforming and
+    validation); every other table is computed from the published conformed
+    rows, which also cuts the lineage."""
     folder = f"{output_root(spark, out_dir)}/completions"
     raw = read_table(spark, data_dir, completions.TABLE)
     write_parquet(completions.completions_clean_of(raw), f"{folder}/completions_clean", ["year"])
@@ -72,8 +74,8 @@ def completions_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "completions_rejects": completions.completions_rejects_of(raw),
         "bachelors_by_track": national.where(
             (F.col("AWLEVEL") == completions.BACHELORS) & F.col("track").isin(*completions.NAMED_TRACKS)),
-        "degree_ladder": completions.degree_ladder_of(raw),
-        "track_trend": completions.track_trend_of(raw),
+        "degree_ladder": completions.degree_ladder_from_clean(clean),
+        "track_trend": completions.track_trend_from_clean(clean),
     }, folder)
     return national.select("year", "track", "cip4", "AWLEVEL", "award_label", *completions.COUNTS, "pct_women")
 
@@ -111,20 +113,26 @@ def grad_survey_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def doctorate_survey_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the source choice, the prepared respondents and six analyses of
-    the doctorate survey; return the manifest."""
+    the doctorate survey; return the manifest.
+
+    The delivery is chosen and the respondents prepared once, written by
+    wave; the six analyses read that table (only the columns each needs)
+    instead of choosing the delivery again over the raw rows."""
     folder = f"{output_root(spark, out_dir)}/doctorate_survey"
     doc = read_table(spark, data_dir, doctorate_survey.TABLE)
-    write_parquet(doctorate_survey.respondents_prepared_of(doc), f"{folder}/respondents_prepared", ["year"])
-    manifest = _publish(spark, {
-        "source_selection": doctorate_survey.source_selection_of(doc),
-        "doctorate_share_by_age": doctorate_survey.doctorate_share_by_age_of(doc),
-        "weighted_pay_gap": doctorate_survey.weighted_pay_gap_of(doc),
-        "tenure_funnel": doctorate_survey.tenure_funnel_of(doc),
-        "doctorate_share_by_group": doctorate_survey.doctorate_share_by_group_of(doc),
-        "postdoc_share": doctorate_survey.postdoc_share_of(doc),
-        "field_comparison": doctorate_survey.field_comparison_of(doc),
-    }, folder)
-    return manifest
+    write_parquet(doctorate_survey.prepared_of(doc), f"{folder}/respondents", ["year"])
+    prep = spark.read.parquet(f"{folder}/respondents")
+    ds = doctorate_survey
+    return _publish(spark, {
+        "source_selection": ds.source_selection_of(doc),
+        "respondents_prepared": prep.select(*ds.PREPARED_COLUMNS),
+        "doctorate_share_by_age": ds.share_by_age_from_prepared(prep),
+        "weighted_pay_gap": ds.pay_gap_from_prepared(prep),
+        "tenure_funnel": ds.tenure_funnel_from_prepared(prep),
+        "doctorate_share_by_group": ds.share_by_group_from_prepared(prep),
+        "postdoc_share": ds.postdoc_share_from_prepared(prep),
+        "field_comparison": ds.field_comparison_from_prepared(prep),
+    }, folder, {"respondents_prepared": ["year"]})
 
 
 def disclosure_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
