@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import cip_family, cip_prefix, lookup, prefix_track, share_pct, strip_edges
 from cohortlens.operators.reshape import expand_per_key
-from cohortlens.operators.trends import linear_trend, previous_step
+from cohortlens.operators.trends import first_last_change, linear_trend, previous_step
 from cohortlens.operators.upsert import latest_per_key
 from cohortlens.sources import read_table
 
@@ -177,6 +177,15 @@ def year_over_year_change_of(raw: DataFrame) -> DataFrame:
     return steps.select("track", "year", "prev_year", "pct_women", "change_pp")
 
 
+def track_change_of(raw: DataFrame) -> DataFrame:
+    """Per track and award level, the share of women in the first and the last
+    year with a share, and the change between them in points (rounded half to
+    even at 1 decimal). Series with fewer than two such years give no row."""
+    out = first_last_change(track_trend_of(raw), ["track", "award_label"], "year", "pct_women")
+    return out.select("track", "award_label", F.col("first_year").cast("int"), "first_value",
+                      F.col("last_year").cast("int"), "last_value", "change_pp")
+
+
 def parity_projection_of(raw: DataFrame) -> DataFrame:
     """Per track: least-squares trend of the bachelor's share over years and the
     first whole year at or after the last observation where it reaches 50."""
@@ -256,6 +265,10 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_over_year_change_of(_raw(spark, data_dir))
 
 
+def track_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return track_change_of(_raw(spark, data_dir))
+
+
 def parity_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return parity_projection_of(_raw(spark, data_dir))
 

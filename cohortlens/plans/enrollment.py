@@ -73,11 +73,19 @@ def enrollment_subset_of(wide: DataFrame) -> DataFrame:
     return by_field.select("gss_code", "field_label", "year", "n_institutions", *cols, "ft_tot_all_races_v")
 
 
+def change_measure(wide: DataFrame) -> str:
+    """The share followed by ``enrollment_change_of``: the doctoral share, or
+    the all-graduate share when the deliveries have no doctoral counts."""
+    columns = {name: (women, total) for name, women, total in SHARES}["pct_women_doctoral"]
+    return "pct_women_doctoral" if all(c in wide.columns for c in columns) else "pct_women_all_grad"
+
+
 def enrollment_change_of(wide: DataFrame) -> DataFrame:
     """Per computing field, the change in the doctoral share of women from the
-    first to the last year with a value."""
+    first to the last year with a value (the all-graduate share when the
+    doctoral columns are not delivered at all)."""
     by_field = enrollment_by_field_of(wide).where(F.col("gss_code").isin(*COMPUTING_FIELDS))
-    out = first_last_change(by_field, ["gss_code", "field_label"], "year", "pct_women_doctoral")
+    out = first_last_change(by_field, ["gss_code", "field_label"], "year", change_measure(wide))
     return out.select("gss_code", "field_label", "first_year", "first_value", "last_year",
                       "last_value", "change_pp")
 

@@ -86,3 +86,15 @@ def test_last_known_and_carried_values(spark):
     assert r.last_technical == 45.0 and r.status_2025 == "Continuing"
     assert r.last_reported_year == 2023 and r.first_gap_year == 2024
     assert r.carried_technical_2025 == 44.8
+
+
+def test_enrollment_change_uses_all_grad_share_without_doctoral_counts(spark):
+    from cohortlens.plans.enrollment import enrollment_change_of
+
+    df = spark.createDataFrame(
+        [(1, 106, 2019, "gss2019_Code.xlsx", 30.0, 100.0), (2, 106, None, "gss2021_Code.xlsx", 45.0, 100.0),
+         (3, 118, 2019, "gss2019_Code.xlsx", 10.0, 40.0)],
+        "institution_id bigint, gss_code int, year int, source_file string, "
+        "ft_wmen_all_races_v double, ft_tot_all_races_v double")
+    out = enrollment_change_of(df).collect()
+    assert [(r.gss_code, r.first_year, r.last_year, r.change_pp) for r in out] == [(106, 2019, 2021, 15.0)]
