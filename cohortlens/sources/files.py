@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.harmonize import alias_candidates
+from cohortlens.operators.joins import join_small
 
 GRID_SCHEMA = "source_file string, sheet string, row_idx int, cells array<string>, error string"
 MEMBER_SCHEMA = "archive string, member string, size bigint, error string"
@@ -269,7 +270,9 @@ def decode_archive_members(spark: SparkSession, root: str, columns: Sequence[str
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob) \
         .option("recursiveFileLookup", "true").load(root)
     chosen = choose_members(archive_members(files), extra_doc_words)
-    pairs = files.join(F.broadcast(chosen.select(F.col("archive").alias("path"), "member")), "path")
+    # One chosen member per archive: the side is checked for size and the
+    # archive contents are never shuffled.
+    pairs = join_small(files, chosen.select(F.col("archive").alias("path"), "member"), ["path"])
     wanted = list(columns)
     schema = "source_file string, " + ", ".join(f"`{c}` string" for c in wanted) + ", error string"
 
