@@ -106,6 +106,8 @@ def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: Column | st
     2. only the rows of that bucket are totalled per distinct value and
        scanned in order.
 
+    Null group keys form groups of their own, as in ``groupBy``.
+
     With ``tolerance`` set (a share of the group's weight, e.g. 0.01), a
     group whose midpoint bucket holds at most that share answers with the
     bucket's largest value, whose rank lies within the tolerance of one half;
@@ -137,7 +139,7 @@ def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: Column | st
         crossing = crossing.where(~close)
     # Second pass: the rows of the midpoint bucket only.
     target = crossing.select(*keys, "_b", (F.col("_cum") - F.col("_bw")).alias("_before"), "_tot", "_n")
-    inside = join_small(base, target, [*keys, "_b"], rows_at_most=groups) \
+    inside = join_small(base, target, [*keys, "_b"], rows_at_most=groups, null_safe=True) \
         .groupBy(*keys, "_v").agg(F.sum("_w").alias("_vw"), F.first("_before").alias("_before"),
                                   F.first("_tot").alias("_tot"), F.first("_n").alias("_n"))
     within = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)

@@ -15,7 +15,8 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-               max_rows: int = MAX_BROADCAST_ROWS, rows_at_most: int | None = None) -> DataFrame:
+               max_rows: int = MAX_BROADCAST_ROWS, rows_at_most: int | None = None,
+               null_safe: bool = False) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when it has at
     most ``max_rows`` rows.
 
@@ -27,13 +28,23 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "
     into a broadcast or split when skewed.
 
     A caller that has already materialised ``small`` (or a table it was
-    filtered from) passes the row count as ``rows_at_most``.
+    filtered from) passes the row count as ``rows_at_most``. With
+    ``null_safe`` a null key matches a null key (as in a grouping), so groups
+    with null keys are not lost.
     """
     rows = rows_at_most
     if rows is None:
         small, rows = materialize(small)
+    on = list(on)
+    if null_safe:
+        renamed = {k: f"_small_{k}" for k in on}
+        small = small.select(*[F.col(c).alias(renamed.get(c, c)) for c in small.columns])
     side = F.broadcast(small) if rows <= max_rows else small
-    return big.join(side, list(on), how)
+    if not null_safe:
+        return big.join(side, on, how)
+    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in on]
+    joined = big.join(side, cond, how)
+    return joined if how in ("left_semi", "semi", "left_anti", "anti") else joined.drop(*renamed.values())
 
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:

@@ -19,7 +19,7 @@ from cohortlens.operators.estimates import (
     weighted_mean,
     weighted_share,
 )
-from cohortlens.operators.suppression import min_cell, parent_gate, population_gate
+from cohortlens.operators.suppression import min_cell, parent_gate
 from cohortlens.sources import read_table
 
 TABLE = "doctorate_survey"
@@ -134,17 +134,19 @@ def share_by_age_from_prepared(prep: DataFrame, min_rows: int = BAND_MIN_ROWS, m
 
 
 def _salary_rows(prep: DataFrame) -> DataFrame:
-    rows = _computing(prep).where((F.col("LFSTAT") == 1) & F.col("SALARYP").isNotNull()
-                                 & (F.col("SALARYP") < SALARY_SENTINEL))
-    return population_gate(rows, ["year"], SALARY_WAVE_MIN_ROWS).where(F.col("SEX").isNotNull())
+    return _computing(prep).where((F.col("LFSTAT") == 1) & F.col("SALARYP").isNotNull()
+                                  & (F.col("SALARYP") < SALARY_SENTINEL))
 
 
 def pay_gap_from_prepared(prep: DataFrame, tolerance: float | None = None) -> DataFrame:
     """Weighted median salary per wave and delivered sex code with the ratio;
     ``tolerance`` allows the rank error of ``approx_weighted_pay_gap_of``."""
     rows = _salary_rows(prep)
+    # Rows without a sex code are a group of their own until the wave gate
+    # has counted them; the gate is a window over the few group rows.
     med = weighted_lower_median(rows, ["year", "SEX"], "SALARYP", "wt", n="n",
                                 median="median_salary", tolerance=tolerance)
+    med = parent_gate(med, ["year"], "n", SALARY_WAVE_MIN_ROWS).where(F.col("SEX").isNotNull())
     med = med.withColumn("sex", F.when(F.upper(F.col("SEX")) == "F", F.lit("Women"))
                          .otherwise(F.lit("Men")))
     out = group_ratio(med, ["year"], "sex", "median_salary", "Women", "Men", ratio="salary_ratio",

@@ -53,6 +53,13 @@ def test_medians_of_two_values(spark):
     assert weighted_lower_median(df, ["g"], "v", "w").collect()[0]["median"] == 10.0
 
 
+def test_weighted_median_keeps_null_group_keys(spark):
+    df = spark.createDataFrame([(None, 5.0, 1.0), (None, 7.0, 3.0), ("a", 1.0, 1.0)],
+                               "g string, v double, w double")
+    out = {r.g: (r.median, r.n) for r in weighted_lower_median(df, ["g"], "v", "w").collect()}
+    assert out == {None: (7.0, 2), "a": (1.0, 1)}
+
+
 def test_weighted_median_heavy_tail(spark):
     df = spark.createDataFrame([(1, 10.0, 1.0), (1, 20.0, 1.0), (1, 30.0, 5.0)], "g int, v double, w double")
     assert weighted_lower_median(df, ["g"], "v", "w").collect()[0]["median"] == 30.0
