@@ -93,3 +93,30 @@ def test_reported_series_excludes_unreported_values(spark, odd_dir):
     n = expected.where(F.col("women_technical_pct").isNotNull()).count() + \
         expected.where(F.col("women_overall_pct").isNotNull()).count()
     assert rows.count() == n
+
+
+def test_key_findings_are_the_newest_rows_of_each_table(spark, odd_dir):
+    from cohortlens.plans import doctorate_survey, findings
+
+    got = sorted((r.table, r.year, r.label, r.value, r.n) for r in findings.key_findings(spark, odd_dir).collect())
+
+    def newest(rows):
+        top = max(r[1] for r in rows)
+        return [r for r in rows if r[1] == top]
+
+    want = []
+    grad = grad_survey.share_by_age(spark, odd_dir).collect()
+    want += newest([("share_by_age", r.year, r.age_bracket, r.pct_women, r.total_n) for r in grad])
+    for table, fn, label in [("doctorate_share_by_age", doctorate_survey.doctorate_share_by_age, "age_bracket"),
+                             ("tenure_funnel", doctorate_survey.tenure_funnel, "tenure_stage"),
+                             ("doctorate_share_by_group", doctorate_survey.doctorate_share_by_group, "race")]:
+        want += newest([(table, r.year, r[label], r.pct_women, r.n) for r in fn(spark, odd_dir).collect()])
+    gap = doctorate_survey.weighted_pay_gap(spark, odd_dir).collect()
+    want += newest([("weighted_pay_gap", r.year, r.sex, r.median_salary, r.n) for r in gap])
+    ratios = {(r.year, r.salary_ratio) for r in gap if r.salary_ratio is not None}
+    if ratios:
+        want += newest([("salary_ratio", y, "Women / Men", v, None) for y, v in ratios])
+    ages = labour_grid.occupation_by_age(spark, odd_dir).collect()
+    want += newest([("software_developers_by_age", r.year, r.age_bracket, r.count_k, None) for r in ages
+                    if r.occupation == "Software Developers" and r.age_bracket != "total"])
+    assert got == sorted(want)
