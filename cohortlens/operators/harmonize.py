@@ -87,7 +87,7 @@ def long_values(df: DataFrame, wave: str, columns: Sequence[str]) -> DataFrame:
 
 
 def top_k_values(counts: DataFrame, keys: Sequence[str], value: str, n: str, k: int,
-                 salt_buckets: int = 64) -> DataFrame:
+                 salt_buckets: int = 1024) -> DataFrame:
     """The ``k`` most frequent values per group (count descending, then value
     ascending), as ``array<struct<value, n>>``.
 
@@ -95,7 +95,11 @@ def top_k_values(counts: DataFrame, keys: Sequence[str], value: str, n: str, k:
     one window task. The values are first spread over ``salt_buckets`` by a
     hash of the value, ranked inside each bucket, and only the ``k`` best of
     every bucket meet in the final ranking - exact, since the global top
-    ``k`` are each in their bucket's top ``k``.
+    ``k`` are each in their bucket's top ``k``. A column whose values are
+    nearly unique (weights, salaries) has about as many counts as rows, so
+    the buckets are many: each first-stage window sorts a 1/``salt_buckets``
+    share of a column's values and the final one at most ``salt_buckets * k``
+    rows.
     """
     keys = list(keys)
     order = [F.col(n).desc(), F.col(value).asc()]
