@@ -80,12 +80,48 @@ def weighted_mean(df: DataFrame, keys: Sequence[str], value: Column | str,
 
 
 def plain_median(df: DataFrame, keys: Sequence[str], value: Column | str, *,
-                 n: str = "n", median: str = "median") -> DataFrame:
-    """Exact unweighted median per group (mean of the two middle values when
-    the count is even). Spark keeps one count per distinct value, so the
-    memory of a group grows with its distinct values, not its rows."""
-    return df.groupBy(*keys).agg(F.median(as_column(value).cast("double")).alias(median),
-                                 F.count(F.lit(1)).alias(n))
+                 n: str = "n", median: str = "median", buckets_per_unit: int = 64) -> DataFrame:
+    """Exact unweighted median per group: the middle value, or the mean of the
+    two middle values when the count is even. Null values are ignored and
+    null group keys form groups of their own.
+
+    Like ``weighted_lower_median`` it works in two passes, so no task holds
+    all values of a group (a built-in exact median keeps one count per
+    distinct value of a group in one task):
+    1. rows are counted per (group, log-scale value bucket) and a window over
+       the bucket rows finds the buckets holding the two middle ranks;
+    2. only the rows of those buckets are counted per distinct value and
+       ranked in value order.
+    """
+    keys = list(keys)
+    base = df.select(*keys, as_column(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    base = base.withColumn("_b", _value_bucket(F.col("_v"), buckets_per_unit))
+    per_bucket = base.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    ordered = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = (per_bucket
+                  .withColumn("_cum", F.sum("_bn").over(ordered))
+                  .withColumn("_n", F.sum("_bn").over(Window.partitionBy(*keys)))
+                  .withColumn("_lo", F.floor((F.col("_n") + 1) / 2))
+                  .withColumn("_hi", F.floor(F.col("_n") / 2) + 1)
+                  .withColumn("_before", F.col("_cum") - F.col("_bn")))
+
+    def holds(rank: str) -> Column:
+        return (F.col("_before") < F.col(rank)) & (F.col("_cum") >= F.col(rank))
+
+    targets = per_bucket.where(holds("_lo") | holds("_hi")).select(*keys, "_b", "_before", "_n", "_lo", "_hi")
+    targets, rows = materialize(targets)
+    inside = join_small(base, targets, [*keys, "_b"], rows_at_most=rows, null_safe=True) \
+        .groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_vn"), F.first("_before").alias("_before"),
+                                        F.first("_n").alias("_n"), F.first("_lo").alias("_lo"),
+                                        F.first("_hi").alias("_hi"))
+    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = inside.withColumn("_pos", F.col("_before") + F.sum("_vn").over(within))
+    ends = inside.groupBy(*keys).agg(
+        F.min(F.when(F.col("_pos") >= F.col("_lo"), F.col("_v"))).alias("_vlo"),
+        F.min(F.when(F.col("_pos") >= F.col("_hi"), F.col("_v"))).alias("_vhi"),
+        F.first("_n").alias(n))
+    mid = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.lit(0.5)
+    return ends.select(*keys, mid.alias(median), F.col(n).cast("long").alias(n))
 
 
 def _value_bucket(v: Column, per_unit: int) -> Column:

@@ -6,6 +6,8 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+import numpy as np
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -88,6 +90,26 @@ def test_weighted_median_matches_brute_force(spark, rows):
         assert got[g] == (_brute_median(pairs), len(pairs))
 
 
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 2, None]), st.integers(-3000, 400000)),
+                min_size=1, max_size=80))
+def test_plain_median_matches_brute_force(spark, rows):
+    data = [(g, float(v)) for g, v in rows]
+    df = spark.createDataFrame(data, "g int, v double").repartition(4)
+    got = {r.g: (r.median, r.n) for r in plain_median(df, ["g"], "v").collect()}
+    assert set(got) == {g for g, _ in data}
+    for g in got:
+        values = [v for gg, v in data if gg == g]
+        assert got[g] == (float(np.median(values)), len(values))
+
+
+def test_plain_median_of_repeated_values_and_wide_range(spark):
+    data = [(1, 5.0)] * 7 + [(1, 1e9), (1, -2.5), (1, 0.0)] + [(2, 0.001), (2, 1e12)]
+    got = {r.g: r.median for r in plain_median(spark.createDataFrame(data, "g int, v double"),
+                                                ["g"], "v").collect()}
+    assert got == {1: 5.0, 2: (0.001 + 1e12) / 2}
+
+
 def test_approximate_median_rank_error_is_bounded(spark):
     rnd = random.Random(7)
     data = [(1, float(rnd.randint(20000, 400000)), rnd.uniform(0.5, 900.0)) for _ in range(4000)]
