@@ -39,6 +39,33 @@ def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
     return spark
 
 
+def cluster_settings(input_bytes: int, total_cores: int,
+                     partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Spark settings for a cluster run over about ``input_bytes`` of input
+    with ``total_cores`` executor cores, to pass to ``spark-submit --conf`` or
+    ``SparkSession.builder.config``.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each, so a
+    task's share fits in executor memory whatever the data size. The initial
+    shuffle partition count is high enough for the largest stage (at least
+    twice the cores); adaptive execution coalesces the small shuffles of the
+    group results and splits skewed join partitions. The broadcast threshold
+    stays at Spark's default: explicit broadcasts are size-checked by the
+    library itself.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder that jobs use for checkpoints and outputs.
 

@@ -85,3 +85,12 @@ def test_age_band_uses_exact_codes(spark):
     got = _col(spark, ["30", "27", None, "30.0", "nan"],
                lambda c: lookup(whole_number(c), grad_survey.AGE_BANDS, grad_survey.UNKNOWN))
     assert got == ["25-34", "Unknown", "Unknown", "25-34", "Unknown"]
+
+
+def test_cluster_settings_size_partitions_from_input():
+    from cohortlens.session import cluster_settings
+
+    conf = cluster_settings(100 * 1024 ** 4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert conf["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
+    assert cluster_settings(1024, 16)["spark.sql.shuffle.partitions"] == "32"
