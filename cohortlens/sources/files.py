@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions import number, strip_edges, whole_number
 from cohortlens.operators.harmonize import alias_candidates
 from cohortlens.operators.joins import join_small
 
@@ -191,6 +192,50 @@ def read_workbooks(spark: SparkSession, root: str, sheets: Sequence[str],
     return grid, rejects
 
 
+def sheet_table(grid: DataFrame, header_row: int = 0, numeric_suffix: str | None = None,
+                integer_columns: Sequence[str] = ()) -> DataFrame:
+    """Decoded sheets with a header row as one table stacked by column name.
+
+    Each file's header row names its own columns, so files whose columns
+    come in different orders or go missing stack correctly; a column a file
+    lacks is null there. The header of every file is a one-row-per-file
+    side, joined to the data rows with its size checked; the set of column
+    names is a distinct aggregate of the headers (bounded by the width of
+    the files), read to build one projection. Values stay text, except
+    columns ending in ``numeric_suffix``, which are parsed as numbers, and
+    ``integer_columns``, parsed as whole numbers (junk becomes null in both).
+    ``year`` is the year column where a file has one and it holds a value,
+    else the year in the file name.
+    """
+    headers = grid.where(F.col("row_idx") == header_row).select(
+        "source_file", "sheet", F.transform("cells", lambda c: strip_edges(c)).alias("_names"))
+    rows = grid.where(F.col("row_idx") > header_row)
+    joined = join_small(rows, headers, ["source_file", "sheet"])
+    names = sorted(r[0] for r in headers.select(F.explode("_names").alias("n"))
+                   .where(F.col("n").isNotNull() & (F.col("n") != "")).distinct().collect())
+
+    def cell(name: str) -> F.Column:
+        pos = F.array_position(F.col("_names"), F.lit(name))
+        text = F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
+        if name in integer_columns:
+            return whole_number(text).cast("bigint")
+        return number(text) if numeric_suffix and name.endswith(numeric_suffix) else text
+
+    out = joined.select("source_file", *[cell(n).alias(n) for n in names if n not in ("source_file",)])
+    from_name = year_from_name(F.col("source_file"))
+    year = F.coalesce(whole_number("year"), from_name) if "year" in names else from_name
+    return out.withColumn("year", year)
+
+
+def read_sheet_tables(spark: SparkSession, root: str, sheet: str, glob: str = "*.xlsx",
+                      numeric_suffix: str | None = None,
+                      integer_columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Decode one named sheet with a header row from every workbook under
+    ``root`` and stack the files by column name; returns (table, rejects)."""
+    grid, rejects = read_workbooks(spark, root, [sheet], glob)
+    return sheet_table(grid, numeric_suffix=numeric_suffix, integer_columns=integer_columns), rejects
+
+
 # ---- Stata, SAS and delimited members --------------------------------------
 
 def _frame_from_bytes(name: str, content: bytes, columns: Sequence[str] | None,

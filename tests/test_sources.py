@@ -93,3 +93,31 @@ def test_archive_member_choice_and_decode(spark):
     assert [r.member for r in chosen] == ["data/a.csv"]
     decoded = files.decode_archive_members(spark, folder, ["SEX", "AGEGRP"]).collect()
     assert sorted((r.SEX, r.AGEGRP) for r in decoded) == [("F", "30"), ("M", "40")]
+
+
+def test_header_sheets_stack_by_column_name(spark, sf_tiny):
+    from cohortlens.plans import enrollment
+
+    wide = pd.read_parquet(os.path.join(sf_tiny, "enrollment_wide.parquet"))
+    books = sorted(wide.source_file.unique())[:3]
+    folder = tempfile.mkdtemp(prefix="cohortlens-sheets-")
+    for i, book in enumerate(books):
+        part = wide[wide.source_file == book].drop(columns=["source_file"])
+        part = part.loc[:, part.notna().any()]  # a wave delivers only the columns it fills
+        cols = list(part.columns)
+        cols = cols[::-1] if i % 2 else cols  # and in its own order
+        rows = [(0, cols)] + [(j + 1, [None if pd.isna(v) else v for v in rec])
+                              for j, rec in enumerate(part[cols].itertuples(index=False))]
+        write_xlsx(os.path.join(folder, book), {"Race": rows})
+    table, rejects = files.read_sheet_tables(spark, folder, "Race", numeric_suffix="_v",
+                                             integer_columns=["institution_id", "gss_code"])
+    assert rejects.count() == 0
+    got = enrollment.enrollment_by_field_of(table)
+    want = enrollment.enrollment_by_field_of(
+        spark.read.parquet(os.path.join(sf_tiny, "enrollment_wide.parquet")).where(F.col("source_file").isin(books)))
+    cols = [c for c in want.columns if c in got.columns]
+    for c in want.columns:
+        if c not in got.columns:  # measures no delivered file fills are absent, not zero
+            assert want.agg(F.max(c)).first()[0] in (0.0, None), c
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
