@@ -39,9 +39,21 @@ def with_defaults(df: DataFrame, defaults: Mapping[str, tuple[object, str]]) ->
     return df.withColumns(missing) if missing else df
 
 
-def upper_headers(df: DataFrame) -> DataFrame:
-    """Upper-case every column name."""
-    return df.toDF(*[c.upper() for c in df.columns])
+def require_variables(df: DataFrame, variables: Mapping[str, Sequence[str]],
+                      needed: Sequence[str]) -> DataFrame:
+    """The rows of ``df``, or none when a needed logical variable has no
+    column at all, so an analysis of a delivery that lacks, say, the sex
+    question publishes nothing instead of a share of zero. Checked at plan
+    time; the rows are not read."""
+    missing = [v for v in needed if not alias_candidates(df.columns, variables[v])]
+    return df.where(F.lit(False)) if missing else df
+
+
+def upper_headers(df: DataFrame, lower: Sequence[str] = ()) -> DataFrame:
+    """Upper-case every column name, except the names listed in ``lower``
+    (matched ignoring case), which are lower-cased."""
+    keep = {c.lower() for c in lower}
+    return df.toDF(*[c.lower() if c.lower() in keep else c.upper() for c in df.columns])
 
 
 def latest_wave(df: DataFrame, wave: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import lookup
+from cohortlens.operators.harmonize import upper_headers, with_defaults
 from cohortlens.plans import grad_survey
 from cohortlens.operators.estimates import (
     group_ratio,
@@ -85,10 +86,22 @@ def one_delivery(doc: DataFrame) -> DataFrame:
     return doc.join(F.broadcast(chosen), ["wave", "source_format"], "left_semi")
 
 
+# Answers a delivery may lack, as (value, type): no weight counts as 1, no
+# sector as none, and no tenure or postdoc answer as not applicable / no.
+DEFAULTS = {
+    "WTSURVY": (None, "double"), "SALARYP": (None, "double"), "LFSTAT": (None, "int"),
+    "N2OCPRMG": (None, "int"), "RACETHMP": (None, "int"), "AGEGRP": (None, "int"),
+    "SEX": (None, "string"), "EMSECDT": ("", "string"), "TENI": ("L", "string"),
+    "TENSTA": (None, "string"), "PDIX": ("N", "string"),
+}
+
+
 def prepared_of(doc: DataFrame) -> DataFrame:
     """Respondents of one delivery per wave with the derived columns every
-    analysis uses."""
-    d = one_delivery(doc)
+    analysis uses. Header case is ignored and absent answers get their
+    defaults."""
+    d = with_defaults(upper_headers(doc, lower=["resp_id", "wave", "source_format"]), DEFAULTS)
+    d = one_delivery(d)
     return d.select(
         F.col("resp_id").cast("bigint"),
         F.col("wave").cast("int").alias("year"),

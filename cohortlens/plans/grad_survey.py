@@ -19,6 +19,7 @@ from cohortlens.operators.harmonize import (
     first_present,
     latest_wave,
     long_values,
+    require_variables,
     resolve_per_wave,
     top_k_values,
 )
@@ -77,12 +78,15 @@ def _age_band(code):
     return lookup(whole_number(code), AGE_BANDS, UNKNOWN)
 
 
-def respondents(grad: DataFrame) -> DataFrame:
+def respondents(grad: DataFrame, needed: tuple[str, ...] = ("sex", "occupation")) -> DataFrame:
     """Logical columns shared by the analyses, resolved from drifting names.
 
     ``sex_raw`` is the delivered sex answer; ``occ`` the occupation group as
     a number; ``w`` the weight (1 when blank or junk); ``age_bracket`` the band.
+    A table without any column for one of the ``needed`` variables gives no
+    rows.
     """
+    grad = require_variables(grad, VARIABLES, needed)
     return grad.select(
         F.col("resp_id"),
         F.col("wave").alias("year"),
@@ -128,7 +132,8 @@ def grad_respondents_harmonised_of(grad: DataFrame) -> DataFrame:
 def share_by_age_of(grad: DataFrame, moe: bool = False) -> DataFrame:
     """Weighted share of women among computing respondents per wave and band
     (``moe`` adds the effective sample size and margin of error)."""
-    comp = _computing(respondents(grad)).where(F.col("age_bracket") != UNKNOWN)
+    comp = _computing(respondents(grad, ("sex", "occupation", "age_group"))) \
+        .where(F.col("age_bracket") != UNKNOWN)
     return weighted_share(comp.withColumn("_f", _is_woman_strict(F.col("sex_raw"))),
                           ["year", "age_bracket"], "_f", "w", n="total_n",
                           flagged_n="women_n", total_weight="total_wt", moe=moe)
@@ -137,7 +142,7 @@ def share_by_age_of(grad: DataFrame, moe: bool = False) -> DataFrame:
 def share_by_degree_field_of(grad: DataFrame) -> DataFrame:
     """Weighted share of women among all respondents per wave and the raw
     bachelor's field code."""
-    r = respondents(grad).where(F.col("field_raw").isNotNull())
+    r = respondents(grad, ("sex", "field_ba")).where(F.col("field_raw").isNotNull())
     r = r.withColumn("_f", F.col("sex_raw").isin(*WOMAN_CODES)) \
         .withColumnRenamed("field_raw", "field_code")
     return weighted_share(r, ["year", "field_code"], "_f", "w", n="total_n", flagged_n="women_n")
@@ -146,7 +151,7 @@ def share_by_degree_field_of(grad: DataFrame) -> DataFrame:
 def median_pay_gap_of(grad: DataFrame) -> DataFrame:
     """Plain median salary of computing women and men per wave and the
     women-to-men ratio (unrounded)."""
-    r = _computing(respondents(grad)).withColumn("salary", number("salary_raw")) \
+    r = _computing(respondents(grad, ("sex", "occupation", "salary"))).withColumn("salary", number("salary_raw")) \
         .where(F.col("salary") > 0)
     r = r.withColumn("sex", F.when(F.coalesce(F.col("sex_raw").isin(*WOMAN_CODES), F.lit(False)),
                                    F.lit("Women")).otherwise(F.lit("Men")))
@@ -162,7 +167,8 @@ def wave_change_of(grad: DataFrame, earlier: int = 2019, later: int = 2023) -> D
 
 
 def _race_age_cells(grad: DataFrame) -> DataFrame:
-    r = _computing(respondents(grad)).withColumn("race", lookup(whole_number("race_raw"), RACE_LABELS)) \
+    r = _computing(respondents(grad, ("sex", "occupation", "age_group", "race_eth"))) \
+        .withColumn("race", lookup(whole_number("race_raw"), RACE_LABELS)) \
         .where(F.col("race").isNotNull())
     return r.withColumn("_f", _is_woman_strict(F.col("sex_raw")))
 

@@ -124,3 +124,22 @@ def test_wave_load_replaces_a_reloaded_wave_and_keeps_the_others(spark, sf_tiny)
     assert per_wave == expected
     # Loading everything again restores every wave exactly once.
     assert grad_survey.load_waves(grad, path).count() == grad.count()
+
+
+def test_doctorate_delivery_without_optional_answers_uses_defaults(spark, sf_tiny):
+    doc = spark.read.parquet(os.path.join(sf_tiny, "doctorate_survey.parquet"))
+    lean = doc.drop("PDIX", "TENI", "EMSECDT", "WTSURVY").withColumnRenamed("SEX", "sex")
+    post = {(r.year, r.postdoc_status): r.n for r in doctorate_survey.postdoc_share_of(lean).collect()}
+    assert post and all(s == "Not in postdoc" for _, s in post)  # no postdoc answer reads as N
+    assert doctorate_survey.tenure_funnel_of(lean).count() == 0  # no sector: nobody at a college
+    full = {(r.year, r.age_bracket): r.n for r in doctorate_survey.doctorate_share_by_age_of(doc).collect()}
+    got = {(r.year, r.age_bracket): r.n for r in doctorate_survey.doctorate_share_by_age_of(lean).collect()}
+    assert got == full  # header case is ignored and a missing weight counts as 1
+
+
+def test_graduate_delivery_without_sex_question_publishes_nothing(spark, sf_tiny):
+    grad = spark.read.parquet(os.path.join(sf_tiny, "grad_survey.parquet"))
+    no_sex = grad.drop("SEX", "GENDER", "SEX_2023")
+    assert grad_survey.share_by_age_of(no_sex).count() == 0
+    assert grad_survey.share_by_group_and_age_of(no_sex, group_min=1, cell_min=1).count() == 0
+    assert grad_survey.share_by_age_of(grad).count() > 0
