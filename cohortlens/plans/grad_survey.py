@@ -199,16 +199,21 @@ def suppressed_cell_count_of(grad: DataFrame) -> DataFrame:
                       (F.col("n_positions_observed") - F.col("n_published")).alias("n_suppressed"))
 
 
-def share_matrix_of(grad: DataFrame, waves=MATRIX_WAVES) -> DataFrame:
+def share_matrix_of(grad: DataFrame, waves=MATRIX_WAVES, with_margin: bool = True) -> DataFrame:
     """Dense race by band matrix per wave with an All Women margin row; a null
-    cell marks a suppressed or absent cell."""
+    cell marks a suppressed or absent cell. ``with_margin=False`` gives the
+    five race rows only (the static chart's matrix)."""
     cells = share_by_group_and_age_of(grad)
-    margin = margin_row(cells, ["year", "age_bracket"], "n", "pct_women", "race", MARGIN_LABEL)
-    cells = cells.unionByName(margin.select("year", "race", "age_bracket", "n", "pct_women"))
+    races = MATRIX_RACES
+    if with_margin:
+        margin = margin_row(cells, ["year", "age_bracket"], "n", "pct_women", "race", MARGIN_LABEL)
+        cells = cells.unionByName(margin.select("year", "race", "age_bracket", "n", "pct_women"))
+    else:
+        races = [r for r in MATRIX_RACES if r != MARGIN_LABEL]
     cells = strict_cells(cells, ["year", "race", "age_bracket"], "n",
                          "two cells for one position of the share matrix")
     grid = domain_grid(grad.sparkSession, [("year", None, list(waves)),
-                                           ("race", "race_ord", MATRIX_RACES),
+                                           ("race", "race_ord", races),
                                            ("age_bracket", "band_ord", BAND_ORDER)])
     out = grid.join(cells, ["year", "race", "age_bracket"], "left")
     return out.select(F.col("year").cast("int"), "race", F.col("race_ord").cast("int"), "age_bracket",

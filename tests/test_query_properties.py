@@ -143,3 +143,20 @@ def test_graduate_delivery_without_sex_question_publishes_nothing(spark, sf_tiny
     assert grad_survey.share_by_age_of(no_sex).count() == 0
     assert grad_survey.share_by_group_and_age_of(no_sex, group_min=1, cell_min=1).count() == 0
     assert grad_survey.share_by_age_of(grad).count() > 0
+
+
+def test_static_chart_variants(spark, odd_dir):
+    grid = spark.read.parquet(os.path.join(odd_dir, "occupation_grid.parquet"))
+    key = ["year", "occupation", "age_bracket", "count_k"]
+    raw = labour_grid.age_profile_of(grid, unrounded=True).toPandas().sort_values(key + ["women_count_k_approx"])
+    pub = labour_grid.age_profile_of(grid).toPandas().sort_values(key + ["women_count_k_approx"])
+    assert len(raw) == len(pub)
+    diff = (raw.women_count_k_approx.to_numpy() - pub.women_count_k_approx.to_numpy())
+    assert np.nanmax(np.abs(diff)) <= 0.05 + 1e-9  # one-decimal rounding moves a value by at most 0.05
+    assert (raw.women_count_k_approx.isna().to_numpy() == pub.women_count_k_approx.isna().to_numpy()).all()
+    grad = spark.read.parquet(os.path.join(odd_dir, "grad_survey.parquet"))
+    plain = grad_survey.share_matrix_of(grad, with_margin=False).toPandas()
+    full = grad_survey.share_matrix_of(grad).toPandas()
+    assert len(plain) == 60 and set(plain.race) == set(full.race) - {"All Women"}
+    merged = plain.merge(full, on=["year", "race", "age_bracket"])
+    assert merged.n_x.fillna(-1).equals(merged.n_y.fillna(-1))
