@@ -33,3 +33,60 @@ def test_matches_reference_sql(spark, sf_small, name):
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(_query(name)(spark, odd_dir), odd_dir, reference_sql(name))
+
+
+def _write_table(folder, name, pdf):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), os.path.join(folder, f"{name}.parquet"))
+
+
+def test_last_reported_row_keeps_its_null_values(spark):
+    import tempfile
+
+    import pandas as pd
+
+    from cohortlens.plans import disclosures
+
+    folder = tempfile.mkdtemp(prefix="cohortlens-edge-")
+    # Made-up disclosures: the last reported row lacks its technical share.
+    rows = [("A", 2022, 30.0, 20.0, "reported"), ("A", 2023, 31.0, None, " reported"),
+            ("A", 2025, None, None, "still_reporting"), ("B", 2023, 40.0, 25.0, "Reported"),
+            ("B", 2024, None, None, "not_reported"), ("B", 2025, None, 26.0, "still_reporting")]
+    pdf = pd.DataFrame(rows, columns=["company", "year", "women_overall_pct", "women_technical_pct",
+                                      "reporting_status"]).astype({"year": "int32"})
+    pdf["source"] = None
+    _write_table(folder, "company_disclosures", pdf)
+    got = {r.company: r for r in disclosures.reporting_status(spark, folder).collect()}
+    assert got["A"].last_reported_technical is None and got["A"].last_technical == 20.0
+    assert got["B"].carried_technical_2025 == 26.0 and got["B"].first_gap_year == 2024
+    for name in ["reporting_status", "companies_by_status"]:
+        assert_same(_query(name)(spark, folder), folder, reference_sql(name))
+
+
+def test_end_band_uses_the_first_repeated_row_even_when_blank(spark, sf_tiny):
+    import os
+    import tempfile
+
+    import pandas as pd
+
+    grid = pd.read_parquet(os.path.join(sf_tiny, "occupation_grid.parquet"))
+    age_rows = grid[(grid.sheet == "cpsaat11b") & grid.cells.map(
+        lambda c: len(c) > 7 and "software developers" in str(c[0]).lower())]
+    first = age_rows.iloc[0]
+    cells = list(first.cells)
+    cells[7] = "–"  # a dash in the 55-64 cell of the first copy, made up for the test
+    blank = first.copy()
+    blank["cells"] = cells
+    blank["row_idx"] = int(grid[grid.source_file == first.source_file].row_idx.min()) - 1
+    edited = pd.concat([grid, blank.to_frame().T], ignore_index=True).astype({"row_idx": "int32"})
+    folder = tempfile.mkdtemp(prefix="cohortlens-edge-")
+    _write_table(folder, "occupation_grid", edited)
+    out = _query("peak_drop")(spark, folder)
+    year = int(first.source_file[4:8])
+    row = [r for r in out.collect() if r.year == year and r.occupation == "Software Developers"][0]
+    assert row.end_value is None and row.drop_pct is None
+    assert_same(out, folder, reference_sql("peak_drop"))
