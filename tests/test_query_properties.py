@@ -160,3 +160,24 @@ def test_static_chart_variants(spark, odd_dir):
     assert len(plain) == 60 and set(plain.race) == set(full.race) - {"All Women"}
     merged = plain.merge(full, on=["year", "race", "age_bracket"])
     assert merged.n_x.fillna(-1).equals(merged.n_y.fillna(-1))
+
+
+@pytest.mark.parametrize("fn,minimum", [
+    (doctorate_survey.doctorate_share_by_age, doctorate_survey.BAND_MIN_ROWS),
+    (doctorate_survey.doctorate_share_by_group, doctorate_survey.RACE_MIN_ROWS),
+    (doctorate_survey.field_comparison, doctorate_survey.FIELD_MIN_ROWS),
+    (doctorate_survey.doctorate_share_by_occupation, doctorate_survey.OCCUPATION_MIN_ROWS),
+    (grad_survey.share_by_group_and_age, grad_survey.CELL_MIN_ROWS),
+])
+def test_no_published_cell_is_under_its_threshold(spark, odd_dir, fn, minimum):
+    rows = fn(spark, odd_dir).collect()
+    assert rows and min(r.n for r in rows) >= minimum
+
+
+def test_dense_outputs_have_the_size_of_their_domain(spark, odd_dir):
+    assert grad_survey.share_matrix(spark, odd_dir).count() == 2 * 6 * 6
+    assert grad_survey.share_matrix_change(spark, odd_dir).count() == 6 * 6
+    assert completions.degree_ladder(spark, odd_dir).count() == 2 * 4
+    prof = labour_grid.age_profile(spark, odd_dir).toPandas()
+    per_key = prof.groupby(["year", "occupation", "age_bracket"]).size().groupby(["year", "occupation"]).size()
+    assert (per_key == 7).all()
