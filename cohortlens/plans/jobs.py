@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import completions, disclosures, doctorate_survey, documents, enrollment
 from cohortlens.plans import grad_survey, labour_grid
-from cohortlens.session import output_root
+from cohortlens.session import csv_copies, output_root
 from cohortlens.sources import read_table
-from cohortlens.sources.sinks import write_json_document, write_parquet
+from cohortlens.sources.sinks import write_csv, write_json_document, write_parquet
 
 JOB_ORDER = ["labour_grid_job", "completions_job", "enrollment_job", "grad_survey_job",
              "doctorate_survey_job", "disclosure_job", "chart_documents_job"]
@@ -32,15 +32,30 @@ JOB_ORDER = ["labour_grid_job", "completions_job", "enrollment_job", "grad_surve
 
 def _publish(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
              partitioned: dict[str, list[str]] | None = None) -> DataFrame:
-    """Write each table as Parquet and return a manifest (table, path, rows)."""
+    """Write each table as Parquet and return a manifest (table, path, rows).
+
+    With the session setting ``cohortlens.output.csv`` on, every non-empty
+    table is also written as CSV (header, nulls empty) to ``<name>_csv``,
+    copied from the Parquet just written; an empty result writes no CSV.
+    """
     partitioned = partitioned or {}
     rows = []
     for name, df in tables.items():
         path = write_parquet(df, f"{folder}/{name}", partitioned.get(name, ()))
-        rows.append((name, path, spark.read.parquet(path).count()))
+        rows.append((name, path, _copy_csv(spark, path)))
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
 
 
+def _copy_csv(spark: SparkSession, path: str) -> int:
+    """Rows of the Parquet table at ``path``; when CSV copies are on and it
+    has rows, also write it as CSV to ``<path>_csv``."""
+    written = spark.read.parquet(path)
+    count = written.count()
+    if count and csv_copies(spark):
+        write_csv(written, f"{path}_csv", single_file=False)
+    return count
+
+
 def labour_grid_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the share, age and allocated tables of the labour sheets, the
     rejected cells and the workbooks missing a sheet; return the allocated
@@ -65,10 +80,10 @@ def completions_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     rows, which also cuts the lineage."""
     folder = f"{output_root(spark, out_dir)}/completions"
     raw = read_table(spark, data_dir, completions.TABLE)
-    write_parquet(completions.completions_clean_of(raw), f"{folder}/completions_clean", ["year"])
+    _copy_csv(spark, write_parquet(completions.completions_clean_of(raw), f"{folder}/completions_clean", ["year"]))
     clean = spark.read.parquet(f"{folder}/completions_clean")
     national = completions._sum_counts(clean, ["year", "track", "cip4", "AWLEVEL", "award_label"])
-    write_parquet(national, f"{folder}/completions_by_track")
+    _copy_csv(spark, write_parquet(national, f"{folder}/completions_by_track"))
     national = spark.read.parquet(f"{folder}/completions_by_track")
     _publish(spark, {
         "completions_rejects": completions.completions_rejects_of(raw),
@@ -85,7 +100,7 @@ def enrollment_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     subset and the race breakdown; return the by-field table."""
     folder = f"{output_root(spark, out_dir)}/enrollment"
     wide = read_table(spark, data_dir, enrollment.TABLE)
-    write_parquet(enrollment.enrollment_by_field_of(wide), f"{folder}/enrollment_by_field")
+    _copy_csv(spark, write_parquet(enrollment.enrollment_by_field_of(wide), f"{folder}/enrollment_by_field"))
     by_field = spark.read.parquet(f"{folder}/enrollment_by_field")
     _publish(spark, {
         "enrollment_computing": by_field.where(F.col("gss_code").isin(*enrollment.COMPUTING_FIELDS)),
@@ -120,7 +135,7 @@ def doctorate_survey_job(spark: SparkSession, data_dir: str, out_dir: str | None
     instead of choosing the delivery again over the raw rows."""
     folder = f"{output_root(spark, out_dir)}/doctorate_survey"
     doc = read_table(spark, data_dir, doctorate_survey.TABLE)
-    write_parquet(doctorate_survey.prepared_of(doc), f"{folder}/respondents", ["year"])
+    _copy_csv(spark, write_parquet(doctorate_survey.prepared_of(doc), f"{folder}/respondents", ["year"]))
     prep = spark.read.parquet(f"{folder}/respondents")
     ds = doctorate_survey
     return _publish(spark, {

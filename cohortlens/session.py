@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "cohortlens.output.dir"
+CSV_CONF = "cohortlens.output.csv"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
@@ -96,3 +97,9 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
         return out_dir.rstrip("/")
     configured = spark.conf.get(OUTPUT_CONF, None)
     return configured.rstrip("/") if configured else f"{work_dir(spark)}/published"
+
+
+def csv_copies(spark: SparkSession) -> bool:
+    """Whether jobs also publish each table as CSV (session setting
+    ``cohortlens.output.csv``, off by default)."""
+    return str(spark.conf.get(CSV_CONF, "false")).lower() in ("true", "1", "yes")

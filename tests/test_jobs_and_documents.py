@@ -120,3 +120,22 @@ def test_key_findings_are_the_newest_rows_of_each_table(spark, odd_dir):
     want += newest([("software_developers_by_age", r.year, r.age_bracket, r.count_k, None) for r in ages
                     if r.occupation == "Software Developers" and r.age_bracket != "total"])
     assert got == sorted(want)
+
+
+def test_csv_copies_of_published_tables(spark, sf_tiny):
+    import glob
+
+    import pandas as pd
+
+    out = tempfile.mkdtemp(prefix="cohortlens-out-")
+    spark.conf.set("cohortlens.output.csv", "true")
+    try:
+        jobs.labour_grid_job(spark, sf_tiny, out).count()
+    finally:
+        spark.conf.unset("cohortlens.output.csv")
+    folder = os.path.join(out, "labour_grid")
+    parts = glob.glob(os.path.join(folder, "occupation_share_csv", "*.csv"))
+    csv = pd.concat([pd.read_csv(p) for p in parts])
+    assert len(csv) == spark.read.parquet(os.path.join(folder, "occupation_share")).count()
+    assert spark.read.parquet(os.path.join(folder, "missing_sheets")).count() == 0
+    assert not os.path.exists(os.path.join(folder, "missing_sheets_csv"))  # an empty result writes no CSV
