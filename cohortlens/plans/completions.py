@@ -214,6 +214,32 @@ def completions_upsert_of(raw: DataFrame) -> DataFrame:
     return latest_per_key(rows, KEY, REVISION_ORDER)
 
 
+def completions_revision_log_of(raw: DataFrame) -> DataFrame:
+    """Per programme key delivered more than once: how many rows it received,
+    how many distinct versions (loaded_at and counts), when it was first and
+    last delivered, and how the total changed from the earliest delivery to
+    the current one (the row ``completions_upsert_of`` keeps).
+
+    One aggregate per key with partial combining inside each task, so a key
+    delivered very often never lands whole in one task; the distinct version
+    count adds one shuffle on (key, version).
+    """
+    rows = raw.where(F.col("cipcode").isNotNull()).withColumn("cipcode", strip_edges(F.col("cipcode")))
+    version = F.struct(*[F.col(c) for c in REVISION_ORDER])
+    out = rows.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_deliveries"),
+        F.count_distinct(version).alias("n_versions"),
+        F.min(version).alias("_first"),
+        F.max(version).alias("_current"))
+    return out.where(F.col("n_deliveries") > 1).select(
+        *KEY, "n_deliveries", "n_versions",
+        F.col("_first.loaded_at").alias("first_loaded_at"),
+        F.col("_current.loaded_at").alias("last_loaded_at"),
+        F.col("_first.ctotalt").alias("first_ctotalt"),
+        F.col("_current.ctotalt").alias("current_ctotalt"),
+        (F.col("_current.ctotalt") - F.col("_first.ctotalt")).alias("change_ctotalt"))
+
+
 def bachelor_totals_of(current: DataFrame) -> DataFrame:
     """National bachelor's totals per year and track over current revisions."""
     rows = conform(current).where(F.col("AWLEVEL") == BACHELORS)
@@ -279,3 +305,7 @@ def completions_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return completions_upsert_of(_raw(spark, data_dir))
+
+
+def completions_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return completions_revision_log_of(_raw(spark, data_dir))

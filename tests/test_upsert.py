@@ -59,3 +59,33 @@ def test_merge_is_idempotent_and_ignores_older_deliveries(spark):
     base = sorted(map(tuple, current.collect()))
     assert sorted(map(tuple, again.collect())) == base
     assert sorted(map(tuple, stale.collect())) == base
+
+
+def test_revision_log_matches_brute_force(spark, odd_dir):
+    import os
+
+    import pandas as pd
+
+    from cohortlens.plans import completions
+
+    raw = pd.read_parquet(os.path.join(odd_dir, "completions.parquet"))
+    raw = raw[raw.cipcode.notna()].assign(cipcode=lambda d: d.cipcode.str.strip())
+    key = ["unitid", "year", "cipcode", "majornum", "awlevel"]
+    order = ["loaded_at", "ctotalt", "ctotalw", "ctotalm"]
+
+    def rank(row):  # nulls lowest, as in the upsert
+        return tuple((v is not None and not pd.isna(v), v if v is not None and not pd.isna(v) else 0)
+                     for v in row)
+
+    want = {}
+    for k, g in raw.groupby(key):
+        if len(g) < 2:
+            continue
+        versions = [tuple(None if pd.isna(v) else v for v in r) for r in g[order].itertuples(index=False)]
+        first, cur = min(versions, key=rank), max(versions, key=rank)
+        change = None if first[1] is None or cur[1] is None else cur[1] - first[1]
+        want[tuple(k)] = (len(g), len(set(versions)), first[1], cur[1], change)
+    got = {(r.unitid, r.year, r.cipcode, r.majornum, r.awlevel):
+           (r.n_deliveries, r.n_versions, r.first_ctotalt, r.current_ctotalt, r.change_ctotalt)
+           for r in completions.completions_revision_log(spark, odd_dir).collect()}
+    assert want and got == want
