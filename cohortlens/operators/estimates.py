@@ -80,7 +80,8 @@ def weighted_mean(df: DataFrame, keys: Sequence[str], value: Column | str,
 
 
 def plain_median(df: DataFrame, keys: Sequence[str], value: Column | str, *,
-                 n: str = "n", median: str = "median", buckets_per_unit: int = 64) -> DataFrame:
+                 n: str = "n", median: str = "median", buckets_per_unit: int = 64,
+                 few_groups: bool = False) -> DataFrame:
     """Exact unweighted median per group: the middle value, or the mean of the
     two middle values when the count is even. Null values are ignored and
     null group keys form groups of their own.
@@ -92,6 +93,12 @@ def plain_median(df: DataFrame, keys: Sequence[str], value: Column | str, *,
        the bucket rows finds the buckets holding the two middle ranks;
     2. only the rows of those buckets are counted per distinct value and
        ranked in value order.
+
+    The second pass joins the rows to the table of middle buckets (at most
+    two rows per group). It is checkpointed and counted before it is
+    broadcast, unless the caller states with ``few_groups`` that the groups
+    are bounded by construction (for example two labels per wave); then it
+    is broadcast directly and the query runs as one job.
     """
     keys = list(keys)
     base = df.select(*keys, as_column(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -109,7 +116,7 @@ def plain_median(df: DataFrame, keys: Sequence[str], value: Column | str, *,
         return (F.col("_before") < F.col(rank)) & (F.col("_cum") >= F.col(rank))
 
     targets = per_bucket.where(holds("_lo") | holds("_hi")).select(*keys, "_b", "_before", "_n", "_lo", "_hi")
-    targets, rows = materialize(targets)
+    rows = 0 if few_groups else None
     inside = join_small(base, targets, [*keys, "_b"], rows_at_most=rows, null_safe=True) \
         .groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_vn"), F.first("_before").alias("_before"),
                                         F.first("_n").alias("_n"), F.first("_lo").alias("_lo"),

@@ -155,7 +155,8 @@ def median_pay_gap_of(grad: DataFrame) -> DataFrame:
         .where(F.col("salary") > 0)
     r = r.withColumn("sex", F.when(F.coalesce(F.col("sex_raw").isin(*WOMAN_CODES), F.lit(False)),
                                    F.lit("Women")).otherwise(F.lit("Men")))
-    med = plain_median(r, ["year", "sex"], "salary", n="n", median="median_salary")
+    # Two labels per wave: the table of middle buckets is bounded by the waves.
+    med = plain_median(r, ["year", "sex"], "salary", n="n", median="median_salary", few_groups=True)
     return group_ratio(med, ["year"], "sex", "median_salary", "Women", "Men",
                        ratio="salary_ratio").select("year", "sex", "median_salary", "n", "salary_ratio")
 
