@@ -94,3 +94,25 @@ def test_cluster_settings_size_partitions_from_input():
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert conf["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
     assert cluster_settings(1024, 16)["spark.sql.shuffle.partitions"] == "32"
+
+
+def test_occupation_labels_match_first_pattern_only(spark):
+    from cohortlens.plans.labour_grid import classify
+
+    labels = ["  Software developers, applications and systems software", "Web developers",
+              "COMPUTER AND MATHEMATICAL OCCUPATIONS", None]
+    df = spark.createDataFrame([(v,) for v in labels], "label string")
+    got = [r.o for r in df.select(classify("label").alias("o")).collect()]
+    assert got == ["Software Developers", None, "CS & Math (all)", None]
+
+
+def test_wide_rollup_counts_ids_and_sums_all_null_measures_to_zero(spark):
+    from cohortlens.plans.enrollment import enrollment_by_field_of
+
+    df = spark.createDataFrame(
+        [(7, 106, 2020, "gss2020_Code.xlsx", None, 3.0), (7, 106, 2020, "gss2020_Code.xlsx", None, 4.0),
+         (None, 106, 2020, "gss2020_Code.xlsx", None, 1.0)],
+        "institution_id bigint, gss_code int, year int, source_file string, "
+        "ft_wmen_all_races_v double, ft_tot_all_races_v double")
+    r = enrollment_by_field_of(df).collect()[0]
+    assert (r.n_institutions, r.ft_wmen_all_races_v, r.ft_tot_all_races_v, r.pct_women_all_grad) == (2, 0.0, 8.0, 0.0)
