@@ -288,6 +288,30 @@ def load_waves(grad: DataFrame, path: str) -> DataFrame:
         "race_eth", "weight", "salary")
 
 
+def grad_survey_from_files(spark: SparkSession, root: str, glob: str = "epcg*.csv",
+                           id_aliases=("RESP_ID", "REFID")) -> tuple[DataFrame, list[tuple[int, str, str]]]:
+    """The graduate survey table from yearly delivered CSV files under
+    ``root`` (``epcgYY.csv``; the wave comes from the file name).
+
+    Each file is read with its own header; the columns of the logical
+    variables keep their delivered names (upper-cased), so every analysis
+    here runs on the result unchanged. A column a wave lacks is null there.
+    Files that cannot be read or hold no known column are skipped and
+    returned as ``(year, path, reason)``. Only the file listing reaches the
+    driver.
+    """
+    from cohortlens.sources.files import discover, read_csv_waves
+
+    listing = {r.year: r.path for r in discover(spark, root, glob).where(F.col("year").isNotNull()).collect()}
+    variables = {**VARIABLES, "resp_id": list(id_aliases)}
+    table, problems = read_csv_waves(spark, listing, variables, keep_names=True)
+    ids = [c for c in table.columns if c in {a.upper() for a in id_aliases}]
+    resp_id = F.coalesce(*[whole_number(c) for c in ids]) if ids else F.lit(None)
+    rest = [c for c in table.columns if c not in ("wave", "source_file", *ids)]
+    return table.select(resp_id.cast("bigint").alias("resp_id"), F.col("wave").cast("int"),
+                        "source_file", *rest), problems
+
+
 # ---- table-reading entry points -------------------------------------------
 
 def _grad(spark: SparkSession, data_dir: str) -> DataFrame:

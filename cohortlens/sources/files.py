@@ -55,26 +55,35 @@ def discover(spark: SparkSession, root: str, glob: str) -> DataFrame:
 # ---- delimited text --------------------------------------------------------
 
 def read_csv_wave(spark: SparkSession, path: str, year: int,
-                  variables: Mapping[str, Sequence[str]]) -> DataFrame | None:
+                  variables: Mapping[str, Sequence[str]], keep_names: bool = False) -> DataFrame | None:
     """One delivered CSV as text columns under logical names.
 
     The header is read first and each logical variable resolved against it
     (aliases in order, exact then case-insensitive); only the resolved
     columns are read. Returns None when no variable resolves.
+
+    With ``keep_names`` every column that an alias of a variable names is
+    kept under its delivered name, upper-cased, so analyses that resolve the
+    aliases themselves read the file as delivered; ``source_file`` names the
+    file.
     """
     raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
     picks = []
     for name, aliases in variables.items():
         hits = alias_candidates(raw.columns, aliases)
-        if hits:
+        if hits and keep_names:
+            picks += [F.col(f"`{h}`").cast("string").alias(h.upper()) for h in hits]
+        elif hits:
             picks.append(F.col(f"`{hits[0]}`").cast("string").alias(name))
     if not picks:
         return None
+    if keep_names:
+        picks.insert(0, F.lit(path.rsplit("/", 1)[-1]).alias("source_file"))
     return raw.select(F.lit(int(year)).alias("wave"), *picks)
 
 
-def read_csv_waves(spark: SparkSession, files: Mapping[int, str],
-                   variables: Mapping[str, Sequence[str]]) -> tuple[DataFrame, list[tuple[int, str, str]]]:
+def read_csv_waves(spark: SparkSession, files: Mapping[int, str], variables: Mapping[str, Sequence[str]],
+                   keep_names: bool = False) -> tuple[DataFrame, list[tuple[int, str, str]]]:
     """Stack yearly CSV deliveries by logical column name.
 
     Each file is read with its own header (one read per layout), since one
@@ -85,7 +94,7 @@ def read_csv_waves(spark: SparkSession, files: Mapping[int, str],
     frames, problems = [], []
     for year, path in sorted(files.items()):
         try:
-            df = read_csv_wave(spark, path, year, variables)
+            df = read_csv_wave(spark, path, year, variables, keep_names)
         except Exception as exc:
             problems.append((year, path, f"unreadable: {type(exc).__name__}"))
             continue

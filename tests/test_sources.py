@@ -121,3 +121,24 @@ def test_header_sheets_stack_by_column_name(spark, sf_tiny):
             assert want.agg(F.max(c)).first()[0] in (0.0, None), c
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_graduate_analyses_run_on_delivered_csv_files(spark, sf_tiny):
+    grad = pd.read_parquet(os.path.join(sf_tiny, "grad_survey.parquet"))
+    folder = tempfile.mkdtemp(prefix="cohortlens-epcg-")
+    for i, (wave, part) in enumerate(grad.groupby("wave")):
+        part = part.drop(columns=["wave", "source_file"]).rename(columns={"resp_id": "REFID"})
+        part = part.loc[:, part.notna().any()]  # a wave delivers only the columns it uses
+        cols = list(part.columns)[::-1] if i % 2 else list(part.columns)
+        part = part[cols].rename(columns={"AGEGR": "agegr"} if i == 1 else {})  # header case drifts
+        part.to_csv(os.path.join(folder, f"epcg{int(wave) % 100:02d}.csv"), index=False)
+    table, problems = grad_survey.grad_survey_from_files(spark, folder)
+    assert problems == [] and table.count() == len(grad)
+    original = spark.read.parquet(os.path.join(sf_tiny, "grad_survey.parquet"))
+    for fn in [grad_survey.share_by_age_of, grad_survey.share_by_degree_field_of,
+               grad_survey.median_pay_gap_of,
+               lambda g: grad_survey.share_by_group_and_age_of(g, group_min=5, cell_min=2)]:
+        a, b = fn(table), fn(original)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    ids = {r.resp_id for r in table.select("resp_id").collect()}
+    assert ids == set(grad.resp_id)
