@@ -287,6 +287,65 @@ def margin_of_error_of(grad: DataFrame, doc: DataFrame) -> DataFrame:
     return out
 
 
+# Columns of the doctorate table and their types, as the analyses read them.
+COLUMN_TYPES = {
+    "SEX": "string", "AGEGRP": "int", "NDGMEMG": "int", "N2OCPRMG": "int", "RACETHMP": "int",
+    "WTSURVY": "double", "SALARYP": "double", "LFSTAT": "int", "EMSECDT": "string", "PDIX": "string",
+    "TENI": "string", "TENSTA": "string",
+}
+DATA_EXTENSIONS = ["csv", "dta", "sas7bdat"]
+
+
+def doctorate_survey_from_files(spark: SparkSession, root: str,
+                                id_aliases=("RESP_ID", "REFID")) -> tuple[DataFrame, DataFrame]:
+    """The doctorate table from delivered files under ``root``: SAS, Stata
+    and CSV files, and zip archives whose data member is chosen as in
+    ``decode_archive_members``. Returns (table, rejects).
+
+    Each file is decoded by one task on the executors. ``wave`` comes from
+    the file (or archive) name and ``source_format`` is the extension, with
+    ``zip:`` before the member's extension for archives, so a wave delivered
+    twice is resolved by ``source_selection_of``. Codes are typed; text
+    answers are trimmed, and blanks (as Stata writes missing text) and
+    ``nan`` become null. Documentation files are skipped.
+    """
+    from cohortlens.functions import number, strip_edges, whole_number
+    from cohortlens.sources.files import (
+        DOC_WORDS,
+        decode_archive_members,
+        decode_tables,
+        year_from_name,
+    )
+
+    wanted = [*COLUMN_TYPES, *id_aliases]
+    binaries = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    name = F.lower(F.element_at(F.split("path", "/"), -1))
+    is_doc = F.lit(False)
+    for word in DOC_WORDS:
+        is_doc = is_doc | name.contains(word)
+    loose = binaries.where(F.element_at(F.split(name, r"\."), -1).isin(*DATA_EXTENSIONS) & ~is_doc)
+    rows = decode_tables(loose, wanted).unionByName(decode_archive_members(spark, root, wanted))
+    rejects = rows.where(F.col("error").isNotNull()).select("source_file", "error")
+    ok = rows.where(F.col("error").isNull())
+
+    def typed(c: str, kind: str) -> F.Column:
+        if kind == "int":
+            return whole_number(c).alias(c)
+        if kind == "double":
+            return number(c).alias(c)
+        text = strip_edges(F.col(c))
+        return F.when((text != "") & (F.lower(text) != "nan"), text).alias(c)
+
+    ext = F.lower(F.element_at(F.split("source_file", r"\."), -1))
+    fmt = F.when(F.col("source_file").contains("!"), F.concat(F.lit("zip:"), ext)).otherwise(ext)
+    table = ok.select(
+        F.coalesce(*[whole_number(c) for c in id_aliases]).cast("bigint").alias("resp_id"),
+        year_from_name(F.col("source_file")).cast("int").alias("wave"),
+        fmt.alias("source_format"),
+        *[typed(c, kind) for c, kind in COLUMN_TYPES.items()])
+    return table, rejects
+
+
 # ---- table-reading entry points -------------------------------------------
 
 def _doc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -320,7 +320,8 @@ def choose_members(members: DataFrame, extra_doc_words: Sequence[str] = (),
 
 def decode_archive_members(spark: SparkSession, root: str, columns: Sequence[str],
                            glob: str = "*.zip", extra_doc_words: Sequence[str] = ()) -> DataFrame:
-    """Decode the chosen data member of every archive under ``root``."""
+    """Decode the chosen data member of every archive under ``root``;
+    ``source_file`` is ``<archive>!<member>``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob) \
         .option("recursiveFileLookup", "true").load(root)
     chosen = choose_members(archive_members(files), extra_doc_words)
@@ -335,7 +336,9 @@ def decode_archive_members(spark: SparkSession, root: str, columns: Sequence[str
             for path, content, member in zip(batch["path"], batch["content"], batch["member"]):
                 with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
                     data = z.read(member)
-                inner = pd.DataFrame({"path": [f"{path}!{member}"], "content": [data]})
+                # source_file is "<archive>!<member>", both without folders.
+                name = f"{path.rsplit('/', 1)[-1]}!{member.rsplit('/', 1)[-1]}"
+                inner = pd.DataFrame({"path": [name], "content": [data]})
                 yield from _decode_frame(inner, wanted)
 
     return pairs.select("path", "content", "member").mapInPandas(decode, schema)

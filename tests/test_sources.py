@@ -142,3 +142,35 @@ def test_graduate_analyses_run_on_delivered_csv_files(spark, sf_tiny):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     ids = {r.resp_id for r in table.select("resp_id").collect()}
     assert ids == set(grad.resp_id)
+
+
+def test_doctorate_analyses_run_on_delivered_files(spark, sf_tiny):
+    from cohortlens.plans import doctorate_survey
+
+    doc = pd.read_parquet(os.path.join(sf_tiny, "doctorate_survey.parquet"))
+    folder = tempfile.mkdtemp(prefix="cohortlens-epsd-")
+    for (wave, fmt), part in doc.groupby(["wave", "source_format"]):
+        part = part.drop(columns=["wave", "source_format"]).rename(columns={"resp_id": "REFID"})
+        stem = f"epsd{int(wave) % 100:02d}"
+        if fmt == "csv":
+            part.to_csv(os.path.join(folder, f"{stem}.csv"), index=False)
+        elif fmt == "zip:csv":
+            with zipfile.ZipFile(os.path.join(folder, f"Doctorate_Recipients_{int(wave)}.zip"), "w") as z:
+                z.writestr("data/readme.txt", "made-up notes for the test")
+                z.writestr("data/codebook.csv", "x\n" * 4000)
+                z.writestr(f"data/{stem}.csv", part.to_csv(index=False))
+        else:  # SAS files cannot be written here; those waves are delivered as Stata
+            part = part.astype({c: "float64" for c in ["AGEGRP", "NDGMEMG", "N2OCPRMG", "RACETHMP", "LFSTAT"]})
+            part.to_stata(os.path.join(folder, f"{stem}.dta"), write_index=False)
+    with open(os.path.join(folder, "epsd25.dta"), "wb") as fh:
+        fh.write(b"not a stata file")  # deliberately corrupt input made up for the test
+    table, rejects = doctorate_survey.doctorate_survey_from_files(spark, folder)
+    assert [r.source_file for r in rejects.collect()] == ["epsd25.dta"]
+    original = spark.read.parquet(os.path.join(sf_tiny, "doctorate_survey.parquet"))
+    chosen = {r.year: r.chosen for r in doctorate_survey.source_selection_of(table).collect()}
+    assert chosen[2019] == "csv" and table.count() == len(doc)
+    for fn in [doctorate_survey.respondents_prepared_of, doctorate_survey.doctorate_share_by_age_of,
+               doctorate_survey.tenure_funnel_of, doctorate_survey.postdoc_share_of,
+               doctorate_survey.field_comparison_of, doctorate_survey.weighted_pay_gap_of]:
+        a, b = fn(table), fn(original)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, fn.__name__
