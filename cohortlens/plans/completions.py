@@ -249,6 +249,48 @@ def bachelor_totals_of(current: DataFrame) -> DataFrame:
                       share_pct("CTOTALW", "CTOTALT", positive_only=False).alias("pct_women"))
 
 
+# Delivered column names (any case) of a completions file and their types.
+DELIVERED_COLUMNS = {"unitid": "bigint", "cipcode": "string", "majornum": "int", "awlevel": "int",
+                     "ctotalt": "bigint", "ctotalw": "bigint", "ctotalm": "bigint"}
+
+
+def completions_from_files(spark: SparkSession, root: str, glob: str = "c*_a.csv"
+                           ) -> tuple[DataFrame, list[tuple[int, str, str]]]:
+    """The completions table from yearly delivered CSV files under ``root``
+    (``cYYYY_a.csv``): each file read with its own header, whatever its case
+    and column order, codes kept as text, the year from the file name and
+    ``loaded_at`` the file's modification time (when it was delivered).
+    Files that cannot be read are skipped and returned as
+    ``(year, path, reason)``; only the file listing reaches the driver.
+    """
+    from cohortlens.functions import whole_number
+    from cohortlens.sources.files import discover, read_csv_wave
+
+    variables = {c: [c.upper()] for c in DELIVERED_COLUMNS}
+    frames, problems = [], []
+    for f in discover(spark, root, glob).where(F.col("year").isNotNull()).collect():
+        try:
+            df = read_csv_wave(spark, f.path, f.year, variables)
+        except Exception as exc:
+            problems.append((f.year, f.path, f"unreadable: {type(exc).__name__}"))
+            continue
+        if df is None:
+            problems.append((f.year, f.path, "no known column"))
+            continue
+        frames.append(df.withColumn("loaded_at", F.lit(f.modified).cast("timestamp_ntz")))
+    if not frames:
+        schema = ", ".join(f"{c} {t}" for c, t in DELIVERED_COLUMNS.items())
+        return spark.createDataFrame([], f"{schema}, year int, loaded_at timestamp_ntz"), problems
+    table = frames[0]
+    for df in frames[1:]:
+        table = table.unionByName(df, allowMissingColumns=True)
+    cols = []
+    for c, kind in DELIVERED_COLUMNS.items():
+        value = F.col(c) if c in table.columns else F.lit(None).cast("string")
+        cols.append((value if kind == "string" else whole_number(value).cast(kind)).alias(c))
+    return table.select(cols[0], F.col("wave").cast("int").alias("year"), *cols[1:], "loaded_at"), problems
+
+
 # ---- table-reading entry points -------------------------------------------
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:

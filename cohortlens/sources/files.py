@@ -44,12 +44,12 @@ def year_from_name(name) -> F.Column:
 
 def discover(spark: SparkSession, root: str, glob: str) -> DataFrame:
     """Files under ``root`` (recursively) whose name matches ``glob``: path,
-    file name, size and wave year. Only metadata is read."""
+    file name, size, wave year and modification time. Only metadata is read."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(root).select("path", "length"))
+             .option("recursiveFileLookup", "true").load(root).select("path", "length", "modificationTime"))
     name = F.element_at(F.split("path", "/"), -1)
     return files.select("path", name.alias("file_name"), F.col("length").alias("size"),
-                        year_from_name(name).alias("year"))
+                        year_from_name(name).alias("year"), F.col("modificationTime").alias("modified"))
 
 
 # ---- delimited text --------------------------------------------------------

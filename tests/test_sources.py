@@ -174,3 +174,24 @@ def test_doctorate_analyses_run_on_delivered_files(spark, sf_tiny):
                doctorate_survey.field_comparison_of, doctorate_survey.weighted_pay_gap_of]:
         a, b = fn(table), fn(original)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, fn.__name__
+
+
+def test_completions_tables_from_delivered_csv_files(spark, sf_tiny):
+    from cohortlens.plans import completions
+
+    raw = pd.read_parquet(os.path.join(sf_tiny, "completions.parquet"))
+    folder = tempfile.mkdtemp(prefix="cohortlens-ipeds-")
+    for i, (year, part) in enumerate(raw.groupby("year")):
+        part = part.drop(columns=["year", "loaded_at"])
+        part.columns = [c.upper() if i % 2 else c for c in part.columns]  # header case drifts
+        cols = list(part.columns)[::-1] if i % 3 == 0 else list(part.columns)
+        part[cols].astype("object").to_csv(os.path.join(folder, f"c{int(year)}_a.csv"), index=False)
+    table, problems = completions.completions_from_files(spark, folder)
+    assert problems == [] and table.count() == len(raw)
+    assert dict(table.dtypes)["cipcode"] == "string"
+    original = spark.read.parquet(os.path.join(sf_tiny, "completions.parquet"))
+    for fn in [completions.completions_by_track_of, completions.completions_rejects_of,
+               completions.institutions_by_track_of]:
+        cols = [c for c in fn(original).columns if c != "loaded_at"]
+        a, b = fn(table).select(*cols), fn(original).select(*cols)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, fn.__name__
