@@ -83,6 +83,22 @@ def share_by_year_pivot_wide_of(disc: DataFrame) -> DataFrame:
     return mean_pivot(disc, ["company"], "year", "women_technical_pct")
 
 
+def company_disclosures_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The disclosure table from its delivered CSV file (header row; company,
+    year, the two published shares, status and source). Values are parsed
+    behind pattern checks, so a malformed share becomes null instead of
+    failing the read; statuses stay as delivered."""
+    from cohortlens.functions import number, whole_number
+
+    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
+    return raw.select(
+        "company", whole_number("year").alias("year"),
+        number("women_overall_pct").alias("women_overall_pct"),
+        number("women_technical_pct").alias("women_technical_pct"),
+        "reporting_status", "source")
+
+
 # ---- table-reading entry points -------------------------------------------
 
 def _disc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,3 +195,16 @@ def test_completions_tables_from_delivered_csv_files(spark, sf_tiny):
         cols = [c for c in fn(original).columns if c != "loaded_at"]
         a, b = fn(table).select(*cols), fn(original).select(*cols)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, fn.__name__
+
+
+def test_disclosures_from_their_csv_file(spark, odd_dir):
+    from cohortlens.plans import disclosures
+
+    frame = pd.read_parquet(os.path.join(odd_dir, "company_disclosures.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="cohortlens-disc-"), "company_disclosures.csv")
+    frame.to_csv(path, index=False)
+    table = disclosures.company_disclosures_from_csv(spark, path)
+    original = spark.read.parquet(os.path.join(odd_dir, "company_disclosures.parquet"))
+    for fn in [disclosures.reporting_status_of, disclosures.reported_series_of]:
+        a, b = fn(table), fn(original)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, fn.__name__
