@@ -96,4 +96,6 @@ def ordered_array(value: Column, order: Column) -> Column:
 
 
 def rounded_or_zero(c: Column, digits: int = 1) -> Column:
+    """A value rounded half to even, with missing values as 0 (the null policy
+    of documents that chart counts)."""
     return F.coalesce(round_half_even(c, digits), F.lit(0.0))

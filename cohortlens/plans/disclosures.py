@@ -70,13 +70,6 @@ def companies_by_status_of(disc: DataFrame) -> DataFrame:
     return reporting_status_of(disc).groupBy("status_2025").agg(F.count(F.lit(1)).alias("n_companies"))
 
 
-def disclosure_summary_of(disc: DataFrame) -> DataFrame:
-    """Per company: 2025 status, last known values and the reporting gap."""
-    s = reporting_status_of(disc)
-    return s.select("company", "status_2025", "last_overall", "last_technical",
-                    "last_reported_year", "first_gap_year")
-
-
 def share_by_year_pivot_wide_of(disc: DataFrame) -> DataFrame:
     """Company by year table of the technical share, one column per year,
     duplicates averaged."""

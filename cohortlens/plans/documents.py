@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import round_half_even, strip_edges
-from cohortlens.operators.reshape import by_order_field, expand_per_key, mean_pivot, ordered_array
+from cohortlens.operators.reshape import (
+    by_order_field,
+    expand_per_key,
+    mean_pivot,
+    ordered_array,
+    rounded_or_zero,
+)
 from cohortlens.plans import completions, disclosures, grad_survey, labour_grid
 from cohortlens.sources import read_table
 
@@ -46,7 +52,7 @@ def age_profile_document_of(grid: DataFrame) -> DataFrame:
     dense = expand_per_key(years, "occupation", "occ_ord", CHART_OCCUPATIONS)
     dense = expand_per_key(dense, "age_bracket", "band_ord", labour_grid.BANDS)
     cells = dense.join(values, ["year", "occupation", "age_bracket"], "left") \
-        .withColumn("v", F.coalesce(round_half_even(F.col("women_count_k_approx"), 1), F.lit(0.0)))
+        .withColumn("v", rounded_or_zero(F.col("women_count_k_approx"), 1))
     per_year = cells.groupBy("occupation", "occ_ord", "year").agg(
         ordered_array(F.col("v"), F.col("band_ord")).alias("values"))
     per_occ = per_year.groupBy("occupation", "occ_ord").agg(
