@@ -185,6 +185,60 @@ def chart_documents_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return out
 
 
+def ingest_deliveries(spark: SparkSession, folders: dict[str, str], data_dir: str) -> DataFrame:
+    """Turn folders of delivered files into the input tables the jobs read,
+    written as ``<data_dir>/<table>.parquet``; returns one row per table with
+    its rows and the files rejected (unreadable, or without a known column).
+
+    ``folders`` maps a table name to the folder (or, for the disclosures and
+    the institution directory, the CSV file) holding its deliveries:
+    ``completions`` (``cYYYY_a.csv``), ``grad_survey`` (``epcgYY.csv``),
+    ``doctorate_survey`` (SAS, Stata, CSV or zip files), ``occupation_grid``
+    (``cpsaYYYY.xlsx``), ``enrollment_wide`` (``gssYYYY_Code.xlsx``, sheet
+    ``Race``), ``company_disclosures`` and ``institution_directory``. Tables
+    not named are left as they are. Each file is decoded by the executors;
+    every write replaces its table, so a stopped ingest can be rerun.
+    """
+    from cohortlens.sources import files
+
+    readers = {
+        "completions": lambda p: _listed(completions.completions_from_files(spark, p)),
+        "grad_survey": lambda p: _listed(grad_survey.grad_survey_from_files(spark, p)),
+        "doctorate_survey": lambda p: _counted(doctorate_survey.doctorate_survey_from_files(spark, p)),
+        "occupation_grid": lambda p: _counted(files.read_workbooks(
+            spark, p, [labour_grid.SEX_SHEET, labour_grid.AGE_SHEET], "cpsa*.xlsx")),
+        "enrollment_wide": lambda p: _counted(files.read_sheet_tables(
+            spark, p, "Race", "gss*.xlsx", numeric_suffix="_v", integer_columns=["institution_id", "gss_code"])),
+        "company_disclosures": lambda p: (disclosures.company_disclosures_from_csv(spark, p), 0),
+        "institution_directory": lambda p: (_text_csv(spark, p), 0),
+    }
+    unknown = set(folders) - set(readers)
+    if unknown:
+        raise ValueError(f"no reader for {sorted(unknown)}")
+    rows = []
+    for name, path in folders.items():
+        table, rejected = readers[name](path)
+        out = write_parquet(table, f"{data_dir.rstrip('/')}/{name}.parquet")
+        rows.append((name, spark.read.parquet(out).count(), rejected))
+    return spark.createDataFrame(rows, "table string, rows bigint, rejected_files bigint")
+
+
+def _text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with a header as text columns with lower-case names."""
+    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    return raw.toDF(*[c.strip().lower() for c in raw.columns])
+
+
+def _listed(result) -> tuple[DataFrame, int]:
+    table, problems = result
+    return table, len(problems)
+
+
+def _counted(result) -> tuple[DataFrame, int]:
+    table, rejects = result
+    return table, rejects.select("source_file").distinct().count()
+
+
 JOBS = {
     "labour_grid_job": labour_grid_job,
     "completions_job": completions_job,

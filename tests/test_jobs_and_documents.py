@@ -139,3 +139,38 @@ def test_csv_copies_of_published_tables(spark, sf_tiny):
     assert len(csv) == spark.read.parquet(os.path.join(folder, "occupation_share")).count()
     assert spark.read.parquet(os.path.join(folder, "missing_sheets")).count() == 0
     assert not os.path.exists(os.path.join(folder, "missing_sheets_csv"))  # an empty result writes no CSV
+
+
+def test_ingested_deliveries_publish_the_same_tables(spark, sf_tiny):
+    import pandas as pd
+
+    from tests.xlsx_writer import write_xlsx
+
+    root = tempfile.mkdtemp(prefix="cohortlens-deliveries-")
+    folders = {name: os.path.join(root, name) for name in ["completions", "grad_survey", "occupation_grid"]}
+    for folder in folders.values():
+        os.makedirs(folder)
+    comp = pd.read_parquet(os.path.join(sf_tiny, "completions.parquet"))
+    for year, part in comp.groupby("year"):
+        part.drop(columns=["year", "loaded_at"]).to_csv(
+            os.path.join(folders["completions"], f"c{int(year)}_a.csv"), index=False)
+    grad = pd.read_parquet(os.path.join(sf_tiny, "grad_survey.parquet"))
+    for wave, part in grad.groupby("wave"):
+        part.drop(columns=["wave", "source_file"]).rename(columns={"resp_id": "REFID"}).to_csv(
+            os.path.join(folders["grad_survey"], f"epcg{int(wave) % 100:02d}.csv"), index=False)
+    grid = pd.read_parquet(os.path.join(sf_tiny, "occupation_grid.parquet"))
+    for book, part in grid.groupby("source_file"):
+        write_xlsx(os.path.join(folders["occupation_grid"], book),
+                   {sheet: sorted((int(r.row_idx), list(r.cells)) for r in rows.itertuples())
+                    for sheet, rows in part.groupby("sheet")})
+    for name in ["company_disclosures", "institution_directory"]:
+        folders[name] = os.path.join(root, f"{name}.csv")
+        pd.read_parquet(os.path.join(sf_tiny, f"{name}.parquet")).to_csv(folders[name], index=False)
+    data_dir = tempfile.mkdtemp(prefix="cohortlens-ingested-")
+    manifest = {r.table: (r.rows, r.rejected_files)
+                for r in jobs.ingest_deliveries(spark, folders, data_dir).collect()}
+    assert manifest["completions"] == (len(comp), 0) and manifest["grad_survey"] == (len(grad), 0)
+    for fn in [completions.completions_by_state, completions.completions_by_track,
+               grad_survey.share_by_age, labour_grid.allocated_headcount, disclosures.reporting_status]:
+        a, b = fn(spark, data_dir), fn(spark, sf_tiny)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, fn.__name__
