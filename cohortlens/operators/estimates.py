@@ -147,14 +147,16 @@ def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: Column | st
     1. weights are totalled per (group, log-scale value bucket) and a window
        over those few bucket rows finds the bucket holding the midpoint;
     2. only the rows of that bucket are totalled per distinct value and
-       scanned in order.
+       scanned in order. A group whose midpoint bucket holds one distinct
+       value needs no second pass.
 
     Null group keys form groups of their own, as in ``groupBy``.
 
     With ``tolerance`` set (a share of the group's weight, e.g. 0.01), a
     group whose midpoint bucket holds at most that share answers with the
     bucket's largest value, whose rank lies within the tolerance of one half;
-    only the other groups take the second pass.
+    only the other groups take the second pass, and when there are none the
+    rows are read only once.
     """
     keys = list(keys)
     v = as_column(value).cast("double")
@@ -162,7 +164,8 @@ def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: Column | st
         .where(F.col("_v").isNotNull())
     base = base.withColumn("_b", _value_bucket(F.col("_v"), buckets_per_unit))
     per_bucket = base.groupBy(*keys, "_b").agg(
-        F.sum("_w").alias("_bw"), F.count(F.lit(1)).alias("_bn"), F.max("_v").alias("_bmax"))
+        F.sum("_w").alias("_bw"), F.count(F.lit(1)).alias("_bn"), F.min("_v").alias("_bmin"),
+        F.max("_v").alias("_bmax"))
     ordered = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys)
     per_bucket = (per_bucket
@@ -171,15 +174,25 @@ def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: Column | st
                   .withColumn("_n", F.sum("_bn").over(whole)))
     crossing = (per_bucket.where(F.col("_cum") * 2 >= F.col("_tot"))
                 .groupBy(*keys)
-                .agg(F.min_by(F.struct("_b", "_bw", "_bmax", "_cum", "_tot", "_n"), "_b").alias("s"))
+                .agg(F.min_by(F.struct("_b", "_bw", "_bmin", "_bmax", "_cum", "_tot", "_n"), "_b").alias("s"))
                 .select(*keys, "s.*"))
     # One row per group, materialised once: both branches below read it and
     # the second pass joins to it with its size checked.
     crossing, groups = materialize(crossing)
+    # A midpoint bucket holding a single distinct value answers exactly (that
+    # value is the median); with a tolerance, so does any bucket light enough.
+    done = F.col("_bmin") == F.col("_bmax")
     if tolerance is not None:
-        close = F.col("_bw") <= F.col("_tot") * F.lit(tolerance)
-        quick = crossing.where(close).select(*keys, F.col("_bmax").alias(median), F.col("_n").alias(n))
-        crossing = crossing.where(~close)
+        done = done | (F.col("_bw") <= F.col("_tot") * F.lit(tolerance))
+    quick = crossing.where(done).select(*keys, F.col("_bmax").alias(median), F.col("_n").alias(n))
+    crossing = crossing.where(~done)
+    if tolerance is not None:
+        # Counting the checkpointed group rows is cheap; when every group is
+        # answered, the rows are not read a second time.
+        groups = crossing.count()
+        if groups == 0:
+            return quick.select(*keys, F.col(median).cast("double").alias(median),
+                                F.col(n).cast("long").alias(n))
     # Second pass: the rows of the midpoint bucket only.
     target = crossing.select(*keys, "_b", (F.col("_cum") - F.col("_bw")).alias("_before"), "_tot", "_n")
     inside = join_small(base, target, [*keys, "_b"], rows_at_most=groups, null_safe=True) \
@@ -189,8 +202,7 @@ def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: Column | st
     inside = inside.withColumn("_cum", F.col("_before") + F.sum("_vw").over(within))
     exact = (inside.where(F.col("_cum") * 2 >= F.col("_tot"))
              .groupBy(*keys).agg(F.min("_v").alias(median), F.first("_n").alias(n)))
-    if tolerance is not None:
-        exact = exact.unionByName(quick)
+    exact = exact.unionByName(quick)
     return exact.select(*keys, F.col(median).cast("double").alias(median), F.col(n).cast("long").alias(n))
 
 
