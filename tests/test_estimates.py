@@ -56,6 +56,7 @@ def test_medians_of_two_values(spark):
 
 
 def test_weighted_median_keeps_null_group_keys(spark):
+    # Made-up values for the test; two rows have no group key.
     df = spark.createDataFrame([(None, 5.0, 1.0), (None, 7.0, 3.0), ("a", 1.0, 1.0)],
                                "g string, v double, w double")
     out = {r.g: (r.median, r.n) for r in weighted_lower_median(df, ["g"], "v", "w").collect()}

@@ -99,6 +99,7 @@ def test_cluster_settings_size_partitions_from_input():
 def test_occupation_labels_match_first_pattern_only(spark):
     from cohortlens.plans.labour_grid import classify
 
+    # Sheet labels made up for the test in the style of the delivered ones.
     labels = ["  Software developers, applications and systems software", "Web developers",
               "COMPUTER AND MATHEMATICAL OCCUPATIONS", None]
     df = spark.createDataFrame([(v,) for v in labels], "label string")
@@ -109,6 +110,7 @@ def test_occupation_labels_match_first_pattern_only(spark):
 def test_wide_rollup_counts_ids_and_sums_all_null_measures_to_zero(spark):
     from cohortlens.plans.enrollment import enrollment_by_field_of
 
+    # Made-up rows for the test: one institution twice and a measure that is always null.
     df = spark.createDataFrame(
         [(7, 106, 2020, "gss2020_Code.xlsx", None, 3.0), (7, 106, 2020, "gss2020_Code.xlsx", None, 4.0),
          (None, 106, 2020, "gss2020_Code.xlsx", None, 1.0)],

@@ -102,6 +102,7 @@ def test_selected_series_holds_the_chart_series(spark, odd_dir):
 
 
 def test_missing_sheets_reports_a_workbook_without_its_age_sheet(spark):
+    # Made-up workbook rows for the test; the 2021 book lacks its age sheet.
     grid = spark.createDataFrame(
         [("cpsa2020.xlsx", "cpsaat11", 0, ["Title"]), ("cpsa2020.xlsx", "cpsaat11b", 0, ["Title"]),
          ("cpsa2021.xlsx", "cpsaat11", 0, ["Title"])],

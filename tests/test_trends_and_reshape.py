@@ -91,6 +91,7 @@ def test_last_known_and_carried_values(spark):
 def test_enrollment_change_uses_all_grad_share_without_doctoral_counts(spark):
     from cohortlens.plans.enrollment import enrollment_change_of
 
+    # Made-up enrolment rows for the test, without any doctoral column.
     df = spark.createDataFrame(
         [(1, 106, 2019, "gss2019_Code.xlsx", 30.0, 100.0), (2, 106, None, "gss2021_Code.xlsx", 45.0, 100.0),
          (3, 118, 2019, "gss2019_Code.xlsx", 10.0, 40.0)],
