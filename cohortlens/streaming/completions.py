@@ -36,11 +36,17 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, home: str)
     the totals (idempotent for a given batch)."""
     p = _paths(home)
     rows = batch.where(F.col("cipcode").isNotNull()).withColumn("cipcode", strip_edges(F.col("cipcode")))
-    years = [r[0] for r in rows.select("year").distinct().collect()]
+    # The batch is read once, into the log; the years it touched are then the
+    # log partitions of this batch (found from the folder names).
+    write_parquet(rows.withColumn("batch", F.lit(int(batch_id))), p["log"], ["year", "batch"])
+    try:
+        logged = spark.read.parquet(p["log"])
+    except Exception:  # no batch has written any row yet
+        return
+    years = [r[0] for r in logged.where(F.col("batch") == int(batch_id)).select("year").distinct().collect()]
     if not years:
         return
-    write_parquet(rows.withColumn("batch", F.lit(int(batch_id))), p["log"], ["year", "batch"])
-    log = spark.read.parquet(p["log"]).where(F.col("year").isin(years)).drop("batch")
+    log = logged.where(F.col("year").isin(years)).drop("batch")
     current = completions.latest_per_key(log.select(*completions.KEY, *completions.REVISION_ORDER),
                                          completions.KEY, completions.REVISION_ORDER)
     write_parquet(current, p["current"], ["year"])
