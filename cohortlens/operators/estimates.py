@@ -116,8 +116,7 @@ def plain_median(df: DataFrame, keys: Sequence[str], value: Column | str, *,
         return (F.col("_before") < F.col(rank)) & (F.col("_cum") >= F.col(rank))
 
     targets = per_bucket.where(holds("_lo") | holds("_hi")).select(*keys, "_b", "_before", "_n", "_lo", "_hi")
-    rows = 0 if few_groups else None
-    inside = join_small(base, targets, [*keys, "_b"], rows_at_most=rows, null_safe=True) \
+    inside = join_small(base, targets, [*keys, "_b"], null_safe=True, bounded=few_groups) \
         .groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_vn"), F.first("_before").alias("_before"),
                                         F.first("_n").alias("_n"), F.first("_lo").alias("_lo"),
                                         F.first("_hi").alias("_hi"))

@@ -16,7 +16,7 @@ MAX_BROADCAST_ROWS = 200_000
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
                max_rows: int = MAX_BROADCAST_ROWS, rows_at_most: int | None = None,
-               null_safe: bool = False) -> DataFrame:
+               null_safe: bool = False, bounded: bool = False) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when it has at
     most ``max_rows`` rows.
 
@@ -28,11 +28,13 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "
     into a broadcast or split when skewed.
 
     A caller that has already materialised ``small`` (or a table it was
-    filtered from) passes the row count as ``rows_at_most``. With
-    ``null_safe`` a null key matches a null key (as in a grouping), so groups
-    with null keys are not lost.
+    filtered from) passes the row count as ``rows_at_most``; one whose side is
+    bounded by construction (a few rows per wave, say) passes ``bounded`` and
+    the side is broadcast without a check. With ``null_safe`` a null key
+    matches a null key (as in a grouping), so groups with null keys are not
+    lost.
     """
-    rows = rows_at_most
+    rows = 0 if bounded else rows_at_most
     if rows is None:
         small, rows = materialize(small)
     on = list(on)
