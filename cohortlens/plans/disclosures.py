@@ -65,6 +65,28 @@ def reporting_status_of(disc: DataFrame) -> DataFrame:
         F.coalesce(F.col("_own_2025"), F.col("_rep.women_technical_pct")).alias("carried_technical_2025"))
 
 
+def disclosure_gap_lengths_of(disc: DataFrame) -> DataFrame:
+    """Per company, how long it has gone without reporting: the last year
+    with status reported, the company's last year in the table, the number of
+    rows after the last reported year (none of them reported) and the span in
+    calendar years between the two (0 when the last year is reported). A
+    company that never reported has no last reported year and no span; all
+    its rows count as unreported.
+
+    The window runs per company over at most one row per company and year.
+    """
+    d = with_status(disc)
+    is_rep = F.col("status") == REPORTED
+    d = d.withColumn("_last_rep", F.max(F.when(is_rep, F.col("year"))).over(Window.partitionBy("company")))
+    after = F.col("_last_rep").isNull() | (F.col("year") > F.col("_last_rep"))
+    out = d.groupBy("company").agg(
+        F.max("_last_rep").alias("last_reported_year"), F.max("year").alias("last_year"),
+        F.count_if(after).alias("unreported_rows"))
+    return out.select("company", F.col("last_reported_year").cast("int"), F.col("last_year").cast("int"),
+                      F.col("unreported_rows").cast("bigint"),
+                      (F.col("last_year") - F.col("last_reported_year")).cast("int").alias("years_without_report"))
+
+
 def companies_by_status_of(disc: DataFrame) -> DataFrame:
     """Number of companies continuing and stopped in 2025."""
     return reporting_status_of(disc).groupBy("status_2025").agg(F.count(F.lit(1)).alias("n_companies"))
@@ -106,6 +128,10 @@ def reporting_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting_status_of(_disc(spark, data_dir))
 
 
+def disclosure_gap_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disclosure_gap_lengths_of(_disc(spark, data_dir))
+
+
 def companies_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies_by_status_of(_disc(spark, data_dir))
 

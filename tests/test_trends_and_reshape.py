@@ -99,3 +99,23 @@ def test_enrollment_change_uses_all_grad_share_without_doctoral_counts(spark):
         "ft_wmen_all_races_v double, ft_tot_all_races_v double")
     out = enrollment_change_of(df).collect()
     assert [(r.gss_code, r.first_year, r.last_year, r.change_pp) for r in out] == [(106, 2019, 2021, 15.0)]
+
+
+def test_disclosure_gap_lengths_match_brute_force(spark, odd_dir):
+    import os
+
+    import pandas as pd
+
+    from cohortlens.plans import disclosures
+
+    disc = pd.read_parquet(os.path.join(odd_dir, "company_disclosures.parquet"))
+    disc["rep"] = disc.reporting_status.str.strip().str.lower() == "reported"
+    want = {}
+    for company, g in disc.groupby("company"):
+        last_rep = int(g[g.rep].year.max()) if g.rep.any() else None
+        last = int(g.year.max())
+        after = len(g) if last_rep is None else int((g.year > last_rep).sum())
+        want[company] = (last_rep, last, after, None if last_rep is None else last - last_rep)
+    got = {r.company: (r.last_reported_year, r.last_year, r.unreported_rows, r.years_without_report)
+           for r in disclosures.disclosure_gap_lengths(spark, odd_dir).collect()}
+    assert want and got == want

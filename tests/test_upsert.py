@@ -89,3 +89,4 @@ def test_revision_log_matches_brute_force(spark, odd_dir):
            (r.n_deliveries, r.n_versions, r.first_ctotalt, r.current_ctotalt, r.change_ctotalt)
            for r in completions.completions_revision_log(spark, odd_dir).collect()}
     assert want and got == want
+
