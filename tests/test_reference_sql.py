@@ -90,3 +90,19 @@ def test_end_band_uses_the_first_repeated_row_even_when_blank(spark, sf_tiny):
     row = [r for r in out.collect() if r.year == year and r.occupation == "Software Developers"][0]
     assert row.end_value is None and row.drop_pct is None
     assert_same(out, folder, reference_sql("peak_drop"))
+
+
+def test_missing_sheet_is_reported_by_both(spark):
+    import tempfile
+
+    import pandas as pd
+
+    folder = tempfile.mkdtemp(prefix="cohortlens-edge-")
+    # Made-up workbook rows: the 2021 book lacks its age sheet, the 2022 book its sex sheet.
+    rows = [("cpsa2020.xlsx", "cpsaat11", 0, ["Title"]), ("cpsa2020.xlsx", "cpsaat11b", 0, ["Title"]),
+            ("cpsa2021.xlsx", "cpsaat11", 0, ["Title"]), ("cpsa2022.xlsx", "cpsaat11b", 0, ["Title"])]
+    pdf = pd.DataFrame(rows, columns=["source_file", "sheet", "row_idx", "cells"]).astype({"row_idx": "int32"})
+    _write_table(folder, "occupation_grid", pdf)
+    out = _query("missing_sheets")(spark, folder)
+    assert out.count() == 2
+    assert_same(out, folder, reference_sql("missing_sheets"))
