@@ -134,6 +134,12 @@ def test_graduate_analyses_run_on_delivered_csv_files(spark, sf_tiny):
         part.to_csv(os.path.join(folder, f"epcg{int(wave) % 100:02d}.csv"), index=False)
     table, problems = grad_survey.grad_survey_from_files(spark, folder)
     assert problems == [] and table.count() == len(grad)
+    first = sorted(os.listdir(folder))[0]
+    with open(os.path.join(folder, first), "rb") as src, open(os.path.join(folder, first[:-4] + "b.csv"), "wb") as dst:
+        dst.write(src.read())  # a second delivery of one wave
+    again, problems = grad_survey.grad_survey_from_files(spark, folder)
+    assert [(p[1].rsplit("/", 1)[-1], p[2]) for p in problems] == [(first[:-4] + "b.csv", "another file for this wave")]
+    assert again.count() == len(grad)
     original = spark.read.parquet(os.path.join(sf_tiny, "grad_survey.parquet"))
     for fn in [grad_survey.share_by_age_of, grad_survey.share_by_degree_field_of,
                grad_survey.median_pay_gap_of,
