@@ -146,16 +146,16 @@ def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: Column | st
     1. weights are totalled per (group, log-scale value bucket) and a window
        over those few bucket rows finds the bucket holding the midpoint;
     2. only the rows of that bucket are totalled per distinct value and
-       scanned in order. A group whose midpoint bucket holds one distinct
-       value needs no second pass.
+       scanned in order.
 
     Null group keys form groups of their own, as in ``groupBy``.
 
     With ``tolerance`` set (a share of the group's weight, e.g. 0.01), a
     group whose midpoint bucket holds at most that share answers with the
-    bucket's largest value, whose rank lies within the tolerance of one half;
-    only the other groups take the second pass, and when there are none the
-    rows are read only once.
+    bucket's largest value, whose rank lies within the tolerance of one half
+    (as does a bucket of one distinct value, exactly); only the other groups
+    take the second pass, and when there are none the rows are read only
+    once.
     """
     keys = list(keys)
     v = as_column(value).cast("double")
@@ -178,16 +178,15 @@ def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: Column | st
     # One row per group, materialised once: both branches below read it and
     # the second pass joins to it with its size checked.
     crossing, groups = materialize(crossing)
-    # A midpoint bucket holding a single distinct value answers exactly (that
-    # value is the median); with a tolerance, so does any bucket light enough.
-    done = F.col("_bmin") == F.col("_bmax")
+    quick = None
     if tolerance is not None:
-        done = done | (F.col("_bw") <= F.col("_tot") * F.lit(tolerance))
-    quick = crossing.where(done).select(*keys, F.col("_bmax").alias(median), F.col("_n").alias(n))
-    crossing = crossing.where(~done)
-    if tolerance is not None:
-        # Counting the checkpointed group rows is cheap; when every group is
-        # answered, the rows are not read a second time.
+        # A midpoint bucket light enough, or holding a single distinct value
+        # (which is then the median exactly), answers at once. Counting the
+        # checkpointed group rows is cheap; when every group is answered, the
+        # rows are not read a second time.
+        done = (F.col("_bmin") == F.col("_bmax")) | (F.col("_bw") <= F.col("_tot") * F.lit(tolerance))
+        quick = crossing.where(done).select(*keys, F.col("_bmax").alias(median), F.col("_n").alias(n))
+        crossing = crossing.where(~done)
         groups = crossing.count()
         if groups == 0:
             return quick.select(*keys, F.col(median).cast("double").alias(median),
@@ -201,7 +200,8 @@ def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: Column | st
     inside = inside.withColumn("_cum", F.col("_before") + F.sum("_vw").over(within))
     exact = (inside.where(F.col("_cum") * 2 >= F.col("_tot"))
              .groupBy(*keys).agg(F.min("_v").alias(median), F.first("_n").alias(n)))
-    exact = exact.unionByName(quick)
+    if quick is not None:
+        exact = exact.unionByName(quick)
     return exact.select(*keys, F.col(median).cast("double").alias(median), F.col(n).cast("long").alias(n))
 
 
