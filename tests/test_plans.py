@@ -59,7 +59,7 @@ def test_plan_stays_on_the_jvm_and_windows_are_partitioned(spark, sf_tiny, modul
             assert _has_aggregate(node), f"{name}: unpartitioned window over table rows"
 
 
-def test_checks_see_windows_and_python(spark, sf_tiny):
+def test_plan_walk_sees_windows_and_python(spark, sf_tiny):
     from pyspark.sql import functions as F
 
     from cohortlens.plans import doctorate_survey
