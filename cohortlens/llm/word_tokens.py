@@ -13,9 +13,22 @@ import json
 import numpy as np
 import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-#: Chunks that a worker remembers before it starts anew, about 60 MB.
-CACHED_CHUNKS = 250_000
+#: Chunks that a worker remembers before it starts anew, about 200 MB with their words.
+CACHED_CHUNKS = 600_000
+
+#: Text that lower-cases and splits alike here and in the tokenizer.
+_LATIN = regex.compile("[!-~\u00a1-\u00ac\u00ae-\u012f\u0132-\u024f]+")
+
+
+class _Characters(dict):
+    """How the tokenizer's vocabulary writes each character of a word."""
+
+    def __missing__(self, code: int) -> str:
+        (written, _), = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))
+        self[code] = written
+        return written
 
 
 class WordTokenizer(dict):
@@ -28,6 +41,7 @@ class WordTokenizer(dict):
         self._model = self._tokenizer.model
         splits = json.loads(definition)["pre_tokenizer"]["pretokenizers"]
         self._split = regex.compile(splits[0]["pattern"]["Regex"])
+        self._characters = _Characters()
         self._words: dict[str, bytes] = {}
 
     def __missing__(self, chunk: bytes) -> bytes:
@@ -35,8 +49,12 @@ class WordTokenizer(dict):
             self.clear()
             self._words.clear()
         text = chunk.decode()
-        if text.isascii() and text.isprintable():
+        if text.isascii() and text.isalpha():
+            parts = [text.lower()]
+        elif _LATIN.fullmatch(text):
             parts = self._split.findall(text.lower())
+            if not text.isascii():
+                parts = [part.translate(self._characters) for part in parts]
         else:
             plain = self._tokenizer.normalizer.normalize_str(text)
             parts = [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
@@ -44,7 +62,7 @@ class WordTokenizer(dict):
         return ids
 
     def _encode(self, word: str) -> bytes:
-        ids = np.array([token.id for token in self._model.tokenize(word)], "<u4").tobytes()
+        ids = b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(word)])
         self._words[word] = ids
         return ids
 
