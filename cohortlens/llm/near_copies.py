@@ -28,7 +28,8 @@ from cohortlens.llm.words import find_words, grams, mix
 #: probability of 0.9998, of 0.85 with 0.999999.
 BANDS = 36
 BAND_MINIMA = 7
-MINIMA = BANDS * BAND_MINIMA
+#: Minima whose low bits are kept: as many again as the bands need, for sharper estimates.
+MINIMA = 2 * BANDS * BAND_MINIMA
 LOW_BITS = 4
 #: Standard errors that an estimate may lie below the wanted similarity.
 MARGIN = 3.5
@@ -79,7 +80,7 @@ def _sketch(texts: pa.Array, size: int) -> pa.StructArray:
     sets = shingle_sets(texts, size)
     signs = [minima(s) for s in sets]
     band = np.arange(BANDS, dtype=np.uint64)
-    keys = [grams_of_rows(s.reshape(BANDS, BAND_MINIMA)) + band for s in signs]
+    keys = [grams_of_rows(s[:BANDS * BAND_MINIMA].reshape(BANDS, BAND_MINIMA)) + band for s in signs]
     totals = [(s.sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64)) for s in sets]
     whole = np.array(totals, np.uint64).reshape(-1, 2).view(np.int64)
 
