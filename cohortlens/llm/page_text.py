@@ -2,10 +2,10 @@
 
 A page is read as a row of tokens: tags (with their class, id and role) and text
 blocks. Tokens that occur equally often on each page of a host form an equivalence
-class. Classes of several tokens that most pages have are valid; nested by the tags
-they hold, they are the host's template. What the template leaves open are slots.
-The main text are the blocks in slots of the article, without page furniture
-such as menus, adverts or comments, and without text that the template repeats.
+class. Classes of several tokens that most pages have are valid and make up the host's
+template; the text between them fills its slots. The main text are the slots of the
+article, without page furniture such as menus, adverts or comments. On pages
+that mark no article, all slots count, but not the text that the template repeats.
 
 Occurrences are summed as fingerprints, first by task and then by host, so a
 host may hold any share of all pages.
@@ -73,8 +73,8 @@ def page_blocks(page: str, template: frozenset[int] = frozenset()) -> Iterator[t
     def finish() -> None:
         block = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         if block:
-            furniture = any(x[1] for x in stack)
-            blocks.append((block, not furniture and token_key(block) not in template, any(x[2] for x in stack)))
+            furniture, article = (any(x[i] for x in stack) for i in (1, 2))
+            blocks.append((block, not furniture and (article or token_key(block) not in template), article))
         text.clear()
 
     for kind, value, names in page_tokens(page):
