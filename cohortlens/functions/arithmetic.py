@@ -21,7 +21,7 @@ def round_half_even(c: Column | str, digits: int = 1) -> Column:
 
 def share_pct(num: Column | str, den: Column | str, digits: int | None = 1,
               positive_only: bool = True) -> Column:
-    """Percentage ``num / den * 100``, rounded half to even.
+    """Percentage ``100 * num / den``, rounded half to even.
 
     The result is null when the denominator is not positive (or, with
     ``positive_only=False``, when it is zero) instead of raising or giving
@@ -30,7 +30,7 @@ def share_pct(num: Column | str, den: Column | str, digits: int | None = 1,
     n = as_column(num).cast("double")
     d = as_column(den).cast("double")
     guard = d > 0 if positive_only else d != 0
-    value = n / d * F.lit(100.0)
+    value = F.lit(100.0) * n / d
     if digits is not None:
         value = round_half_even(value, digits)
     return F.when(guard, value)

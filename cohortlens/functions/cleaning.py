@@ -50,7 +50,8 @@ def number_or(c: Column | str, default: float) -> Column:
     return F.coalesce(number(c), F.lit(float(default)))
 
 
-def whole_number(c: Column | str) -> Column:
-    """The value as an int when it parses as a whole number, else null."""
+def whole_number(c: Column | str, kind: str = "int") -> Column:
+    """The value as an int (or another integer type ``kind``) when it parses as a
+    whole number, else null."""
     x = number(c)
-    return F.when(x == F.floor(x), x.try_cast("int"))
+    return F.when(x == F.floor(x), x.try_cast(kind))

@@ -17,7 +17,9 @@ from cohortlens.functions import cip_family, cip_prefix, lookup, prefix_track, s
 from cohortlens.operators.reshape import expand_per_key
 from cohortlens.operators.trends import first_last_change, linear_trend, previous_step
 from cohortlens.operators.upsert import latest_per_key
+from cohortlens.session import input_tag, output_root
 from cohortlens.sources import read_table
+from cohortlens.sources.sinks import write_parquet
 
 TABLE = "completions"
 DIRECTORY = "institution_directory"
@@ -193,8 +195,8 @@ def parity_projection_of(raw: DataFrame) -> DataFrame:
     return linear_trend(pts, ["track"], "year", "pct_women", target=50.0, min_points=3)
 
 
-def completions_rejects_of(raw: DataFrame) -> DataFrame:
-    """Rows unusable for the national tables, each with its first failing reason."""
+def with_reject_reason(raw: DataFrame) -> DataFrame:
+    """All rows with the first reason, if any, that makes one unusable for the national tables."""
     code = strip_edges(F.col("cipcode"))
     counts = [F.col("ctotalt"), F.col("ctotalw"), F.col("ctotalm")]
     reason = (F.when(F.col("cipcode").isNull() | (code == ""), F.lit("missing_cipcode"))
@@ -204,7 +206,12 @@ def completions_rejects_of(raw: DataFrame) -> DataFrame:
               .when(F.greatest(*[F.coalesce(c < 0, F.lit(False)) for c in counts]), F.lit("negative_count"))
               .when(F.col("ctotalw").isNotNull() & F.col("ctotalm").isNotNull()
                     & (F.col("ctotalw") + F.col("ctotalm") != F.col("ctotalt")), F.lit("sum_mismatch")))
-    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return raw.withColumn("reason", reason)
+
+
+def completions_rejects_of(raw: DataFrame) -> DataFrame:
+    """Rows unusable for the national tables, each with its first failing reason."""
+    return with_reject_reason(raw).where(F.col("reason").isNotNull())
 
 
 def completions_upsert_of(raw: DataFrame) -> DataFrame:
@@ -287,7 +294,7 @@ def completions_from_files(spark: SparkSession, root: str, glob: str = "c*_a.csv
     cols = []
     for c, kind in DELIVERED_COLUMNS.items():
         value = F.col(c) if c in table.columns else F.lit(None).cast("string")
-        cols.append((value if kind == "string" else whole_number(value).cast(kind)).alias(c))
+        cols.append((value if kind == "string" else whole_number(value, kind)).alias(c))
     return table.select(cols[0], F.col("wave").cast("int").alias("year"), *cols[1:], "loaded_at"), problems
 
 
@@ -341,12 +348,18 @@ def parity_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return parity_projection_of(_raw(spark, data_dir))
 
 
-def completions_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return completions_rejects_of(_raw(spark, data_dir))
+def completions_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rejected rows and the accepted ones to a table each; return the rejected."""
+    folder = f"{output_root(spark, out_dir)}/completions/checked-{input_tag(data_dir)}"
+    rows = with_reject_reason(_raw(spark, data_dir))
+    write_parquet(rows.where(F.col("reason").isNull()).drop("reason"), f"{folder}/accepted")
+    return spark.read.parquet(write_parquet(rows.where(F.col("reason").isNotNull()), f"{folder}/rejected"))
 
 
-def completions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return completions_upsert_of(_raw(spark, data_dir))
+def completions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current state of everything delivered so far to its table and return it."""
+    path = f"{output_root(spark, out_dir)}/completions/current-{input_tag(data_dir)}"
+    return spark.read.parquet(write_parquet(completions_upsert_of(_raw(spark, data_dir)), path))
 
 
 def completions_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:

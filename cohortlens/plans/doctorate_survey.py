@@ -339,7 +339,7 @@ def doctorate_survey_from_files(spark: SparkSession, root: str,
     ext = F.lower(F.element_at(F.split("source_file", r"\."), -1))
     fmt = F.when(F.col("source_file").contains("!"), F.concat(F.lit("zip:"), ext)).otherwise(ext)
     table = ok.select(
-        F.coalesce(*[whole_number(c) for c in id_aliases]).cast("bigint").alias("resp_id"),
+        F.coalesce(*[whole_number(c, "bigint") for c in id_aliases]).cast("bigint").alias("resp_id"),
         year_from_name(F.col("source_file")).cast("int").alias("wave"),
         fmt.alias("source_format"),
         *[typed(c, kind) for c, kind in COLUMN_TYPES.items()])

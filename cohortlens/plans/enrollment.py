@@ -102,6 +102,15 @@ def enrollment_column_drift_of(wide: DataFrame) -> DataFrame:
                                                  F.col("n_rows").cast("bigint"))
 
 
+def enrollment_postdoc_share_of(wide: DataFrame) -> DataFrame:
+    """Share of women among postdocs per field and year. Missing cells add nothing
+    to the sums, so a share can exceed 100."""
+    women, total = "pd_wmen_all_races_v", "pd_tot_all_races_v"
+    sums = enrollment_by_field_of(wide.select("gss_code", "year", "source_file", "institution_id", women, total))
+    return sums.select("gss_code", "year", "field_label", women, total,
+                       share_pct(women, total, positive_only=False).alias("pct_women_postdoc"))
+
+
 # ---- table-reading entry points -------------------------------------------
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +131,7 @@ def enrollment_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrollment_column_drift_of(_wide(spark, data_dir))
+
+
+def enrollment_postdoc_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrollment_postdoc_share_of(_wide(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import lookup, number, number_or, strip_edges, whole_number
 from cohortlens.operators.estimates import group_ratio, margin_row, plain_median, weighted_share
 from cohortlens.operators.harmonize import (
+    alias_candidates,
     first_present,
     latest_wave,
     long_values,
@@ -26,7 +27,7 @@ from cohortlens.operators.harmonize import (
 from cohortlens.operators.reshape import domain_grid, strict_cells
 from cohortlens.operators.suppression import min_cell, parent_gate
 from cohortlens.operators.trends import two_wave_change
-from cohortlens.session import output_root
+from cohortlens.session import input_tag, output_root
 from cohortlens.sources import read_table
 from cohortlens.sources.sinks import write_parquet
 
@@ -235,7 +236,7 @@ def variable_audit_of(grad: DataFrame, top: int = 5) -> DataFrame:
     """Per wave and logical variable: rows in the wave, the column it resolved
     to (or NOT FOUND) and its most frequent non-null values."""
     resolved = resolve_per_wave(grad, "wave", VARIABLES)
-    cols = sorted({c for al in VARIABLES.values() for c in al if c in grad.columns})
+    cols = sorted({c for al in VARIABLES.values() for c in alias_candidates(grad.columns, al)})
     counts = long_values(grad, "wave", cols).groupBy("wave", "column", "value").count()
     top_vals = top_k_values(counts, ["wave", "column"], "value", "count", top)
     out = resolved.join(top_vals, (resolved["wave"] == top_vals["wave"]) &
@@ -250,7 +251,7 @@ def variable_audit_of(grad: DataFrame, top: int = 5) -> DataFrame:
 def code_domains_of(grad: DataFrame) -> DataFrame:
     """Per wave and coded variable, the sorted distinct delivered values."""
     resolved = resolve_per_wave(grad, "wave", {v: VARIABLES[v] for v in CODED_VARIABLES})
-    cols = sorted({c for v in CODED_VARIABLES for c in VARIABLES[v] if c in grad.columns})
+    cols = sorted({c for v in CODED_VARIABLES for c in alias_candidates(grad.columns, VARIABLES[v])})
     distinct = long_values(grad, "wave", cols).distinct()
     joined = resolved.join(distinct, (resolved["wave"] == distinct["wave"]) &
                            (resolved["resolved"] == distinct["column"]), "left")
@@ -278,12 +279,13 @@ def harmonised_text_of(grad: DataFrame) -> DataFrame:
 
 def load_waves(grad: DataFrame, path: str) -> DataFrame:
     """Write the harmonised rows to ``path`` partitioned by wave and return
-    the table. Only the waves present in ``grad`` are replaced (dynamic
+    the waves just loaded. Only the waves present in ``grad`` are replaced (dynamic
     partition overwrite), so reloading a wave replaces its rows; the commit
     happens at the end of the write, so a stopped load leaves the previous
     partitions and a rerun completes it."""
     write_parquet(harmonised_text_of(grad), path, ["wave"])
-    return grad.sparkSession.read.parquet(path).select(
+    loaded = [r[0] for r in grad.select(F.col("wave").cast("int")).distinct().collect()]
+    return grad.sparkSession.read.parquet(path).where(F.col("wave").isin(loaded)).select(
         "resp_id", F.col("wave").cast("int"), "sex", "age_group", "occupation", "field_ba",
         "race_eth", "weight", "salary")
 
@@ -313,7 +315,7 @@ def grad_survey_from_files(spark: SparkSession, root: str, glob: str = "epcg*.cs
     table, problems = read_csv_waves(spark, listing, variables, keep_names=True)
     problems = problems + extra
     ids = [c for c in table.columns if c in {a.upper() for a in id_aliases}]
-    resp_id = F.coalesce(*[whole_number(c) for c in ids]) if ids else F.lit(None)
+    resp_id = F.coalesce(*[whole_number(c, "bigint") for c in ids]) if ids else F.lit(None)
     rest = [c for c in table.columns if c not in ("wave", "source_file", *ids)]
     return table.select(resp_id.cast("bigint").alias("resp_id"), F.col("wave").cast("int"),
                         "source_file", *rest), problems
@@ -374,4 +376,4 @@ def latest_wave_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_wave_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return load_waves(_grad(spark, data_dir), f"{output_root(spark, out_dir)}/grad_survey/waves")
+    return load_waves(_grad(spark, data_dir), f"{output_root(spark, out_dir)}/grad_survey/waves-{input_tag(data_dir)}")

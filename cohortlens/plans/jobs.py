@@ -41,7 +41,7 @@ def _publish(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
     partitioned = partitioned or {}
     rows = []
     for name, df in tables.items():
-        path = write_parquet(df, f"{folder}/{name}", partitioned.get(name, ()))
+        path = write_parquet(df, f"{folder}/{name}", partitioned.get(name, ()), whole=True)
         rows.append((name, path, _copy_csv(spark, path)))
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
 
@@ -80,7 +80,7 @@ def completions_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     rows, which also cuts the lineage."""
     folder = f"{output_root(spark, out_dir)}/completions"
     raw = read_table(spark, data_dir, completions.TABLE)
-    _copy_csv(spark, write_parquet(completions.completions_clean_of(raw), f"{folder}/completions_clean", ["year"]))
+    _copy_csv(spark, write_parquet(completions.completions_clean_of(raw), f"{folder}/completions_clean", ["year"], whole=True))
     clean = spark.read.parquet(f"{folder}/completions_clean")
     national = completions._sum_counts(clean, ["year", "track", "cip4", "AWLEVEL", "award_label"])
     _copy_csv(spark, write_parquet(national, f"{folder}/completions_by_track"))
@@ -135,7 +135,7 @@ def doctorate_survey_job(spark: SparkSession, data_dir: str, out_dir: str | None
     instead of choosing the delivery again over the raw rows."""
     folder = f"{output_root(spark, out_dir)}/doctorate_survey"
     doc = read_table(spark, data_dir, doctorate_survey.TABLE)
-    _copy_csv(spark, write_parquet(doctorate_survey.prepared_of(doc), f"{folder}/respondents", ["year"]))
+    _copy_csv(spark, write_parquet(doctorate_survey.prepared_of(doc), f"{folder}/respondents", ["year"], whole=True))
     prep = spark.read.parquet(f"{folder}/respondents")
     ds = doctorate_survey
     return _publish(spark, {

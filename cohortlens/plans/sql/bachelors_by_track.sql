@@ -26,5 +26,5 @@ WITH src AS (
          cip4, year
   FROM clean
 )
-SELECT year, track, cip4, AWLEVEL, award_label, CAST(sum(CTOTALT) AS BIGINT) AS CTOTALT, CAST(sum(CTOTALW) AS BIGINT) AS CTOTALW, CAST(sum(CTOTALM) AS BIGINT) AS CTOTALM, CASE WHEN sum(CTOTALT) <> 0 THEN round_even(CAST(sum(CTOTALW) AS DOUBLE) / CAST(sum(CTOTALT) AS DOUBLE) * 100 * 10, 0) / 10 END AS pct_women
+SELECT year, track, cip4, AWLEVEL, award_label, CAST(sum(CTOTALT) AS BIGINT) AS CTOTALT, CAST(sum(CTOTALW) AS BIGINT) AS CTOTALW, CAST(sum(CTOTALM) AS BIGINT) AS CTOTALM, CASE WHEN sum(CTOTALT) <> 0 THEN round_even(100.0 * CAST(sum(CTOTALW) AS DOUBLE) / CAST(sum(CTOTALT) AS DOUBLE) * 10, 0) / 10 END AS pct_women
 FROM tracked WHERE AWLEVEL = 5 AND track IN ('Computer Science', 'Cybersecurity', 'Information & Data Science', 'IT & General Computing', 'Software & Media Applications', 'Networking & Systems', 'Computer Programming', 'Computer Engineering') GROUP BY year, track, cip4, AWLEVEL, award_label

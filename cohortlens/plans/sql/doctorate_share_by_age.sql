@@ -21,4 +21,4 @@ WITH fmt AS (
 , g AS (SELECT year, age_bracket, CAST(count(*) AS BIGINT) AS n,
          sum(CAST(wt AS DECIMAL(38,10))) AS tw,
          sum(CASE WHEN is_woman = 1 THEN CAST(wt AS DECIMAL(38,10)) ELSE 0 END) AS ww FROM b WHERE age_bracket IS NOT NULL GROUP BY year, age_bracket)
-SELECT year, age_bracket, n, CASE WHEN tw > 0 THEN round_even(CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 100 * 10, 0) / 10 END AS pct_women FROM g WHERE n >= 20
+SELECT year, age_bracket, n, CASE WHEN tw > 0 THEN round_even(100.0 * CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 10, 0) / 10 END AS pct_women FROM g WHERE n >= 20

@@ -28,5 +28,5 @@ WITH r AS (
 )
 SELECT year, age_bracket, CAST(total_n AS BIGINT) AS total_n, CAST(women_n AS BIGINT) AS women_n,
        CAST(tw AS DOUBLE) AS total_wt,
-       CASE WHEN tw > 0 THEN round_even(CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 100 * 10, 0) / 10 END AS pct_women
+       CASE WHEN tw > 0 THEN round_even(100.0 * CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 10, 0) / 10 END AS pct_women
 FROM g

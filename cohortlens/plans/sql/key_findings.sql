@@ -29,7 +29,7 @@ WITH sa AS (
   )
   SELECT year, age_bracket, CAST(total_n AS BIGINT) AS total_n, CAST(women_n AS BIGINT) AS women_n,
          CAST(tw AS DOUBLE) AS total_wt,
-         CASE WHEN tw > 0 THEN round_even(CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 100 * 10, 0) / 10 END AS pct_women
+         CASE WHEN tw > 0 THEN round_even(100.0 * CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 10, 0) / 10 END AS pct_women
   FROM g
 ),
 dsa AS (
@@ -55,7 +55,7 @@ dsa AS (
   , g AS (SELECT year, age_bracket, CAST(count(*) AS BIGINT) AS n,
            sum(CAST(wt AS DECIMAL(38,10))) AS tw,
            sum(CASE WHEN is_woman = 1 THEN CAST(wt AS DECIMAL(38,10)) ELSE 0 END) AS ww FROM b WHERE age_bracket IS NOT NULL GROUP BY year, age_bracket)
-  SELECT year, age_bracket, n, CASE WHEN tw > 0 THEN round_even(CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 100 * 10, 0) / 10 END AS pct_women FROM g WHERE n >= 20
+  SELECT year, age_bracket, n, CASE WHEN tw > 0 THEN round_even(100.0 * CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 10, 0) / 10 END AS pct_women FROM g WHERE n >= 20
 ),
 gap AS (
   WITH fmt AS (
@@ -114,7 +114,7 @@ ten AS (
            sum(CAST(wt AS DECIMAL(38,10))) AS tw,
            sum(CASE WHEN is_woman = 1 THEN CAST(wt AS DECIMAL(38,10)) ELSE 0 END) AS ww FROM a WHERE year IN (SELECT year FROM ok) AND TENSTA IS NOT NULL GROUP BY year, TENSTA)
   SELECT year, CASE TENSTA WHEN '1' THEN 'Tenured' WHEN '2' THEN 'On tenure track' WHEN '3' THEN 'Not on track'
-                    WHEN '4' THEN 'No system' ELSE 'Stage ' || TENSTA END AS tenure_stage, n, CASE WHEN tw > 0 THEN round_even(CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 100 * 10, 0) / 10 END AS pct_women FROM g
+                    WHEN '4' THEN 'No system' ELSE 'Stage ' || TENSTA END AS tenure_stage, n, CASE WHEN tw > 0 THEN round_even(100.0 * CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 10, 0) / 10 END AS pct_women FROM g
 ),
 grp AS (
   WITH fmt AS (
@@ -139,7 +139,7 @@ grp AS (
   , g AS (SELECT year, race, CAST(count(*) AS BIGINT) AS n,
            sum(CAST(wt AS DECIMAL(38,10))) AS tw,
            sum(CASE WHEN is_woman = 1 THEN CAST(wt AS DECIMAL(38,10)) ELSE 0 END) AS ww FROM b WHERE race IS NOT NULL GROUP BY year, race)
-  SELECT year, race, n, CASE WHEN tw > 0 THEN round_even(CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 100 * 10, 0) / 10 END AS pct_women FROM g WHERE n >= 15
+  SELECT year, race, n, CASE WHEN tw > 0 THEN round_even(100.0 * CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 10, 0) / 10 END AS pct_women FROM g WHERE n >= 15
 ),
 oba AS (
   WITH g AS (

@@ -27,7 +27,7 @@ WITH tt AS (
            cip4, year
     FROM clean
   )
-  SELECT year, track, award_label, CAST(sum(CTOTALT) AS BIGINT) AS CTOTALT, CAST(sum(CTOTALW) AS BIGINT) AS CTOTALW, CAST(sum(CTOTALM) AS BIGINT) AS CTOTALM, CASE WHEN sum(CTOTALT) <> 0 THEN round_even(CAST(sum(CTOTALW) AS DOUBLE) / CAST(sum(CTOTALT) AS DOUBLE) * 100 * 10, 0) / 10 END AS pct_women
+  SELECT year, track, award_label, CAST(sum(CTOTALT) AS BIGINT) AS CTOTALT, CAST(sum(CTOTALW) AS BIGINT) AS CTOTALW, CAST(sum(CTOTALM) AS BIGINT) AS CTOTALM, CASE WHEN sum(CTOTALT) <> 0 THEN round_even(100.0 * CAST(sum(CTOTALW) AS DOUBLE) / CAST(sum(CTOTALT) AS DOUBLE) * 10, 0) / 10 END AS pct_women
   FROM tracked GROUP BY year, track, award_label
 ), os_ AS (
   WITH g AS (

@@ -21,4 +21,4 @@ WITH fmt AS (
          sum(CAST(wt AS DECIMAL(38,10))) AS tw,
          sum(CASE WHEN is_woman = 1 THEN CAST(wt AS DECIMAL(38,10)) ELSE 0 END) AS ww FROM a WHERE year IN (SELECT year FROM ok) AND TENSTA IS NOT NULL GROUP BY year, TENSTA)
 SELECT year, CASE TENSTA WHEN '1' THEN 'Tenured' WHEN '2' THEN 'On tenure track' WHEN '3' THEN 'Not on track'
-                  WHEN '4' THEN 'No system' ELSE 'Stage ' || TENSTA END AS tenure_stage, n, CASE WHEN tw > 0 THEN round_even(CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 100 * 10, 0) / 10 END AS pct_women FROM g
+                  WHEN '4' THEN 'No system' ELSE 'Stage ' || TENSTA END AS tenure_stage, n, CASE WHEN tw > 0 THEN round_even(100.0 * CAST(ww AS DOUBLE) / CAST(tw AS DOUBLE) * 10, 0) / 10 END AS pct_women FROM g

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -99,6 +100,13 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     return configured.rstrip("/") if configured else f"{work_dir(spark)}/published"
 
 
+def input_tag(data_dir: str) -> str:
+    """Short name of an input folder, for outputs that belong to it. For a path with
+    a scheme it doesn't depend on where the program runs."""
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
+
+
 def csv_copies(spark: SparkSession) -> bool:
     """Whether jobs also publish each table as CSV (session setting
     ``cohortlens.output.csv``, off by default)."""

@@ -227,7 +227,7 @@ def sheet_table(grid: DataFrame, header_row: int = 0, numeric_suffix: str | None
         pos = F.array_position(F.col("_names"), F.lit(name))
         text = F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
         if name in integer_columns:
-            return whole_number(text).cast("bigint")
+            return whole_number(text, "bigint")
         return number(text) if numeric_suffix and name.endswith(numeric_suffix) else text
 
     out = joined.select("source_file", *[cell(n).alias(n) for n in names if n not in ("source_file",)])

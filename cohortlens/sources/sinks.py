@@ -1,25 +1,36 @@
 """Writers for published tables and documents.
 
-Every writer replaces its own target folder atomically from Spark's point of
-view (``mode('overwrite')``) and returns the path, so a rerun after a failure
-leaves one complete copy.
+Every writer replaces its own target folder and returns the path. A Parquet table
+is computed in full before the old one is touched, so a failing query leaves the
+old table as it was.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.session import work_dir
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write a table as Parquet; with ``partition_by`` one folder per value, and
-    only the partitions present in ``df`` are replaced."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), whole: bool = False) -> str:
+    """Write a table as Parquet; with ``partition_by`` one folder per value.
+
+    Only the partitions present in ``df`` are replaced, unless ``whole`` asks for
+    the whole table to be. A table that is replaced as a whole is first written to
+    the shared work folder.
+    """
+    if partition_by and not whole:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        return path
+    spark = df.sparkSession
+    staged = f"{work_dir(spark)}/staged-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(staged)
+    (spark.read.schema(df.schema).parquet(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))
     return path
 
 

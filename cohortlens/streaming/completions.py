@@ -39,10 +39,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, home: str)
     # The batch is read once, into the log; the years it touched are then the
     # log partitions of this batch (found from the folder names).
     write_parquet(rows.withColumn("batch", F.lit(int(batch_id))), p["log"], ["year", "batch"])
-    try:
-        logged = spark.read.parquet(p["log"])
-    except Exception:  # no batch has written any row yet
-        return
+    # With its schema given, a log without any rows yet reads as empty, and a log
+    # that can't be read stops the batch.
+    schema = rows.withColumns({"year": F.col("year"), "batch": F.lit(int(batch_id))}).schema
+    logged = spark.read.schema(schema).parquet(p["log"])
     years = [r[0] for r in logged.where(F.col("batch") == int(batch_id)).select("year").distinct().collect()]
     if not years:
         return

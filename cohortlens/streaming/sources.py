@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.session import work_dir
+from cohortlens.session import input_tag, work_dir
 from cohortlens.sources.tables import table_path
 
 
@@ -25,12 +24,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder in the file system that Spark reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(place).isDirectory()
+
+
 def stream_home(spark: SparkSession, job: str, data_dir: str) -> str:
     """Folder of a streaming job's checkpoint and tables for one input folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{job}/{tag}"
+    return f"{work_dir(spark)}/streams/{job}/{input_tag(data_dir)}"
