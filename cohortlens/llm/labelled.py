@@ -29,7 +29,11 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, doc_id: str =
         F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("label"))
     texts = docs.where(~held_out(doc_id)).select(
         F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return stored(texts.join(known, "_id").select("text", "label").distinct(), "training")
+    # Copies are found by their hashes, so that each text moves once at most. The merge
+    # hints keep the work in proportion to the input, whatever the size of the labels.
+    first = (texts.select("_id", F.xxhash64("text").alias("hash")).join(known.hint("merge"), "_id")
+             .groupBy("hash", "label").agg(F.min("_id").alias("_id")).select("_id", "label"))
+    return stored(texts.join(first.hint("merge"), "_id").select("text", "label"), "training")
 
 
 def fit_scale(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
