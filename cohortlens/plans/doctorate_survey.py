@@ -255,8 +255,8 @@ def latest_findings_of(doc: DataFrame) -> DataFrame:
     """Share of women by race in the newest wave with published race rows,
     ranked densely by share (nulls last)."""
     groups = doctorate_share_by_group_of(doc)
-    newest = groups.agg(F.max("year").alias("year"))
-    rows = groups.join(F.broadcast(newest), "year", "left_semi")
+    newest = F.max("year").over(Window.partitionBy())
+    rows = groups.withColumn("_newest", newest).where(F.col("year") == F.col("_newest"))
     rank = F.dense_rank().over(Window.orderBy(F.col("pct_women").desc_nulls_last()))
     return rows.select("year", "race", "n", "pct_women", rank.cast("int").alias("rank"))
 
@@ -293,7 +293,8 @@ COLUMN_TYPES = {
     "WTSURVY": "double", "SALARYP": "double", "LFSTAT": "int", "EMSECDT": "string", "PDIX": "string",
     "TENI": "string", "TENSTA": "string",
 }
-DATA_EXTENSIONS = ["csv", "dta", "sas7bdat"]
+# File names with this word describe a delivery's variables.
+DELIVERY_DOC_WORD = "dpsd"
 
 
 def doctorate_survey_from_files(spark: SparkSession, root: str,
@@ -302,7 +303,8 @@ def doctorate_survey_from_files(spark: SparkSession, root: str,
     and CSV files, and zip archives whose data member is chosen as in
     ``decode_archive_members``. Returns (table, rejects).
 
-    Each file is decoded by one task on the executors. ``wave`` comes from
+    Spark reads CSV files itself; any other file is decoded by one task on
+    the executors. ``wave`` comes from
     the file (or archive) name and ``source_format`` is the extension, with
     ``zip:`` before the member's extension for archives, so a wave delivered
     twice is resolved by ``source_selection_of``. Codes are typed; text
@@ -314,17 +316,19 @@ def doctorate_survey_from_files(spark: SparkSession, root: str,
         DOC_WORDS,
         decode_archive_members,
         decode_tables,
+        is_documentation,
+        read_csv_tables,
         year_from_name,
     )
 
     wanted = [*COLUMN_TYPES, *id_aliases]
-    binaries = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    name = F.lower(F.element_at(F.split("path", "/"), -1))
-    is_doc = F.lit(False)
-    for word in DOC_WORDS:
-        is_doc = is_doc | name.contains(word)
-    loose = binaries.where(F.element_at(F.split(name, r"\."), -1).isin(*DATA_EXTENSIONS) & ~is_doc)
-    rows = decode_tables(loose, wanted).unionByName(decode_archive_members(spark, root, wanted))
+    doc_words = [*DOC_WORDS, DELIVERY_DOC_WORD]
+    binaries = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", "*.{[dD][tT][aA],[sS][aA][sS]7[bB][dD][aA][tT]}").load(root)
+    loose = binaries.where(~is_documentation(F.element_at(F.split("path", "/"), -1), doc_words))
+    rows = (decode_tables(loose, wanted)
+            .unionByName(read_csv_tables(spark, root, wanted, doc_words))
+            .unionByName(decode_archive_members(spark, root, wanted, extra_doc_words=[DELIVERY_DOC_WORD])))
     rejects = rows.where(F.col("error").isNotNull()).select("source_file", "error")
     ok = rows.where(F.col("error").isNull())
 

@@ -298,22 +298,18 @@ def grad_survey_from_files(spark: SparkSession, root: str, glob: str = "epcg*.cs
     Each file is read with its own header; the columns of the logical
     variables keep their delivered names (upper-cased), so every analysis
     here runs on the result unchanged. A column a wave lacks is null there.
-    Files that cannot be read or hold no known column, and any second file
-    for a wave (first by name is used), are skipped and returned as
+    A wave may come in several files; all their rows are kept. Files that
+    cannot be read or hold no known column are skipped and returned as
     ``(year, path, reason)``. Only the file listing reaches the driver.
     """
     from cohortlens.sources.files import discover, read_csv_waves
 
-    listing, extra = {}, []
+    listing: dict[int, list[str]] = {}
     found = discover(spark, root, glob).where(F.col("year").isNotNull()).orderBy("file_name").collect()
     for r in found:
-        if r.year in listing:  # one file per wave; a second one is reported, not stacked
-            extra.append((r.year, r.path, "another file for this wave"))
-        else:
-            listing[r.year] = r.path
+        listing.setdefault(r.year, []).append(r.path)
     variables = {**VARIABLES, "resp_id": list(id_aliases)}
     table, problems = read_csv_waves(spark, listing, variables, keep_names=True)
-    problems = problems + extra
     ids = [c for c in table.columns if c in {a.upper() for a in id_aliases}]
     resp_id = F.coalesce(*[whole_number(c, "bigint") for c in ids]) if ids else F.lit(None)
     rest = [c for c in table.columns if c not in ("wave", "source_file", *ids)]

@@ -82,9 +82,10 @@ def read_csv_wave(spark: SparkSession, path: str, year: int,
     return raw.select(F.lit(int(year)).alias("wave"), *picks)
 
 
-def read_csv_waves(spark: SparkSession, files: Mapping[int, str], variables: Mapping[str, Sequence[str]],
+def read_csv_waves(spark: SparkSession, files: Mapping[int, str | Sequence[str]],
+                   variables: Mapping[str, Sequence[str]],
                    keep_names: bool = False) -> tuple[DataFrame, list[tuple[int, str, str]]]:
-    """Stack yearly CSV deliveries by logical column name.
+    """Stack yearly CSV deliveries (one or more files a year) by logical column name.
 
     Each file is read with its own header (one read per layout), since one
     read over files with different column orders would misassign values.
@@ -92,7 +93,9 @@ def read_csv_waves(spark: SparkSession, files: Mapping[int, str], variables: Map
     skipped and reported as ``(year, path, reason)``.
     """
     frames, problems = [], []
-    for year, path in sorted(files.items()):
+    listed = [(year, path) for year, paths in sorted(files.items())
+              for path in ([paths] if isinstance(paths, str) else paths)]
+    for year, path in listed:
         try:
             df = read_csv_wave(spark, path, year, variables, keep_names)
         except Exception as exc:
@@ -111,6 +114,39 @@ def read_csv_waves(spark: SparkSession, files: Mapping[int, str], variables: Map
     return out, problems
 
 
+def is_documentation(file_name: F.Column, words: Sequence[str] = DOC_WORDS) -> F.Column:
+    """Whether a file name holds one of the words that mark documentation."""
+    return F.lower(file_name).rlike("|".join(map(re.escape, words)))
+
+
+def read_csv_tables(spark: SparkSession, root: str, columns: Sequence[str],
+                    doc_words: Sequence[str] = DOC_WORDS) -> DataFrame:
+    """Every CSV file under ``root`` as text columns, in the form of ``decode_tables``.
+
+    Spark reads each file by its own header and splits the large ones.
+    Documentation files are left out; an unreadable file, or one without any
+    wanted column, gives a row with ``error`` set. Only the file listing
+    reaches the driver.
+    """
+    found = discover(spark, root, "*.[cC][sS][vV]").where(~is_documentation(F.col("file_name"), doc_words))
+    names = ["source_file", *columns, "error"]
+    tables, problems = [], []
+    for f in found.collect():
+        try:
+            table = read_csv_wave(spark, f.path, f.year or 0, {c: [c] for c in columns})
+        except Exception as exc:
+            problems.append((f.file_name, f"unreadable: {type(exc).__name__}"))
+            continue
+        if table is None:
+            problems.append((f.file_name, "no known column"))
+            continue
+        tables.append(table.drop("wave").withColumn("source_file", F.lit(f.file_name)))
+    out = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in names))
+    for table in [*tables, spark.createDataFrame(problems, "source_file string, error string")]:
+        out = out.unionByName(table, allowMissingColumns=True)
+    return out.select(*names)
+
+
 # ---- workbooks -------------------------------------------------------------
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -305,12 +341,9 @@ def choose_members(members: DataFrame, extra_doc_words: Sequence[str] = (),
                    formats: Sequence[str] = FORMAT_ORDER) -> DataFrame:
     """Per archive, the data member to decode: documentation members are
     ignored, then the largest member of the first preferred format wins."""
-    words = [*DOC_WORDS, *extra_doc_words]
-    base = F.lower(F.element_at(F.split("member", "/"), -1))
-    is_doc = F.lit(False)
-    for w in words:
-        is_doc = is_doc | base.contains(w)
-    ext = F.element_at(F.split(F.element_at(F.split("member", "/"), -1), r"\."), -1)
+    base = F.element_at(F.split("member", "/"), -1)
+    is_doc = is_documentation(base, [*DOC_WORDS, *extra_doc_words])
+    ext = F.element_at(F.split(base, r"\."), -1)
     rank = F.array_position(F.array(*[F.lit(f) for f in formats]), ext)
     cands = members.where(F.col("error").isNull() & ~is_doc & (rank > 0)).withColumn("_rank", rank)
     w = Window.partitionBy("archive").orderBy(F.col("_rank"), F.col("size").desc(), F.col("member"))
@@ -321,29 +354,42 @@ def choose_members(members: DataFrame, extra_doc_words: Sequence[str] = (),
 def decode_archive_members(spark: SparkSession, root: str, columns: Sequence[str],
                            glob: str = "*.zip", extra_doc_words: Sequence[str] = ()) -> DataFrame:
     """Decode the chosen data member of every archive under ``root``;
-    ``source_file`` is ``<archive>!<member>``."""
+    ``source_file`` is ``<archive>!<member>``. An archive that cannot be read,
+    has no data member or holds a damaged one gives a row with ``error`` set."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob) \
         .option("recursiveFileLookup", "true").load(root)
     chosen = choose_members(archive_members(files), extra_doc_words)
     # One chosen member per archive: the side is checked for size and the
     # archive contents are never shuffled.
-    pairs = join_small(files, chosen.select(F.col("archive").alias("path"), "member"), ["path"])
+    pairs = join_small(files, chosen.select(F.col("archive").alias("path"), "member"), ["path"], "left")
     wanted = list(columns)
     schema = "source_file string, " + ", ".join(f"`{c}` string" for c in wanted) + ", error string"
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content, member in zip(batch["path"], batch["content"], batch["member"]):
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
-                    data = z.read(member)
                 # source_file is "<archive>!<member>", both without folders.
-                name = f"{path.rsplit('/', 1)[-1]}!{member.rsplit('/', 1)[-1]}"
+                name = path.rsplit("/", 1)[-1]
+                try:
+                    with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
+                        if not isinstance(member, str):
+                            yield _reject(name, wanted, "no data file")
+                            continue
+                        name = f"{name}!{member.rsplit('/', 1)[-1]}"
+                        data = z.read(member)
+                except Exception as exc:
+                    yield _reject(name, wanted, f"unreadable: {type(exc).__name__}")
+                    continue
                 inner = pd.DataFrame({"path": [name], "content": [data]})
                 yield from _decode_frame(inner, wanted)
 
     return pairs.select("path", "content", "member").mapInPandas(decode, schema)
 
 
+def _reject(name: str, wanted: list[str], reason: str) -> pd.DataFrame:
+    return pd.DataFrame([{"source_file": name, **{c: None for c in wanted}, "error": reason}])
+
+
 def _decode_frame(batch: pd.DataFrame, wanted: list[str],
                   chunksize: int = 50_000) -> Iterator[pd.DataFrame]:
     """Decode each (path, content) row into chunks of text columns."""
@@ -359,8 +405,7 @@ def _decode_frame(batch: pd.DataFrame, wanted: list[str],
                 out["error"] = None
                 yield out
         except Exception as exc:
-            yield pd.DataFrame([{"source_file": name, **{c: None for c in wanted},
-                                 "error": f"unreadable: {type(exc).__name__}"}])
+            yield _reject(name, wanted, f"unreadable: {type(exc).__name__}")
 
 
 def _as_text(v):

@@ -95,6 +95,30 @@ def test_archive_member_choice_and_decode(spark):
     assert sorted((r.SEX, r.AGEGRP) for r in decoded) == [("F", "30"), ("M", "40")]
 
 
+def test_damaged_archives_are_reported(spark):
+    """The archives are made up and damaged on purpose."""
+    folder = tempfile.mkdtemp(prefix="cohortlens-damaged-")
+    with open(os.path.join(folder, "broken_2019.zip"), "wb") as fh:
+        fh.write(b"not an archive")
+    with zipfile.ZipFile(os.path.join(folder, "notes_2021.zip"), "w") as z:
+        z.writestr("readme.txt", "no data here")
+    with zipfile.ZipFile(os.path.join(folder, "good_2023.zip"), "w") as z:
+        z.writestr("epsd23.csv", "SEX\nF\n")
+        z.writestr("dpsd23.csv", "SEX\n" + "variable\n" * 100)  # describes the variables
+    damaged = os.path.join(folder, "member_2017.zip")
+    with zipfile.ZipFile(damaged, "w") as z:
+        z.writestr("epsd17.csv", "SEX\nMMMMMMMM\n")
+    with open(damaged, "rb") as fh:
+        content = fh.read()
+    with open(damaged, "wb") as fh:
+        fh.write(content.replace(b"MMMMMMMM", b"MMMMFMMM", 1))  # the checksum no longer fits
+    rows = files.decode_archive_members(spark, folder, ["SEX"], extra_doc_words=["dpsd"]).collect()
+    assert sorted((r.source_file, r.SEX, r.error) for r in rows if r.error is None) == [("good_2023.zip!epsd23.csv", "F", None)]
+    assert {r.source_file: r.error for r in rows if r.error} == {
+        "broken_2019.zip": "unreadable: BadZipFile", "notes_2021.zip": "no data file",
+        "member_2017.zip!epsd17.csv": "unreadable: BadZipFile"}
+
+
 def test_header_sheets_stack_by_column_name(spark, sf_tiny):
     from cohortlens.plans import enrollment
 
@@ -136,10 +160,11 @@ def test_graduate_analyses_run_on_delivered_csv_files(spark, sf_tiny):
     assert problems == [] and table.count() == len(grad)
     first = sorted(os.listdir(folder))[0]
     with open(os.path.join(folder, first), "rb") as src, open(os.path.join(folder, first[:-4] + "b.csv"), "wb") as dst:
-        dst.write(src.read())  # a second delivery of one wave
+        dst.write(src.read())  # a second file of one wave
     again, problems = grad_survey.grad_survey_from_files(spark, folder)
-    assert [(p[1].rsplit("/", 1)[-1], p[2]) for p in problems] == [(first[:-4] + "b.csv", "another file for this wave")]
-    assert again.count() == len(grad)
+    rows = {r["source_file"]: r["count"] for r in again.groupBy("source_file").count().collect()}
+    assert problems == [] and again.count() == len(grad) + rows[first]
+    assert rows[first[:-4] + "b.csv"] == rows[first]
     original = spark.read.parquet(os.path.join(sf_tiny, "grad_survey.parquet"))
     for fn in [grad_survey.share_by_age_of, grad_survey.share_by_degree_field_of,
                grad_survey.median_pay_gap_of,
