@@ -10,7 +10,7 @@ Computer Science code is absorbed by the partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import cip_family, cip_prefix, lookup, prefix_track, share_pct, strip_edges
@@ -125,17 +125,17 @@ def degree_ladder_of(raw: DataFrame, tracks=LADDER_TRACKS) -> DataFrame:
 
 
 def degree_ladder_from_clean(rows: DataFrame, tracks=LADDER_TRACKS) -> DataFrame:
-    """``degree_ladder_of`` over rows that are already conformed. The latest
-    year is a one-row aggregate, so broadcasting it is always safe."""
-    newest = rows.agg(F.max("year").alias("year"))
-    sums = _sum_counts(rows.where(F.col("track").isin(*tracks))
-                       .join(F.broadcast(newest), "year", "left_semi"),
-                       ["year", "track", "award_label"]).drop("year")
-    keys = expand_per_key(newest.select("year"), "track", None, list(tracks))
-    grid = expand_per_key(keys, "award_label", "ordinal", DEGREE_ORDER)
-    out = grid.join(sums, ["track", "award_label"], "left")
-    return out.select(F.col("year").cast("int"), "track", "award_label", F.col("ordinal").cast("int"),
-                      *COUNTS, "pct_women")
+    """``degree_ladder_of`` over rows that are already conformed. The rows are
+    summed once; the newest year and its cells come from the sums."""
+    sums = _sum_counts(rows, ["year", "track", "award_label"])
+    newest = F.max("year").over(Window.partitionBy())
+    last = sums.withColumn("_newest", newest).where(F.col("year") == F.col("_newest")).groupBy("year").agg(
+        F.collect_list(F.struct("track", "award_label", *COUNTS, "pct_women")).alias("_cells"))
+    grid = expand_per_key(expand_per_key(last, "track", None, list(tracks)), "award_label", "ordinal", DEGREE_ORDER)
+    cell = F.get(F.filter("_cells", lambda c: (c["track"] == F.col("track")) & (c["award_label"] == F.col("award_label"))), F.lit(0))
+    return grid.withColumn("_cell", cell).select(
+        F.col("year").cast("int"), "track", "award_label", F.col("ordinal").cast("int"),
+        *[F.col(f"_cell.{c}") for c in [*COUNTS, "pct_women"]])
 
 
 def _directory_states(directory: DataFrame) -> DataFrame:

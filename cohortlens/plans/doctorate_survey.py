@@ -8,7 +8,7 @@ to the scan, so no shuffle on respondent ids is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import lookup
@@ -188,6 +188,19 @@ def doctorate_mean_salary_of(doc: DataFrame) -> DataFrame:
     return weighted_mean(rows, ["year", "sex"], "SALARYP", "wt", n="n", mean="mean_salary")
 
 
+def _is_faculty() -> Column:
+    """At a four-year college, where tenure applies."""
+    return (F.col("EMSECDT") == FOUR_YEAR_COLLEGE) & ~F.coalesce(F.col("TENI") == "L", F.lit(False))
+
+
+def _tenure_stage() -> Column:
+    return lookup(F.col("TENSTA"), TENURE_LABELS, F.concat(F.lit("Stage "), F.col("TENSTA")))
+
+
+def _postdoc_status() -> Column:
+    return F.when(F.upper(F.col("PDIX")) == "Y", F.lit("In postdoc")).otherwise(F.lit("Not in postdoc"))
+
+
 def tenure_funnel_of(doc: DataFrame, min_rows: int = TENURE_WAVE_MIN_ROWS, moe: bool = False) -> DataFrame:
     """Weighted share of women per tenure stage among computing doctorates at
     four-year colleges; waves under ``min_rows`` rows give nothing."""
@@ -196,13 +209,11 @@ def tenure_funnel_of(doc: DataFrame, min_rows: int = TENURE_WAVE_MIN_ROWS, moe:
 
 def tenure_funnel_from_prepared(prep: DataFrame, min_rows: int = TENURE_WAVE_MIN_ROWS,
                                 moe: bool = False) -> DataFrame:
-    rows = _computing(prep).where((F.col("EMSECDT") == FOUR_YEAR_COLLEGE)
-                                 & ~F.coalesce(F.col("TENI") == "L", F.lit(False)))
+    rows = _computing(prep).where(_is_faculty())
     # Null stages stay a group until the wave gate has counted them.
     cells = weighted_share(rows, ["year", "TENSTA"], "_f", "wt", moe=moe)
     cells = parent_gate(cells, ["year"], "n", min_rows).where(F.col("TENSTA").isNotNull())
-    label = lookup(F.col("TENSTA"), TENURE_LABELS, F.concat(F.lit("Stage "), F.col("TENSTA")))
-    return cells.select("year", label.alias("tenure_stage"), "n", "pct_women",
+    return cells.select("year", _tenure_stage().alias("tenure_stage"), "n", "pct_women",
                         *(["n_eff", "moe_pp"] if moe else []))
 
 
@@ -223,9 +234,7 @@ def postdoc_share_of(doc: DataFrame, moe: bool = False) -> DataFrame:
 
 
 def postdoc_share_from_prepared(prep: DataFrame, moe: bool = False) -> DataFrame:
-    rows = _computing(prep).withColumn(
-        "postdoc_status", F.when(F.upper(F.col("PDIX")) == "Y", F.lit("In postdoc"))
-        .otherwise(F.lit("Not in postdoc")))
+    rows = _computing(prep).withColumn("postdoc_status", _postdoc_status())
     return weighted_share(rows, ["year", "postdoc_status"], "_f", "wt", moe=moe)
 
 
@@ -251,6 +260,33 @@ def doctorate_share_by_occupation_of(doc: DataFrame, min_rows: int = OCCUPATION_
     return cells.select("year", "occupation", F.col("occ_num").alias("occupation_code"), "n", "pct_women")
 
 
+def share_cells_from_prepared(prep: DataFrame, moe: bool = False) -> DataFrame:
+    """The cells that the five tables of weighted shares publish, in one table
+    (``table``, ``year``, ``label``, ``n``, ``pct_women``) and from one pass: a
+    respondent counts once in each table that it belongs to."""
+    computing = F.col("field_num") == COMPUTING_FIELD
+    age, race, field = (lookup(F.col("agegr_num"), AGE_BANDS), lookup(F.col("race_num"), RACE_LABELS),
+                        lookup(F.col("field_num"), FIELD_LABELS))
+    # Table: whose rows count, their label, and the fewest rows of a cell.
+    tables = {
+        "doctorate_share_by_age": (computing & age.isNotNull(), age, BAND_MIN_ROWS),
+        "doctorate_share_by_group": (computing & race.isNotNull(), race, RACE_MIN_ROWS),
+        "tenure_funnel": (computing & _is_faculty(), _tenure_stage(), TENURE_WAVE_MIN_ROWS),
+        "postdoc_share": (computing, _postdoc_status(), 1),
+        "field_comparison": (field.isNotNull(), field, FIELD_MIN_ROWS),
+    }
+    places = F.array_compact(F.array(*[
+        F.when(counts, F.struct(F.lit(name).alias("table"), label.alias("label"), F.lit(least).alias("least")))
+        for name, (counts, label, least) in tables.items()]))
+    rows = prep.select("year", "wt", (F.col("is_woman") == 1).alias("_f"), F.explode(places).alias("_p"))
+    cells = weighted_share(rows.select("*", "_p.*"), ["table", "year", "label", "least"], "_f", "wt", moe=moe)
+    # Tenure stages are withheld by the size of their wave, unknown stages included.
+    wave_n = F.sum("n").over(Window.partitionBy("table", "year"))
+    size = F.when(F.col("table") == "tenure_funnel", wave_n).otherwise(F.col("n"))
+    return cells.withColumn("_size", size).where((F.col("_size") >= F.col("least")) & F.col("label").isNotNull()) \
+        .drop("_size", "least")
+
+
 def latest_findings_of(doc: DataFrame) -> DataFrame:
     """Share of women by race in the newest wave with published race rows,
     ranked densely by share (nulls last)."""
@@ -265,26 +301,13 @@ def margin_of_error_of(grad: DataFrame, doc: DataFrame) -> DataFrame:
     """Margin of error of every published weighted share of women in the two
     surveys: one row per table and published cell, with the effective sample
     size (Kish) and a 95% margin in percentage points."""
-    def part(survey, table, df, cell_cols, n_col="n"):
-        cell = F.concat_ws(" | ", *[F.col(c).cast("string") for c in cell_cols])
-        return df.select(F.lit(survey).alias("survey"), F.lit(table).alias("table"),
-                         F.col("year").cast("int"), cell.alias("cell"), F.col(n_col).cast("bigint").alias("n"),
-                         "pct_women", "n_eff", "moe_pp")
-
-    parts = [
-        part("graduate", "share_by_age", grad_survey.share_by_age_of(grad, moe=True), ["age_bracket"], "total_n"),
-        part("graduate", "share_by_group_and_age", grad_survey.share_by_group_and_age_of(grad, moe=True),
-             ["race", "age_bracket"]),
-        part("doctorate", "doctorate_share_by_age", doctorate_share_by_age_of(doc, moe=True), ["age_bracket"]),
-        part("doctorate", "doctorate_share_by_group", doctorate_share_by_group_of(doc, moe=True), ["race"]),
-        part("doctorate", "tenure_funnel", tenure_funnel_of(doc, moe=True), ["tenure_stage"]),
-        part("doctorate", "postdoc_share", postdoc_share_of(doc, moe=True), ["postdoc_status"]),
-        part("doctorate", "field_comparison", field_comparison_of(doc, moe=True), ["field"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def cells(survey: str, shares: DataFrame, label: Column) -> DataFrame:
+        return shares.select(F.lit(survey).alias("survey"), "table", F.col("year").cast("int"), label.alias("cell"),
+                             F.col("n").cast("bigint"), "pct_women", "n_eff", "moe_pp")
+
+    return cells("graduate", grad_survey.share_cells_of(grad, moe=True),
+                 F.concat_ws(" | ", "race", "age_bracket")).unionByName(
+        cells("doctorate", share_cells_from_prepared(prepared_of(doc), moe=True), F.col("label")))
 
 
 # Columns of the doctorate table and their types, as the analyses read them.

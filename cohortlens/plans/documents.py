@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import round_half_even, strip_edges
+from cohortlens.operators.joins import materialize
 from cohortlens.operators.reshape import (
     by_order_field,
     expand_per_key,
@@ -106,21 +107,25 @@ def reporting_document_of(disc: DataFrame) -> DataFrame:
 def track_trend_document_of(raw: DataFrame) -> DataFrame:
     """Track, then degree, to year-ordered shares of women; a pair without
     rows gives two empty arrays."""
-    trend = completions.track_trend_of(raw)
-    years = trend.agg(_sorted_years(trend).alias("years"))
-    pairs = expand_per_key(trend.sparkSession.range(1).select(), "track", "t_ord", CHART_TRACKS)
-    pairs = expand_per_key(pairs, "award_label", "d_ord", completions.DEGREE_ORDER)
-    series = trend.groupBy("track", "award_label").agg(
+    series = completions.track_trend_of(raw).groupBy("track", "award_label").agg(
         ordered_array(F.col("year").cast("int"), F.col("year")).alias("years"),
         ordered_array(F.col("pct_women"), F.col("year")).alias("values"))
-    cells = pairs.join(series, ["track", "award_label"], "left").select(
-        "track", "t_ord", "award_label", "d_ord",
-        F.struct(F.coalesce(F.col("years"), F.array().cast("array<int>")).alias("years"),
-                 F.coalesce(F.col("values"), F.array().cast("array<double>")).alias("values")).alias("s"))
-    per_track = cells.groupBy("track", "t_ord").agg(
+    # One row with every series, a few dozen, from which the document is laid out.
+    row = series.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("years")))).alias("all_years"),
+                     F.collect_list(F.struct("track", "award_label", "years", "values")).alias("series"))
+    pairs = expand_per_key(expand_per_key(row, "track", "t_ord", CHART_TRACKS),
+                           "award_label", "d_ord", completions.DEGREE_ORDER)
+    found = F.get(F.filter("series", lambda s: (s["track"] == F.col("track"))
+                           & (s["award_label"] == F.col("award_label"))), F.lit(0))
+    cells = pairs.withColumn("f", found).select(
+        "all_years", "track", "t_ord", "award_label", "d_ord",
+        F.struct(F.coalesce(F.col("f.years"), F.array().cast("array<int>")).alias("years"),
+                 F.coalesce(F.col("f.values"), F.array().cast("array<double>")).alias("values")).alias("s"))
+    per_track = cells.groupBy("all_years", "track", "t_ord").agg(
         _ordered_map(F.col("award_label"), F.col("s"), F.col("d_ord")).alias("by_degree"))
-    data = per_track.agg(_ordered_map(F.col("track"), F.col("by_degree"), F.col("t_ord")).alias("data"))
-    return _one_row(years, data).select(
+    data = per_track.groupBy(F.col("all_years").alias("years")).agg(
+        _ordered_map(F.col("track"), F.col("by_degree"), F.col("t_ord")).alias("data"))
+    return data.select(
         "years", _literal_array(CHART_TRACKS).alias("tracks"),
         _literal_array(completions.DEGREE_ORDER).alias("degrees"), "data")
 
@@ -141,11 +146,14 @@ def selected_series_of(raw: DataFrame, grid: DataFrame) -> DataFrame:
 def share_by_year_pivot_of(raw: DataFrame, grid: DataFrame) -> DataFrame:
     """Series by year tables of the share of women, one column per year:
     occupations from the by-sex sheets and bachelor's tracks; duplicates
-    within a cell are averaged."""
-    occ = mean_pivot(labour_grid.occupation_share_of(grid).withColumnRenamed("occupation", "series"),
-                     ["series"], "year", "pct_women").withColumn("kind", F.lit("occupation"))
-    trk = mean_pivot(completions.bachelors_by_track_of(raw).withColumnRenamed("track", "series"),
-                     ["series"], "year", "pct_women").withColumn("kind", F.lit("track"))
+    within a cell are averaged. The small share tables are stored first, as a
+    pivot reads its input twice."""
+    occupations, _ = materialize(labour_grid.occupation_share_of(grid).select(
+        F.col("occupation").alias("series"), "year", "pct_women"))
+    tracks, _ = materialize(completions.bachelors_by_track_of(raw).select(
+        F.col("track").alias("series"), "year", "pct_women"))
+    occ = mean_pivot(occupations, ["series"], "year", "pct_women").withColumn("kind", F.lit("occupation"))
+    trk = mean_pivot(tracks, ["series"], "year", "pct_women").withColumn("kind", F.lit("track"))
     out = occ.unionByName(trk, allowMissingColumns=True)
     years = sorted(c for c in out.columns if c not in ("kind", "series"))
     return out.select("kind", "series", *years)

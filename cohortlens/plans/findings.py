@@ -16,10 +16,12 @@ from cohortlens.sources import read_table
 
 # Occupation whose age distribution is reported.
 PROFILE_OCCUPATION = "Software Developers"
+# Tables of doctorate shares that are reported.
+SHARE_TABLES = ["doctorate_share_by_age", "tenure_funnel", "doctorate_share_by_group"]
 
 
-def _part(source: str, table: str, df: DataFrame, label: str, value: str, n: str | None) -> DataFrame:
-    return df.select(F.lit(source).alias("source"), F.lit(table).alias("table"),
+def _part(source: str, table: str | None, df: DataFrame, label: str, value: str, n: str | None) -> DataFrame:
+    return df.select(F.lit(source).alias("source"), F.lit(table).alias("table") if table else F.col("table"),
                      F.col("year").cast("int").alias("year"), F.col(label).cast("string").alias("label"),
                      F.col(value).cast("double").alias("value"),
                      (F.col(n).cast("bigint") if n else F.lit(None).cast("bigint")).alias("n"))
@@ -32,22 +34,22 @@ def key_findings_of(grad: DataFrame, doc: DataFrame, grid: DataFrame) -> DataFra
     row), share by tenure stage and share by race; and the headcount by age
     band of software developers. Values are as published by each table."""
     prep = doctorate_survey.prepared_of(doc)
-    gap = doctorate_survey.pay_gap_from_prepared(prep)
-    ratio = gap.where(F.col("salary_ratio").isNotNull()).groupBy("year").agg(
-        F.first("salary_ratio").alias("salary_ratio")).withColumn("label", F.lit("Women / Men"))
+    shares = doctorate_survey.share_cells_from_prepared(prep).where(F.col("table").isin(*SHARE_TABLES))
+    # The salaries of a wave, a few rows, and then their ratio.
+    salaries = F.collect_list(F.struct(F.lit("weighted_pay_gap").alias("table"), F.col("sex").alias("label"),
+                                       F.col("median_salary").cast("double").alias("value"), F.col("n").cast("bigint").alias("n")))
+    ratio = F.struct(F.lit("salary_ratio").alias("table"), F.lit("Women / Men").alias("label"),
+                     F.max("salary_ratio").alias("value"), F.lit(None).cast("bigint").alias("n"))
+    gap = doctorate_survey.pay_gap_from_prepared(prep).groupBy("year").agg(
+        F.concat(salaries, F.array(ratio)).alias("rows"))
+    gap = gap.select("year", F.inline("rows")).where("table <> 'salary_ratio' or value is not null")
     ages = labour_grid.occupation_by_age_of(grid).where(
         (F.col("occupation") == PROFILE_OCCUPATION) & (F.col("age_bracket") != "total"))
     parts = [
         _part("graduate", "share_by_age", grad_survey.share_by_age_of(grad), "age_bracket", "pct_women",
               "total_n"),
-        _part("doctorate", "doctorate_share_by_age", doctorate_survey.share_by_age_from_prepared(prep),
-              "age_bracket", "pct_women", "n"),
-        _part("doctorate", "weighted_pay_gap", gap, "sex", "median_salary", "n"),
-        _part("doctorate", "salary_ratio", ratio, "label", "salary_ratio", None),
-        _part("doctorate", "tenure_funnel", doctorate_survey.tenure_funnel_from_prepared(prep),
-              "tenure_stage", "pct_women", "n"),
-        _part("doctorate", "doctorate_share_by_group", doctorate_survey.share_by_group_from_prepared(prep),
-              "race", "pct_women", "n"),
+        _part("doctorate", None, shares, "label", "pct_women", "n"),
+        _part("doctorate", None, gap, "label", "value", "n"),
         _part("labour", "software_developers_by_age", ages, "age_bracket", "count_k", None),
     ]
     rows = parts[0]

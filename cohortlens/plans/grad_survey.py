@@ -10,7 +10,7 @@ shuffle of a few hundred group rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import lookup, number, number_or, strip_edges, whole_number
@@ -164,7 +164,11 @@ def median_pay_gap_of(grad: DataFrame) -> DataFrame:
 
 def wave_change_of(grad: DataFrame, earlier: int = 2019, later: int = 2023) -> DataFrame:
     """Change in the share of women by band between two waves."""
-    shares = share_by_age_of(grad)
+    return wave_change_from_shares(share_by_age_of(grad), earlier, later)
+
+
+def wave_change_from_shares(shares: DataFrame, earlier: int = 2019, later: int = 2023) -> DataFrame:
+    """``wave_change_of`` from a finished ``share_by_age_of`` table."""
     return two_wave_change(shares, ["age_bracket"], "year", "pct_women", earlier, later)
 
 
@@ -190,6 +194,23 @@ def share_by_group_and_age_of(grad: DataFrame, group_min: int = GROUP_MIN_ROWS,
     return min_cell(cells, "n", cell_min).select("year", "race", "age_bracket", "n", "pct_women", *extra)
 
 
+def share_cells_of(grad: DataFrame, moe: bool = False) -> DataFrame:
+    """The cells that ``share_by_age_of`` and ``share_by_group_and_age_of``
+    publish, in one table (``table``, ``year``, ``race``, ``age_bracket``, ``n``,
+    ``pct_women``) and from one pass: a respondent counts in both tables."""
+    race = lookup(whole_number("race_raw"), RACE_LABELS)
+    places = F.array_compact(F.array(
+        F.when(F.col("age_bracket") != UNKNOWN,
+               F.struct(F.lit("share_by_age").alias("table"), F.lit(None).cast("string").alias("race"))),
+        F.when(race.isNotNull(), F.struct(F.lit("share_by_group_and_age").alias("table"), race.alias("race")))))
+    rows = _computing(respondents(grad, ("sex", "occupation", "age_group"))).select(
+        "year", "age_bracket", "w", _is_woman_strict(F.col("sex_raw")).alias("_f"), F.explode(places).alias("_p"))
+    cells = weighted_share(rows.select("*", "_p.*"), ["table", "year", "race", "age_bracket"], "_f", "w", moe=moe)
+    group_n = F.sum("n").over(Window.partitionBy("table", "year", "race"))
+    thick = (group_n >= GROUP_MIN_ROWS) & (F.col("n") >= CELL_MIN_ROWS) & (F.col("age_bracket") != UNKNOWN)
+    return cells.withColumn("_shown", (F.col("table") == "share_by_age") | thick).where("_shown").drop("_shown")
+
+
 def suppressed_cell_count_of(grad: DataFrame) -> DataFrame:
     """Per wave: race by band positions with respondents, published cells and
     the difference (cells withheld by suppression)."""

@@ -20,6 +20,7 @@ import traceback
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.joins import materialize
 from cohortlens.plans import completions, disclosures, doctorate_survey, documents, enrollment
 from cohortlens.plans import grad_survey, labour_grid
 from cohortlens.session import csv_copies, output_root
@@ -116,13 +117,14 @@ def grad_survey_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     comparison of the graduate survey; return the manifest."""
     folder = f"{output_root(spark, out_dir)}/grad_survey"
     grad = read_table(spark, data_dir, grad_survey.TABLE)
+    shares, _ = materialize(grad_survey.share_by_age_of(grad))
     return _publish(spark, {
         "variable_audit": grad_survey.variable_audit_of(grad),
-        "share_by_age": grad_survey.share_by_age_of(grad),
+        "share_by_age": shares,
         "share_by_degree_field": grad_survey.share_by_degree_field_of(grad),
         "median_pay_gap": grad_survey.median_pay_gap_of(grad),
         "share_by_group_and_age": grad_survey.share_by_group_and_age_of(grad),
-        "wave_change": grad_survey.wave_change_of(grad),
+        "wave_change": grad_survey.wave_change_from_shares(shares),
     }, folder)
 
 

@@ -122,6 +122,24 @@ def test_key_findings_are_the_newest_rows_of_each_table(spark, odd_dir):
     assert got == sorted(want)
 
 
+def test_margins_cover_the_cells_of_each_published_table(spark, sf_small):
+    from cohortlens.plans import doctorate_survey as doctorate
+
+    grad, doc = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ["grad_survey", "doctorate_survey"])
+    want = [("share_by_age", r.year, r.age_bracket, r.total_n, r.pct_women, r.moe_pp)
+            for r in grad_survey.share_by_age_of(grad, moe=True).collect()]
+    want += [("share_by_group_and_age", r.year, f"{r.race} | {r.age_bracket}", r.n, r.pct_women, r.moe_pp)
+             for r in grad_survey.share_by_group_and_age_of(grad, moe=True).collect()]
+    for table, fn, label in [("doctorate_share_by_age", doctorate.doctorate_share_by_age_of, "age_bracket"),
+                             ("doctorate_share_by_group", doctorate.doctorate_share_by_group_of, "race"),
+                             ("tenure_funnel", doctorate.tenure_funnel_of, "tenure_stage"),
+                             ("postdoc_share", doctorate.postdoc_share_of, "postdoc_status"),
+                             ("field_comparison", doctorate.field_comparison_of, "field")]:
+        want += [(table, r.year, r[label], r.n, r.pct_women, r.moe_pp) for r in fn(doc, moe=True).collect()]
+    got = doctorate.margin_of_error_of(grad, doc).collect()
+    assert sorted((r.table, r.year, r.cell, r.n, r.pct_women, r.moe_pp) for r in got) == sorted(want)
+
+
 def test_csv_copies_of_published_tables(spark, sf_tiny):
     import glob
 
