@@ -1,62 +1,76 @@
 """Streaming upsert of completion deliveries and the national bachelor's totals.
 
-Each micro-batch
-1. appends its rows to a delivery log partitioned by (year, batch) - a
-   replayed batch overwrites its own partitions, never adds a second copy;
-2. rebuilds the current state of the years it touched from the log (latest
-   ``loaded_at`` per programme key, ties to larger counts) and replaces those
-   year partitions of the current-state table;
-3. recomputes the bachelor's totals of those years from the current state,
-   so a revision replaces its earlier delivery instead of adding to it.
-
-Source offsets are kept in the query checkpoint, so the query can be stopped
-and restarted at any point and ends with the same tables.
+The current state is split by year and by a hash of the institution. A
+micro-batch is merged into the parts that it has rows for (latest ``loaded_at``
+per programme key, ties to larger counts); other parts aren't read or written, and
+earlier deliveries are never read again.
+
+Each part has two slots. A merge reads the part and writes the slot that isn't
+in use, and the slot with the newest batch counts. A merge that is stopped leaves
+the part as it was, and one that is repeated gives the same rows, so the query can be
+stopped and restarted at any point. Source offsets are kept in the query checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import strip_edges
 from cohortlens.plans import completions
 from cohortlens.sources.sinks import write_parquet
-from cohortlens.streaming.sources import stream_home, stream_table
+from cohortlens.streaming.sources import make_folder, stream_home, stream_table
 
-JOB = "completions_upsert"
+JOB = "completions_state"
+#: Parts of a year. Tables written with another number can't be continued.
+PARTS = 16
+COLUMNS = [*completions.KEY, *completions.REVISION_ORDER]
+STATE_SCHEMA = ("unitid long, cipcode string, majornum int, awlevel int, loaded_at timestamp_ntz, ctotalt long, "
+                "ctotalw long, ctotalm long, batch long, year int, part int, slot int")
 
 
 def _paths(home: str) -> dict[str, str]:
-    return {"checkpoint": f"{home}/checkpoint", "log": f"{home}/delivery_log",
-            "current": f"{home}/current", "totals": f"{home}/bachelor_totals"}
+    return {"checkpoint": f"{home}/checkpoint", "current": f"{home}/current", "totals": f"{home}/bachelor_totals"}
+
+
+def _slots(spark: SparkSession, home: str, wanted: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the ``wanted`` parts, and the newest batch and slot of each part."""
+    rows = spark.read.schema(STATE_SCHEMA).parquet(_paths(home)["current"])
+    rows = rows if wanted is None else rows.where(wanted)
+    return rows, rows.groupBy("year", "part").agg(F.max("batch").alias("batch"), F.max_by("slot", "batch").alias("slot"))
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, home: str) -> None:
-    """Merge one micro-batch of deliveries into the log, the current state and
-    the totals (idempotent for a given batch)."""
-    p = _paths(home)
-    rows = batch.where(F.col("cipcode").isNotNull()).withColumn("cipcode", strip_edges(F.col("cipcode")))
-    # The batch is read once, into the log; the years it touched are then the
-    # log partitions of this batch (found from the folder names).
-    write_parquet(rows.withColumn("batch", F.lit(int(batch_id))), p["log"], ["year", "batch"])
-    # With its schema given, a log without any rows yet reads as empty, and a log
-    # that can't be read stops the batch.
-    schema = rows.withColumns({"year": F.col("year"), "batch": F.lit(int(batch_id))}).schema
-    logged = spark.read.schema(schema).parquet(p["log"])
-    years = [r[0] for r in logged.where(F.col("batch") == int(batch_id)).select("year").distinct().collect()]
-    if not years:
-        return
-    log = logged.where(F.col("year").isin(years)).drop("batch")
-    current = completions.latest_per_key(log.select(*completions.KEY, *completions.REVISION_ORDER),
-                                         completions.KEY, completions.REVISION_ORDER)
-    write_parquet(current, p["current"], ["year"])
-    state = spark.read.parquet(p["current"]).where(F.col("year").isin(years))
-    write_parquet(completions.bachelor_totals_of(state), p["totals"], ["year"])
+    """Merge one micro-batch of deliveries into the parts of the current state that it touches."""
+    make_folder(spark, _paths(home)["current"])
+    part = F.pmod(F.hash("unitid"), F.lit(PARTS)).alias("part")
+    rows = batch.where(F.col("cipcode").isNotNull()).withColumn("cipcode", strip_edges(F.col("cipcode"))) \
+        .select(*COLUMNS, part).persist()
+    try:
+        # At most PARTS entries for each year.
+        touched = rows.groupBy("year").agg(F.collect_set("part").alias("parts")).collect()
+        if not touched:
+            return
+        wanted = reduce(or_, [F.col("year").eqNullSafe(F.lit(r["year"])) & F.col("part").isin(r["parts"]) for r in touched])
+        stored, newest = _slots(spark, home, wanted)
+        # A slot that was replaced holds older revisions only, which lose against the newer ones.
+        merged = completions.latest_per_key(rows.unionByName(stored.select(*COLUMNS, "part")),
+                                            [*completions.KEY, "part"], completions.REVISION_ORDER)
+        used = F.broadcast(newest.select(F.col("year").alias("_year"), F.col("part").alias("_part"), F.col("slot").alias("_slot")))
+        placed = merged.join(used, F.col("year").eqNullSafe(F.col("_year")) & (F.col("part") == F.col("_part")), "left")
+        write_parquet(placed.select(*COLUMNS, F.lit(int(batch_id)).cast("long").alias("batch"), "part",
+                                    F.coalesce(1 - F.col("_slot"), F.lit(0)).alias("slot")).repartition("year", "part"),
+                      _paths(home)["current"], ["year", "part", "slot"])
+    finally:
+        rows.unpersist()
 
 
 def run(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> str:
-    """Run the stream over everything delivered so far and stop (available-now
-    trigger). Returns the job folder."""
+    """Run the stream over everything delivered so far, stop (available-now
+    trigger) and sum the totals of the current state. Returns the job folder."""
     home = stream_home(spark, JOB, data_dir)
     source = stream_table(spark, data_dir, completions.TABLE, max_files_per_trigger)
     query = (source.writeStream
@@ -65,13 +79,19 @@ def run(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None =
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    make_folder(spark, _paths(home)["current"])
+    write_parquet(completions.bachelor_totals_of(current_state(spark, home)), _paths(home)["totals"], ["year"], whole=True)
     return home
 
 
 def current_state(spark: SparkSession, home: str) -> DataFrame:
-    return spark.read.parquet(_paths(home)["current"]).select(
-        "unitid", F.col("year").cast("int"), "cipcode", "majornum", "awlevel",
-        "ctotalt", "ctotalw", "ctotalm", "loaded_at")
+    """The latest revision of every programme key."""
+    rows, newest = _slots(spark, home)
+    live = F.broadcast(newest.select(F.col("year").alias("_year"), F.col("part").alias("_part"), F.col("slot").alias("_slot")))
+    # One row for each part of a year, so the broadcast side stays small.
+    return rows.join(live, F.col("year").eqNullSafe(F.col("_year")) & (F.col("part") == F.col("_part"))
+                     & (F.col("slot") == F.col("_slot")), "left_semi").select(
+        "unitid", "year", "cipcode", "majornum", "awlevel", "ctotalt", "ctotalw", "ctotalm", "loaded_at")
 
 
 def totals(spark: SparkSession, home: str) -> DataFrame:

@@ -29,6 +29,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, if there is none yet, in the file system that Spark reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(place)
+
+
 def _is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder in the file system that Spark reads it from."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -3,6 +3,8 @@ All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,18 +53,35 @@ def test_postdoc_share(spark):
     assert found == {106: ("Computer science", 3.0, 10.0, 30.0), 712: ("Mathematics", 0.0, 0.0, None)}
 
 
-def test_unreadable_log_stops_the_batch(spark, scratch):
-    schema = "unitid long, year int, cipcode string, majornum int, awlevel int, ctotalt long, ctotalw long, ctotalm long, loaded_at timestamp_ntz"
-    batch = spark.createDataFrame([(1, 2020, "11.0101", 1, 5, 3, 1, 2, None)], schema)
+SCHEMA = ("unitid long, year int, cipcode string, majornum int, awlevel int, ctotalt long, ctotalw long, "
+          "ctotalm long, loaded_at timestamp_ntz")
+
+
+def test_unreadable_state_stops_the_batch(spark, scratch):
+    batch = spark.createDataFrame([(1, 2020, "11.0101", 1, 5, 3, 1, 2, None)], SCHEMA)
     stream.apply_batch(spark, batch.limit(0), 0, scratch)
     stream.apply_batch(spark, batch, 1, scratch)
     assert spark.read.parquet(f"{scratch}/current").count() == 1
-    with open(f"{scratch}/delivery_log/year=2020/batch=1/broken.parquet", "w") as file:
+    [folder] = glob.glob(f"{scratch}/current/year=2020/part=*/slot=0")
+    with open(f"{folder}/broken.parquet", "w") as file:
         file.write("not a table")
     with pytest.raises(Exception):
         stream.apply_batch(spark, batch, 2, scratch)
 
 
+def test_batch_rewrites_only_its_own_parts(spark, scratch):
+    first = spark.createDataFrame([(i, 2020, "11.0101", 1, 5, 3, 1, 2, None) for i in range(100)], SCHEMA)
+    stream.apply_batch(spark, first, 0, scratch)
+    parts = set(glob.glob(f"{scratch}/current/year=2020/part=*"))
+    revision = spark.createDataFrame([(7, 2020, "11.0101", 1, 5, 9, 4, 5, None)], SCHEMA)
+    for batch_id in (1, 1, 2):  # the second one is repeated, as after a stop
+        stream.apply_batch(spark, revision, batch_id, scratch)
+        rewritten = glob.glob(f"{scratch}/current/year=2020/part=*/slot=1")
+        assert len(rewritten) == 1 and len(parts) == stream.PARTS
+        state = {r["unitid"]: r["ctotalt"] for r in stream.current_state(spark, scratch).collect()}
+        assert state == {i: 9 if i == 7 else 3 for i in range(100)}
+
+
 def test_input_tag_of_a_store_path_is_fixed(monkeypatch, tmp_path):
     tag = input_tag("s3a://bucket/data")
     monkeypatch.chdir(tmp_path)
