@@ -119,7 +119,8 @@ def test_wave_load_replaces_a_reloaded_wave_and_keeps_the_others(spark, sf_tiny)
     # Reloading 2021 with fewer rows replaces that wave only.
     part = grad.where((F.col("wave") == 2021) & (F.col("resp_id") % 2 == 0))
     again = grad_survey.load_waves(part, path)
-    per_wave = {r.wave: r["count"] for r in again.groupBy("wave").count().collect()}
+    assert {r.wave: r["count"] for r in again.groupBy("wave").count().collect()} == {2021: part.count()}
+    per_wave = {r.wave: r["count"] for r in spark.read.parquet(path).groupBy("wave").count().collect()}
     expected = {r.wave: r["count"] for r in grad.groupBy("wave").count().collect()}
     expected[2021] = part.count()
     assert per_wave == expected
