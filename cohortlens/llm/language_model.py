@@ -1,12 +1,14 @@
 """Text probabilities from a word-pair model held in a log-frequency Bloom filter.
 
-The words of all training texts are counted exactly. Words that make up at least
-``MIN_SHARE`` of all tokens are *frequent*; there are at most ``1 / MIN_SHARE`` of
-them, and as many word pairs can be that frequent, whatever the size of the
-corpus. Frequent pairs go into a Bloom filter once for every step of their
-logarithmic count, so probing step after step until one is missing gives the
-quantised count. Frequent words and filter are broadcast. Counts of rarer words
-stay in a table that is joined by shuffle, so no count is lost.
+The pairs of neighbouring words of all training texts are counted exactly, and
+every pair goes into a Bloom filter once for every step of its logarithmic count, so
+probing step after step until one is missing gives the quantised count. The filter
+is cut into shards by the pairs' hashes. Their number grows with the training texts
+and their size doesn't, so no pair has to be left out and no task holds the model.
+
+Texts are scored in chunks. A chunk asks each shard once for its distinct pairs and
+words, and each shard answers in the task that holds it. Only words that make up at
+least ``MIN_SHARE`` of all tokens, at most ``1 / MIN_SHARE`` of them, are broadcast.
 
 The probability of a word after another is the discounted share of the pair plus
 the rest of the first word's mass times the word's own probability.
@@ -19,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.storage import stored
 from cohortlens.llm.words import find_words, mix
 
-#: Share of all tokens that a frequent word or pair has at least.
+#: Share of all tokens from which on a word is broadcast instead of asked for.
 MIN_SHARE = 2.5e-7
 #: Ratio of two steps of the quantised counts, and bits of the filter per step and pair.
 STEP = 1.5
@@ -35,10 +38,15 @@ PROBES = 7
 DISCOUNT = 0.75
 #: Tokens that a task counts before it hands on their sums.
 COUNTED_TOKENS = 4_000_000
+#: Bytes of training text for each shard of the filter, and of text scored at a time.
+SHARD_BYTES = 16_000_000
+CHUNK_BYTES = 8_000_000
 
 #: The end of a text is a token of its own, and what the first word follows.
 END = np.uint64(0x5851F42D4C957F2D)
 
+_WORDS, _FILTER = -2, -1
+
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of the texts with an end after each, and the range of each text."""
@@ -47,29 +55,28 @@ def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PairFilter(NamedTuple):
-    """Bloom filter of pair numbers; ``least`` is the count of the first step."""
+    """Bloom filter of pair hashes and their quantised counts."""
 
     bits: np.ndarray
-    least: int
 
     @classmethod
-    def build(cls, pairs: np.ndarray, counts: np.ndarray, least: int) -> PairFilter:
-        steps = cls.steps(counts, least)
+    def build(cls, pairs: np.ndarray, counts: np.ndarray) -> PairFilter:
+        steps = cls.steps(counts)
         size = 64 * (1 + int(steps.sum()) * BITS_PER_ENTRY // 64)
         marks = np.zeros(size, bool)
         for step in range(1, int(steps.max(initial=0)) + 1):
-            some = pairs[steps >= step]
+            pairs, steps = pairs[steps >= step], steps[steps >= step]
             for probe in range(PROBES):
-                marks[_place(some, step, probe, size)] = True
-        return cls(np.packbits(marks, bitorder="little"), least)
+                marks[_place(pairs, step, probe, size)] = True
+        return cls(np.packbits(marks, bitorder="little"))
 
     @staticmethod
-    def steps(counts: np.ndarray, least: int) -> np.ndarray:
-        return 1 + np.floor(np.log(np.maximum(counts, least) / least) / np.log(STEP) + 1e-9).astype(np.int64)
+    def steps(counts: np.ndarray) -> np.ndarray:
+        return 1 + np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64)
 
-    def count(self, pairs: np.ndarray) -> np.ndarray:
-        """The quantised count of each pair, 0 for one that isn't held."""
-        steps = np.zeros(len(pairs), np.int64)
+    def find(self, pairs: np.ndarray) -> np.ndarray:
+        """The number of steps of each pair, 0 for one that isn't held."""
+        steps = np.zeros(len(pairs), np.uint8)
         left = np.arange(len(pairs))
         step = 1
         while len(left):
@@ -78,7 +85,12 @@ class PairFilter(NamedTuple):
                 left = left[(self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
             steps[left] = step
             step += 1
-        return np.where(steps > 0, self.least * STEP ** (steps - 1.0), 0.0)
+        return steps
+
+
+def held_count(steps: np.ndarray) -> np.ndarray:
+    """The quantised count that so many steps stand for."""
+    return np.where(steps > 0, STEP ** (steps - 1.0), 0.0)
 
 
 def _place(pairs: np.ndarray, step: int, probe: int, size: int) -> np.ndarray:
@@ -86,22 +98,38 @@ def _place(pairs: np.ndarray, step: int, probe: int, size: int) -> np.ndarray:
     return (mix(pairs + np.uint64(salt)) % np.uint64(size)).astype(np.int64)
 
 
+def _pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+
+
+def _previous(tokens: np.ndarray, bounds: np.ndarray, end: int | np.uint64) -> np.ndarray:
+    """The token before each one; the first of a text follows ``end``."""
+    before = np.empty_like(tokens)
+    before[1:] = tokens[:-1]
+    before[bounds[:-1]] = end
+    return before
+
+
 class LanguageModel(NamedTuple):
-    """``words`` are the sorted hashes of the frequent words, ``counts`` their exact
-    counts and ``rests`` the mass that each leaves to words outside its pairs."""
+    """``words`` are the sorted hashes of the frequent words (those counted ``least``
+    times or more), ``counts`` their exact counts and ``rests`` the mass that each
+    leaves to words outside its pairs. ``pairs`` is the stored table of the
+    filter's ``shards``."""
 
     words: np.ndarray
     counts: np.ndarray
     rests: np.ndarray
-    pairs: PairFilter
+    least: int
     tokens: int
     distinct: int
+    shards: int
+    pairs: DataFrame | None
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
 
 
-def _word_numbers(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+def _find(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Positions in the sorted ``words``, -1 for others."""
     if not len(words):
         return np.full(len(hashes), -1)
@@ -109,84 +137,215 @@ def _word_numbers(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(words[at] == hashes, at, -1)
 
 
-def _pair_numbers(number: np.ndarray, end: int, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the number of the word before it, and the pair's number."""
-    before = np.empty_like(number)
-    before[1:] = number[:-1]
-    before[bounds[:-1]] = end
-    return before, (before << 32 | number).view(np.uint64)
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[:len(values)])
+
+
+def _by_shard(hashes: np.ndarray, shards: int, *columns: np.ndarray) -> list[list[bytes]]:
+    """The bytes of the columns for each shard; ``hashes`` are sorted."""
+    edges = np.array([-(-(i << 64) // shards) for i in range(shards)], np.uint64)
+    cuts = np.append(np.searchsorted(hashes, edges), len(hashes))
+    return [[c[a:b].tobytes() for c in columns] for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut after every ``CHUNK_BYTES`` of text."""
+    for batch in batches:
+        if batch.num_rows:
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = np.append(_starts(size // CHUNK_BYTES), batch.num_rows)
+            for start, stop in zip(cuts[:-1], cuts[1:]):
+                yield batch.slice(start, stop - start)
 
 
-def _sums(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[pa.RecordBatch]:
-    """Counts of the keys that ``keys_of`` finds in each text column."""
+def _sum_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the word pairs, packed by shard."""
     held, size = [], 0
 
     def summed() -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+        before, word = (np.concatenate(x) for x in zip(*held))
+        pairs = _pair_hashes(before, word)
+        order = np.argsort(pairs)
+        first = _starts(pairs[order])
+        one = order[first]
+        parts = _by_shard(pairs[one], shards, before[one], word[one], np.diff(first, append=len(order)).astype(np.uint32))
+        return pa.RecordBatch.from_arrays([pa.array(range(shards), pa.int32()), pa.array(parts, pa.list_(pa.binary()))], ["shard", "parts"])
+
+    for part in _slices(batches, 0):
+        hashes, bounds = text_tokens(part.column(0))
+        held.append((_previous(hashes, bounds, END), hashes))
+        size += len(hashes)
+        if size >= COUNTED_TOKENS:
+            yield summed()
+            held, size = [], 0
+    if held:
+        yield summed()
+
+
+def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The filter of each shard, and by word the tokens and the discounted mass of its pairs there."""
+    current, held = None, []
+
+    def built() -> pa.RecordBatch:
+        before, word, n = (np.concatenate([np.frombuffer(p[i], kind) for p in held]) for i, kind in enumerate((np.uint64, np.uint64, np.uint32)))
+        pairs = _pair_hashes(before, word)
+        order = np.argsort(pairs)
+        first = _starts(pairs[order])
+        one = order[first]
+        n = np.add.reduceat(n[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
+        taken = np.maximum(held_count(PairFilter.steps(n)) - DISCOUNT, 0)
+        words, at = np.unique(np.concatenate([word[one], before[one]]), return_inverse=True)
+        sums = [words, np.bincount(at[:len(one)], n, len(words)), np.bincount(at[len(one):], taken, len(words))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([current], pa.int32()), pa.array([PairFilter.build(pairs[one], n).bits.tobytes()], pa.binary()),
+             pa.array([[x.tobytes() for x in sums]], pa.list_(pa.binary()))], ["shard", "bits", "words"])
 
     for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            held.append(keys_of(batch.column(0).slice(start, 1000)))
-            size += len(held[-1])
-            if size >= COUNTED_TOKENS:
-                yield summed()
-                held, size = [], 0
-    yield summed()
+        for shard, parts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if shard != current and held:
+                yield built()
+                held = []
+            current = shard
+            held.append(parts.as_py())
+    if held:
+        yield built()
+
+
+def _unpack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for parts in batch.column(0):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.frombuffer(p.as_py(), kind)) for p, kind in zip(parts, (np.int64, np.float64, np.float64))], ["key", "n", "taken"])
 
 
 def fit_language_model(texts: DataFrame, text: str = "text", min_share: float = MIN_SHARE) -> tuple[LanguageModel, DataFrame]:
-    """Learn from all ``texts``: the model, and the exact counts of all words as a
-    stored table of ``key`` and ``n``. Without rows every word is unknown."""
+    """Learn from all ``texts``: the model, and a stored table of all words with ``key``,
+    their exact count ``n`` and ``rest``. Without rows every word is unknown."""
     texts = texts.select(text)
-    counts = stored(texts.mapInArrow(lambda b: _sums(b, lambda t: text_tokens(t)[0]), "key long, n long")
-                    .groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    shards = 1 + (texts.agg(F.sum(F.octet_length(text))).first()[0] or 0) // SHARD_BYTES
+    pairs = stored(texts.mapInArrow(lambda b: _sum_pairs(b, shards), "shard int, parts array<binary>")
+                   .repartition(shards, "shard").sortWithinPartitions("shard")
+                   .mapInArrow(_build_shards, "shard int, bits binary, words array<binary>"), "pair-filter")
+    counts = stored(pairs.select("words").mapInArrow(_unpack_words, "key long, n double, taken double")
+                    .groupBy("key").agg(F.sum("n").cast("long").alias("n"), F.sum("taken").alias("taken"))
+                    .select("key", "n", F.greatest(1 - F.col("taken") / F.col("n"), F.lit(1e-6)).alias("rest")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(1, int(np.ceil(min_share * tokens)))
     frequent = counts.where(F.col("n") >= least).toArrow()
     words = frequent.column("key").to_numpy().view(np.uint64)
     order = np.argsort(words)
-    words, word_counts = words[order], frequent.column("n").to_numpy()[order]
-    shared = texts.sparkSession.sparkContext.broadcast(words)
-
-    def pairs_of(column: pa.Array) -> np.ndarray:
-        hashes, bounds = text_tokens(column)
-        number = _word_numbers(hashes, shared.value)
-        before, pair = _pair_numbers(number, int(_word_numbers(np.array([END]), shared.value)[0]), bounds)
-        return pair[(number >= 0) & (before >= 0)]
-
-    pairs = (texts.mapInArrow(lambda b: _sums(b, pairs_of), "key long, n long")
-             .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
-    numbers, pair_counts = pairs.column("key").to_numpy().view(np.uint64), pairs.column("n").to_numpy()
-    held = least * STEP ** (PairFilter.steps(pair_counts, least) - 1.0)
-    taken = np.bincount((numbers >> np.uint64(32)).astype(np.int64), np.maximum(held - DISCOUNT, 0), len(words))
-    rests = np.maximum(1 - taken / np.maximum(word_counts, 1), 1e-6)
-    return LanguageModel(words, word_counts, rests, PairFilter.build(numbers, pair_counts, least), tokens, distinct), counts
-
-
-def _score_batch(keys: pa.Array, texts: pa.Array, rows: np.ndarray, model: LanguageModel) -> pa.RecordBatch:
-    hashes, bounds = text_tokens(texts)
-    number = _word_numbers(hashes, model.words)
-    before, pair = _pair_numbers(number, int(_word_numbers(np.array([END]), model.words)[0]), bounds)
-    known, follows = number >= 0, before >= 0
-    rest = np.ones(len(hashes))
-    rest[follows] = model.rests[before[follows]]
-    base = np.ones(len(hashes))
-    base[known] = model.base(model.counts[number[known]])
-    both = np.flatnonzero(known & follows)
-    share = np.zeros(len(hashes))
-    share[both] = np.maximum(model.pairs.count(pair[both]) - DISCOUNT, 0) / model.counts[before[both]]
-    sums = [np.add.reduceat(v, bounds[:-1]) for v in (known.astype(np.int64), np.log10(base), np.log10(share + rest * base))]
-    doc = np.repeat(np.arange(len(texts)), np.diff(bounds))[~known]
-    order = np.lexsort((hashes[~known], doc))
-    doc, rare = doc[order], hashes[~known][order]
-    first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (rare[1:] != rare[:-1])])[:len(doc)])
-    entries = pa.StructArray.from_arrays(
-        [pa.array(rare[first].view(np.int64)), pa.array(np.diff(np.append(first, len(doc))))], ["key", "times"])
-    lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[first], np.arange(len(texts) + 1)), pa.int32()), entries)
+    return LanguageModel(words[order], frequent.column("n").to_numpy()[order], frequent.column("rest").to_numpy()[order],
+                         least, tokens, distinct, shards, pairs.select("shard", "bits")), counts
+
+
+def _chunk_pairs(tokens: np.ndarray, bounds: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each token of a chunk the number of its pair, made of two positions in ``words``."""
+    return _previous(tokens, bounds, np.searchsorted(words, END)).astype(np.int64) << 32 | tokens
+
+
+def _ordered_pairs(pairs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct pairs, and the order that sorts them."""
+    hashes = _pair_hashes(words[pairs >> 32], words[pairs & 0xFFFFFFFF])
+    return hashes, np.argsort(hashes, kind="stable")
+
+
+def _messages(rows: list[tuple], ids: pa.DataType) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.int64(), pa.list_(pa.binary()), pa.list_(ids)]
+    columns = list(zip(*rows)) or [()] * 4
+    lists = [pa.array([], ids) if x is None else x for x in columns[3]]
+    offsets = pa.array([None if x is None else n for x, n in zip(columns[3], np.cumsum([0, *map(len, lists)]).tolist())]
+                       + [sum(map(len, lists))], pa.int32())
     return pa.RecordBatch.from_arrays(
-        [pa.array(rows), keys, pa.array(np.diff(bounds)), *map(pa.array, sums), lists],
-        ["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
+        [*(pa.array(c, k) for c, k in zip(columns[:3], kinds)),
+         pa.ListArray.from_arrays(offsets, pa.concat_arrays([pa.array([], ids), *lists]))], ["shard", "chunk", "parts", "ids"])
+
+
+def _ask(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    """Each chunk of texts as one row of its tokens, and what it asks each shard."""
+    chunk = TaskContext.get().partitionId() << 36
+    for part in _slices(batches, 1):
+        hashes, bounds = text_tokens(part.column(1))
+        words, tokens = np.unique(hashes, return_inverse=True)
+        rare = words[_find(words, model.words) < 0]
+        pairs, order = _ordered_pairs(np.unique(_chunk_pairs(tokens, bounds, words)), words)
+        asked = zip(_by_shard(rare, model.shards, rare), _by_shard(pairs[order], model.shards, pairs[order]))
+        rows = [(shard, chunk, [*a, *b], None) for shard, (a, b) in enumerate(asked) if a[0] or b[0]]
+        rows.append((chunk % model.shards, chunk, [words.tobytes(), tokens.astype(np.uint32).tobytes(), bounds.tobytes()], part.column(0)))
+        yield _messages(rows, part.column(0).type)
+        chunk += 1
+
+
+def _pack_words(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, n, rest = (c.to_numpy() for c in batch.columns)
+        keys = keys.view(np.uint64)
+        order = np.argsort(keys)
+        parts = _by_shard(keys[order], shards, keys[order], n[order], rest[order])
+        yield pa.RecordBatch.from_arrays([pa.array(range(shards), pa.int32()), pa.array(parts, pa.list_(pa.binary()))], ["shard", "parts"])
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts and rests of the words and steps of the pairs that the chunks ask for.
+    A shard's words and filter come before the questions."""
+    current, packed, table, pairs = None, [], None, None
+    for batch in batches:
+        rows = []
+        shards, chunks = (batch.column(i).to_pylist() for i in (0, 1))
+        for shard, chunk, parts, ids in zip(shards, chunks, batch.column(2), batch.column(3)):
+            if shard != current:
+                current, packed, table, pairs = shard, [], None, None
+            parts = parts.as_py()
+            if ids.is_valid:
+                rows.append((-1, chunk, parts, ids.values))
+            elif chunk == _WORDS:
+                packed.append(parts)
+            elif chunk == _FILTER:
+                pairs = PairFilter(np.frombuffer(parts[0], np.uint8))
+            else:
+                if table is None:
+                    table = [np.frombuffer(b"".join(p[i] for p in packed), kind) for i, kind in enumerate((np.uint64, np.int64, np.float64))]
+                    order, packed = np.argsort(table[0]), []
+                    table = [x[order] for x in table]
+                words, asked = (np.frombuffer(p, np.uint64) for p in parts)
+                at = _find(words, table[0])
+                n, rest = (np.where(at >= 0, np.append(x, other)[at], other) for x, other in ((table[1], 0), (table[2], 1.0)))
+                steps = pairs.find(asked) if pairs else np.zeros(len(asked), np.uint8)
+                rows.append((shard, chunk, [n.tobytes(), rest.tobytes(), steps.tobytes()], None))
+        yield _messages(rows, batch.column(3).type.value_type)
+
+
+def _score_chunk(ids: pa.Array, parts: list[bytes], answers: list[list[bytes]], model: LanguageModel) -> pa.RecordBatch:
+    words, tokens, bounds = (np.frombuffer(p, kind) for p, kind in zip(parts, (np.uint64, np.uint32, np.int64)))
+    n, rest, steps = (np.frombuffer(b"".join(a[i] for a in answers), kind) for i, kind in enumerate((np.int64, np.float64, np.uint8)))
+    at = _find(words, model.words)
+    counts, rests = np.zeros(len(words), np.int64), np.ones(len(words))
+    counts[at >= 0], rests[at >= 0] = model.counts[at[at >= 0]], model.rests[at[at >= 0]]
+    counts[at < 0], rests[at < 0] = n, rest
+    pairs, pair = np.unique(_chunk_pairs(tokens, bounds, words), return_inverse=True)
+    held = np.empty(len(pairs))
+    held[_ordered_pairs(pairs, words)[1]] = held_count(steps)
+    before, word = pairs >> 32, pairs & 0xFFFFFFFF
+    base = model.base(counts)
+    share = np.where(counts[before] > 0, np.maximum(held - DISCOUNT, 0) / np.maximum(counts[before], 1), 0)
+    score = np.log10(share + rests[before] * base[word])
+    sums = [np.add.reduceat(v, bounds[:-1]) for v in ((counts > 0).astype(np.int64)[tokens], np.log10(base)[tokens], score[pair])]
+    return pa.RecordBatch.from_arrays([ids, pa.array(np.diff(bounds)), *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"])
+
+
+def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    """Scores of the texts of each chunk, whose own row comes before its answers."""
+    current, answers = None, []
+    for batch in batches:
+        for parts, ids in zip(batch.column(2), batch.column(3)):
+            if ids.is_valid:
+                if current:
+                    yield _score_chunk(*current, answers, model)
+                current, answers = (ids.values, parts.as_py()), []
+            else:
+                answers.append(parts.as_py())
+    if current:
+        yield _score_chunk(*current, answers, model)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, doc_id: str = "doc_id",
@@ -198,29 +357,19 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, doc_id
     A null or empty text is just its end. Rows with repeated or null ids are
     scored one by one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                yield _score_batch(part.column(0), part.column(1), row + np.arange(part.num_rows), shared.value)
-                row += part.num_rows
-
+    shared = docs.sparkSession.sparkContext.broadcast(model._replace(pairs=None))
+    shards = model.shards
     id_type = docs.schema[doc_id].dataType.simpleString()
-    scored = stored(docs.select(doc_id, text).mapInArrow(
-        score, f"row long, id {id_type}, n_tokens long, n_known long, base_score double, score double, "
-               "rare array<struct<key: long, times: long>>"), "scores")
-    found = F.coalesce("n", F.lit(0))
-    log = F.log10((found + 0.5) / F.lit(model.tokens + 0.5 * (model.distinct + 1)))
-    rare = (scored.select("row", F.inline("rare")).join(counts, "key", "left")
-            .groupBy("row").agg(F.sum(F.when(found > 0, F.col("times")).otherwise(0)).alias("more_known"),
-                                F.sum(F.col("times") * log).alias("more_score")))
-    more = F.coalesce("more_score", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        F.col("id").alias(doc_id), "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+    schema = f"shard int, chunk long, parts array<binary>, ids array<{id_type}>"
+    none = F.lit(None).cast(f"array<{id_type}>")
+    words = counts.where(F.col("n") < model.least).select("key", "n", "rest").mapInArrow(lambda b: _pack_words(b, shards), "shard int, parts array<binary>")
+    held = words.select("shard", F.lit(_WORDS).cast("long").alias("chunk"), "parts", none.alias("ids")).union(
+        model.pairs.select("shard", F.lit(_FILTER).cast("long"), F.array("bits"), none))
+    asked = docs.select(doc_id, text).mapInArrow(lambda b: _ask(b, shared.value), schema)
+    answered = held.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "chunk").mapInArrow(_answer, schema)
+    return (answered.repartition("chunk").sortWithinPartitions("chunk", "shard")
+            .mapInArrow(lambda b: _score(b, shared.value), f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
+            .withColumnRenamed("id", doc_id))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,19 @@ def test_language_model_counts_and_probabilities(spark):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
+def test_rare_pairs_raise_the_score_at_every_size(spark, monkeypatch):
+    """A pair seen once counts, however many other tokens there are and however the filter is cut."""
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 4_000)
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 500)
+    texts = ["blue whale", "green stone", *(f"w{i} v{i}" for i in range(2000)), "the end " * 2000]
+    train = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model, table = language_model.fit_language_model(train, min_share=0.01)
+    assert model.shards > 5 and len(model.words) < 5
+    asked = spark.createDataFrame([(0, "blue whale"), (1, "blue stone"), (2, "w7 v7"), (3, "w7 v8")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(asked, model, table).collect()}
+    assert score[0] > score[1] + 1 and score[2] > score[3] + 1
+
+
 def test_language_model_of_no_texts(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     model, table = language_model.fit_language_model(empty)
