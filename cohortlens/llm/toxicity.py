@@ -1,13 +1,16 @@
 """Toxicity scores from two class-conditional language models.
 
 One unigram model is trained on toxic texts and one on ordinary texts. Both
-are smoothed as by Kneser and Ney: a unit (the first characters of a word, so
-that inflected and compounded forms of an expression share their counts)
-counts once for each distinct document that holds it, every count is
-discounted, and the discounted mass is dealt out by the counts that both
-classes share. A unit whose counts don't tell the classes apart reliably takes
-the shared probability in both models. A text is judged by the difference of
-its two log-likelihoods per unit.
+are smoothed as by Kneser and Ney: a word counts once for each distinct document
+that holds it, every count is discounted, and the discounted mass is dealt out
+by the counts that both classes share. A word whose counts don't tell the classes
+apart reliably takes the shared probability in both models.
+
+The share of a word's counts that is discounted, which is all of it for a new word,
+backs off to its stem (the first characters). A stem counts once for each different
+word, so many forms of an expression speak for the next one, but a single toxic word
+says nothing about others that begin like it. A text is judged by the difference of
+its two log-likelihoods per word.
 """
 
 from __future__ import annotations
@@ -24,11 +27,11 @@ from cohortlens.llm.labelled import fit_scale, held_out, probability, training_r
 from cohortlens.llm.storage import slot_table
 from cohortlens.llm.words import ALPHANUMERIC, find_words
 
-#: Units are hashed to so many slots; that bounds the model at 4 MB.
-SLOT_BITS = 20
-UNIT_CHARACTERS = 4
+#: Words, and their stems, are hashed to so many slots; that bounds the model at 48 MB.
+SLOT_BITS = 22
+STEM_CHARACTERS = 4
 DISCOUNT = 0.5
-#: Standard errors by which the counts of a unit must tell the classes apart.
+#: Standard errors by which the counts of a word or stem must tell the classes apart.
 RELIABLE = 3.0
 THRESHOLD = 0.3
 
@@ -36,48 +39,70 @@ _BINS = 2000
 _WIDTH = 10.0
 
 
-class ToxicityModel(NamedTuple):
-    """``ratios``: by unit, the log of its toxic over its ordinary probability."""
+class Evidence(NamedTuple):
+    """Logs of toxic over ordinary probabilities: by word, with the weight of what
+    its stem adds, and by stem."""
+
+    words: np.ndarray
+    weights: np.ndarray
+    stems: np.ndarray
+
 
-    ratios: np.ndarray
+class ToxicityModel(NamedTuple):
+    evidence: Evidence
     scale: tuple[float, float]
 
 
-def _unit_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = find_words(texts, ALPHANUMERIC, UNIT_CHARACTERS)
-    return (words.hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), words.bounds
+def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots of the words and of their stems, and the range of each text."""
+    words, stems = (find_words(texts, ALPHANUMERIC, n) for n in (0, STEM_CHARACTERS))
+    return *((w.hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for w in (words, stems)), words.bounds
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each label by the units they hold: one row per unit and task."""
-    counts = np.zeros((2, 1 << SLOT_BITS), np.int64)
+    """Documents of each label by the words they hold: one row per word and task."""
+    counts, stem = np.zeros((2, 1 << SLOT_BITS), np.int32), np.zeros(1 << SLOT_BITS, np.int32)
     for batch in batches:
-        slots, bounds = _unit_slots(batch.column("text"))
+        slots, stems, bounds = _slots(batch.column("text"))
+        np.maximum.at(stem, slots, stems.astype(np.int32))
         doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
         pairs = np.unique(doc << SLOT_BITS | slots)
         label = batch.column("label").to_numpy()[pairs >> SLOT_BITS]
         for k in (0, 1):
-            counts[k] += np.bincount(pairs[label == k] & ((1 << SLOT_BITS) - 1), minlength=1 << SLOT_BITS)
-    seen = np.flatnonzero(counts.sum(0))
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])],
-                                     ["slot", "ordinary", "toxic"])
+            np.add.at(counts[k], pairs[label == k] & ((1 << SLOT_BITS) - 1), 1)
+    seen = np.flatnonzero(counts.any(0))
+    yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (seen, stem[seen], counts[0][seen], counts[1][seen])],
+                                     ["slot", "stem", "ordinary", "toxic"])
+
+
+def _weigh(counts: DataFrame) -> Evidence:
+    """The evidence of all slots from the summed counts, of which there is a row for each slot at most."""
+    rows = counts.groupBy("slot").agg(F.max("stem").alias("stem"), *[F.sum(c).alias(c) for c in ("ordinary", "toxic")]).toArrow()
+    slot, stem, ordinary, toxic = (rows.column(c).to_numpy() for c in ("slot", "stem", "ordinary", "toxic"))
+    words, weights = np.zeros(1 << SLOT_BITS, np.float32), np.ones(1 << SLOT_BITS, np.float32)
+    words[slot] = class_ratios(ordinary, toxic)
+    weights[slot] = DISCOUNT / (ordinary + toxic)
+    forms = [np.bincount(stem[n > 0], minlength=1 << SLOT_BITS) for n in (ordinary, toxic)]
+    return Evidence(words, weights, np.where(forms[0] + forms[1] > 0, class_ratios(*forms), np.float32(0)))
 
 
 def class_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Log ratio of the two smoothed models for every unit."""
+    """Log ratio of the two smoothed models for every word or stem."""
     if not ordinary.any() or not toxic.any():
         return np.zeros(len(ordinary), np.float32)
     shared = (ordinary + toxic + 1e-3) / (ordinary + toxic + 1e-3).sum()
     toxic_p, ordinary_p = ((np.maximum(n - DISCOUNT, 0) + np.minimum(n, DISCOUNT).sum() * shared) / n.sum()
                            for n in (toxic, ordinary))
     ratio = np.log(toxic_p) - np.log(ordinary_p)
-    error = np.sqrt(1 / (toxic + 0.5) + 1 / (ordinary + 0.5))
+    # The error of a unit that both classes hold alike, which a count of zero doesn't inflate.
+    error = np.sqrt(sum(1 / ((ordinary + toxic) * n.sum() / (ordinary + toxic).sum() + 0.5) for n in (toxic, ordinary)))
     return (np.sign(ratio) * np.maximum(np.abs(ratio) - RELIABLE * error, 0)).astype(np.float32)
 
 
-def _mean_ratio(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
-    slots, bounds = _unit_slots(texts)
-    total = np.concatenate([[0.0], np.cumsum(ratios[slots], dtype=np.float64)])
+def _mean_ratio(texts: pa.Array, evidence: Evidence) -> np.ndarray:
+    slots, stems, bounds = _slots(texts)
+    ratios = evidence.words[slots] + evidence.weights[slots] * evidence.stems[stems]
+    total = np.concatenate([[0.0], np.cumsum(ratios, dtype=np.float64)])
     return (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
 
 
@@ -89,9 +114,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_i
     of fixed size. Without labels of both kinds all texts score alike.
     """
     rows = training_rows(docs, labels, label, doc_id, text)
-    counts = rows.mapInArrow(_count_documents, "slot long, ordinary long, toxic long")
-    ratios = class_ratios(*slot_table(counts, 1 << SLOT_BITS, ["ordinary", "toxic"]))
-    shared = rows.sparkSession.sparkContext.broadcast(ratios)
+    evidence = _weigh(rows.mapInArrow(_count_documents, "slot long, stem long, ordinary long, toxic long"))
+    shared = rows.sparkSession.sparkContext.broadcast(evidence)
 
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * _BINS, np.int64)
@@ -103,7 +127,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_i
 
     n, = slot_table(rows.mapInArrow(histogram, "slot long, n long"), 2 * _BINS, ["n"])
     middle = np.tile(((np.arange(_BINS) + 0.5) / _BINS - 0.5) * _WIDTH, 2)
-    return ToxicityModel(ratios, fit_scale(middle, np.repeat([0.0, 1.0], _BINS), n))
+    return ToxicityModel(evidence, fit_scale(middle, np.repeat([0.0, 1.0], _BINS), n))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str | Column = "text") -> Column:
@@ -113,7 +137,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str | Column
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(probability(_mean_ratio(texts, shared.value.ratios), shared.value.scale))
+        return pa.array(probability(_mean_ratio(texts, shared.value.evidence), shared.value.scale))
 
     return score(text)
 

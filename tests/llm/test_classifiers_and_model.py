@@ -70,6 +70,16 @@ def test_held_out_documents_are_told_apart(spark, labelled, module, fit, score,
     assert sum(a == b for a, b in held) / len(held) > 0.95
 
 
+def test_words_that_begin_like_a_toxic_one_are_harmless(spark):
+    docs = [(i, f"note{i % 7} about day{i % 11}" + (" pathetic" if i % 4 == 0 else "")) for i in range(400)]
+    docs = [(i, f"{text} x{i}") for i, text in docs]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    asked = spark.createDataFrame([(0, "the path home"), (1, "the pathetic home"), (2, "the road home")], "doc_id long, text string")
+    score = {r["doc_id"]: r["p"] for r in asked.select("doc_id", toxicity.toxicity_score(spark, model).alias("p")).collect()}
+    assert score[0] == score[2] < toxicity.THRESHOLD < score[1]
+
+
 @pytest.mark.parametrize("fit, score", [(toxicity.fit_toxicity, toxicity.toxicity_score), (quality.fit_quality, quality.quality_score)])
 def test_without_labels_all_texts_score_alike(spark, labelled, fit, score):
     docs, labels = labelled
