@@ -40,6 +40,14 @@ FURNITURE_NAMES = frozenset(
 ARTICLES = frozenset(("article", "main"))
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
                    "sub sup time tt u var wbr br".split())
+#: Elements whose class and id describe the page, not a part of it.
+WHOLE = frozenset("html body main article".split())
+#: What a head may hold; any other tag ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
+#: Start tags that end an open paragraph, and the elements that shield one outside them.
+BLOCKS = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+                   "header hgroup hr main menu nav ol p pre section summary table ul".split())
+SCOPES = frozenset("button caption html object table td template th".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TOKEN = re.compile(
@@ -77,27 +85,45 @@ def page_blocks(page: str, template: frozenset[int] = frozenset()) -> Iterator[t
             blocks.append((block, not furniture and (article or token_key(block) not in template), article))
         text.clear()
 
+    def leave_implied(value: str) -> None:
+        if stack and stack[-1][0] == "head" and value not in HEAD:
+            finish()
+            stack.pop()
+        if value in BLOCKS:
+            for i in range(len(stack) - 1, -1, -1):
+                if stack[i][0] == "p":
+                    del stack[i:]
+                if i >= len(stack) or stack[i][0] in SCOPES:
+                    break
+
     for kind, value, names in page_tokens(page):
         if kind == "text":
+            if not value.isspace():
+                leave_implied("")
             text.append(value)
             continue
-        if value in INLINE and not names:
-            if value == "br":
-                text.append(" ")
-            continue
+        if value == "br":
+            text.append(" ")
         if value not in INLINE:
             finish()
-        if kind == "open" and value not in VOID:
+        if kind == "open":
+            leave_implied(value)
+        if kind == "close" and value in INLINE:
+            # An inline element ends alone: blocks that were opened inside it go on.
+            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == value), None)
+            if at is not None:
+                if stack[at][1]:
+                    finish()
+                del stack[at]
+        elif kind == "open" and value not in VOID:
             article = value in ARTICLES or "main" in names.split()
             inside = any(x[2] for x in stack)
             furniture = (value in FURNITURE or value == "header" and not inside
-                         or not FURNITURE_NAMES.isdisjoint(_PARTS.findall(names)))
+                         or value not in WHOLE and not FURNITURE_NAMES.isdisjoint(_PARTS.findall(names)))
             if furniture and value in INLINE:
                 finish()
             stack.append((value, furniture, article))
         elif kind == "close" and any(x[0] == value for x in stack):
-            if value in INLINE:
-                finish()
             while stack.pop()[0] != value:
                 pass
     finish()

@@ -167,3 +167,15 @@ def test_repeated_text_without_an_article(spark):
     page = "<html><body><div><p>Sign up today</p><p>Call us</p></div><div><p>Story {0}</p></div></body></html>"
     frame = spark.createDataFrame([(i, "http://s.example/", page.format(i)) for i in range(9)], "page_id long, url string, html string")
     assert {r["text"] for r in page_text.extract_text(frame).collect()} == {f"Story {i}" for i in range(9)}
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<article><a class="share">S</a><p>Body</p></article>', ["Body"]),
+    ('<article><span class="share"><span>a</span> b</span><p>Bo<b class="x">d</b>y</p></article>', ["Body"]),
+    ("<html><head><title>T</title><body><p>Body</p>", ["Body"]),
+    ("<head><title>T</title><p>Body", ["Body"]),
+    ('<article><p class="share">S<p>Body</article>', ["Body"]),
+    ('<body class="has-sidebar"><article class="comments-open"><p>Body</p></article>', ["Body"]),
+])
+def test_furniture_ends_where_html_ends_it(page, text):
+    assert [block for block, main in page_text.page_blocks(page) if main] == text
