@@ -5,15 +5,28 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.session import work_dir
 
+_FOLDERS: set[str] = set()
+
 
 def new_folder(df: DataFrame, name: str) -> str:
     """A path for a table of this run below the shared checkpoint folder."""
-    return f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    path = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    _FOLDERS.add(path)
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run got from ``new_folder`` and no longer needs."""
+    if path not in _FOLDERS:
+        raise ValueError(f"{path} was not made by this run")
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    _FOLDERS.discard(path)
 
 
 def stored(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -35,4 +48,3 @@ def slot_table(counts: DataFrame, slots: int, columns: list[str]) -> list[np.nda
         dense[at] = rows.column(name).to_numpy()
         out.append(dense)
     return out
-
