@@ -62,10 +62,11 @@ KEY = ["unitid", "year", "cipcode", "majornum", "awlevel"]
 REVISION_ORDER = ["loaded_at", "ctotalt", "ctotalw", "ctotalm"]
 
 
-def conform(raw: DataFrame) -> DataFrame:
+def conform(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Conformed rows of families 11 and 14 at the four award levels, with
     family, award label, track, four-digit prefix and year. Every delivered
-    row is kept (repeats and revisions included); null counts become 0."""
+    row is kept (repeats and revisions included); null counts become 0. Columns to
+    ``keep`` are passed on as they are."""
     code = F.col("cipcode")
     trimmed = strip_edges(code)
     rows = raw.where(code.isNotNull()).select(
@@ -75,7 +76,7 @@ def conform(raw: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c.lower()).cast("bigint"), F.lit(0).cast("bigint")).alias(c) for c in COUNTS],
         cip_family(code).alias("CIP2"),
         trimmed.alias("_code"),
-        F.col("year").cast("int").alias("year"))
+        F.col("year").cast("int").alias("year"), *keep)
     rows = rows.where(F.col("CIP2").isin(*KEPT_FAMILIES)
                       & F.col("AWLEVEL").isin(*AWARD_LABELS.keys()))
     rows = rows.withColumn("cip4", cip_prefix(F.col("CIPCODE")))
@@ -83,7 +84,7 @@ def conform(raw: DataFrame) -> DataFrame:
         "UNITID", "CIPCODE", "AWLEVEL", *COUNTS, "CIP2",
         lookup(F.col("AWLEVEL"), AWARD_LABELS).alias("award_label"),
         prefix_track(F.col("cip4"), F.col("_code"), TRACKS, FAMILY_FALLBACK, DEFAULT_TRACK).alias("track"),
-        "cip4", "year")
+        "cip4", "year", *keep)
 
 
 def _sum_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -256,6 +257,31 @@ def bachelor_totals_of(current: DataFrame) -> DataFrame:
                       share_pct("CTOTALW", "CTOTALT", positive_only=False).alias("pct_women"))
 
 
+def completions_vintages_of(raw: DataFrame) -> DataFrame:
+    """Bachelor's totals per year and track as they were known at the end of each month that brought
+    a delivery for them, with the change since the month before.
+
+    A programme's last delivery of a month replaces what was known of it, so it changes the totals by the
+    difference to the delivery before. Adding up these changes gives every past state without
+    building any of them again. Only the latest delivery of each programme and month is compared, so a
+    programme that is delivered very often has few rows.
+    """
+    rows = raw.where((F.col("awlevel") == BACHELORS) & cip_family(F.col("cipcode")).isin(*KEPT_FAMILIES)).select(
+        *KEY, *REVISION_ORDER, F.last_day(F.col("loaded_at").cast("date")).alias("as_of")
+    ).withColumn("cipcode", strip_edges(F.col("cipcode")))
+    known = conform(latest_per_key(rows, [*KEY, "as_of"], REVISION_ORDER), keep=("majornum", "as_of"))
+    programme = Window.partitionBy("UNITID", "year", "CIPCODE", "majornum").orderBy("as_of")
+    change = lambda c: (F.col(c) - F.lag(c, 1, 0).over(programme)).alias(c)
+    changes = known.select("year", "track", "as_of", change("CTOTALT"), change("CTOTALW")) \
+        .groupBy("year", "track", "as_of").agg(F.sum("CTOTALT").alias("_total"), F.sum("CTOTALW").alias("_women"))
+    months = Window.partitionBy("year", "track").orderBy("as_of")
+    states = changes.select("year", "track", "as_of", F.sum("_total").over(months).alias("CTOTALT"),
+                            F.sum("_women").over(months).alias("CTOTALW"), "_total", F.row_number().over(months).alias("_month"))
+    return states.select("year", "track", "as_of", "CTOTALT", "CTOTALW",
+                         share_pct("CTOTALW", "CTOTALT", positive_only=False).alias("pct_women"),
+                         F.when(F.col("_month") > 1, F.col("_total")).alias("change_total"))
+
+
 # Delivered column names (any case) of a completions file and their types.
 DELIVERED_COLUMNS = {"unitid": "bigint", "cipcode": "string", "majornum": "int", "awlevel": "int",
                      "ctotalt": "bigint", "ctotalw": "bigint", "ctotalm": "bigint"}
@@ -364,3 +390,7 @@ def completions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def completions_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return completions_revision_log_of(_raw(spark, data_dir))
+
+
+def completions_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return completions_vintages_of(_raw(spark, data_dir))

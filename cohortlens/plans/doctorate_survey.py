@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import lookup
 from cohortlens.operators.harmonize import upper_headers, with_defaults
 from cohortlens.plans import grad_survey
+from cohortlens.operators.calibrate import adjusted_difference
 from cohortlens.operators.estimates import (
     group_ratio,
     weighted_lower_median,
@@ -179,6 +180,22 @@ def approx_weighted_pay_gap_of(doc: DataFrame, tolerance: float = 0.01) -> DataF
     return pay_gap_from_prepared(prepared_of(doc), tolerance)
 
 
+def adjusted_pay_gap_of(doc: DataFrame, min_rows: int = SALARY_WAVE_MIN_ROWS) -> DataFrame:
+    """By how many percent the salaries of employed computing doctorates who are women lie above (below, if negative)
+    those of men per wave, before and after allowing for age, occupation, race and employer sector.
+
+    Logarithms of salaries are compared, so neither gap depends on the unit of money or of the weights.
+    A gap is null where the rows don't determine it, as in a wave with one sex.
+    """
+    rows = _salary_rows(prepared_of(doc)).where(
+        (F.col("SALARYP") > 0) & (F.col("wt") > 0) & ~F.isnan("wt") & F.upper("SEX").isin("F", "M"))
+    gaps = adjusted_difference(rows.withColumn("_log", F.log("SALARYP")), ["year"], "is_woman", "_log", "wt",
+                               ["agegr_num", "occ_num", "race_num", "EMSECDT"], flagged_n="n_women")
+    percent = lambda c: F.lit(100.0) * F.expm1(c)
+    return gaps.where(F.col("n") >= min_rows).select(
+        "year", "n", "n_women", percent("raw").alias("raw_gap_pct"), percent("adjusted").alias("adjusted_gap_pct"))
+
+
 def doctorate_mean_salary_of(doc: DataFrame) -> DataFrame:
     """Weighted mean salary of employed computing doctorates per wave and sex."""
     rows = _computing(prepared_of(doc)).where((F.col("LFSTAT") == 1) & F.col("SALARYP").isNotNull()
@@ -399,6 +416,10 @@ def approx_weighted_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_weighted_pay_gap_of(_doc(spark, data_dir))
 
 
+def adjusted_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adjusted_pay_gap_of(_doc(spark, data_dir))
+
+
 def doctorate_mean_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return doctorate_mean_salary_of(_doc(spark, data_dir))
 

@@ -10,11 +10,11 @@ shuffle of a few hundred group rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions import lookup, number, number_or, strip_edges, whole_number
-from cohortlens.operators.estimates import group_ratio, margin_row, plain_median, weighted_share
+from cohortlens.functions import lookup, number, number_or, share_pct, strip_edges, whole_number
+from cohortlens.operators.estimates import exact_weight, group_ratio, margin_row, plain_median, weighted_share
 from cohortlens.operators.harmonize import (
     alias_candidates,
     first_present,
@@ -109,8 +109,9 @@ def _computing(df: DataFrame) -> DataFrame:
     return df.where(F.col("occ") == COMPUTING_OCCUPATION)
 
 
-def grad_respondents_harmonised_of(grad: DataFrame) -> DataFrame:
-    """One row per respondent and wave with one schema and cleaned codes."""
+def grad_respondents_harmonised_of(grad: DataFrame, keep: dict[str, Column] | None = None) -> DataFrame:
+    """One row per respondent and wave with one schema and cleaned codes. Columns to ``keep`` are added."""
+    keep = keep or {}
     r = grad.select(
         F.col("resp_id"), F.col("wave").alias("year"),
         F.upper(strip_edges(first_present(grad, VARIABLES["sex"]))).alias("_sex"),
@@ -119,7 +120,7 @@ def grad_respondents_harmonised_of(grad: DataFrame) -> DataFrame:
         first_present(grad, VARIABLES["field_ba"]).alias("_field"),
         first_present(grad, VARIABLES["race_eth"]).alias("_race"),
         first_present(grad, VARIABLES["weight"]).alias("_w"),
-        first_present(grad, VARIABLES["salary"]).alias("_salary"))
+        first_present(grad, VARIABLES["salary"]).alias("_salary"), *[c.alias(name) for name, c in keep.items()])
     sex = (F.when(F.col("_sex").isin("F", "2"), F.lit("F"))
            .when(F.col("_sex").isin("M", "1"), F.lit("M")))
     return r.select(
@@ -127,7 +128,7 @@ def grad_respondents_harmonised_of(grad: DataFrame) -> DataFrame:
         _age_band("_age").alias("age_bracket"),
         whole_number("_occ").alias("occupation"), whole_number("_field").alias("field_ba"),
         whole_number("_race").alias("race_eth"), number_or("_w", 1.0).alias("weight"),
-        number("_salary").alias("salary"))
+        number("_salary").alias("salary"), *keep)
 
 
 def share_by_age_of(grad: DataFrame, moe: bool = False) -> DataFrame:
@@ -194,6 +195,61 @@ def share_by_group_and_age_of(grad: DataFrame, group_min: int = GROUP_MIN_ROWS,
     return min_cell(cells, "n", cell_min).select("year", "race", "age_bracket", "n", "pct_women", *extra)
 
 
+def protected_cells_of(grad: DataFrame, group_min: int = GROUP_MIN_ROWS, cell_min: int = CELL_MIN_ROWS) -> DataFrame:
+    """Every race by band cell with computing respondents and whether it may be published.
+
+    Small cells are withheld as in ``share_by_group_and_age_of``. As each band's total is published too, a band's only
+    withheld cell would follow by subtraction. Such a band also withholds its smallest published
+    cell (``secondary``; the first race by name on ties). Withheld cells show no numbers.
+    """
+    cells = weighted_share(_race_age_cells(grad), ["year", "race", "age_bracket"], "_f", "w")
+    group_n = F.sum("n").over(Window.partitionBy("year", "race"))
+    cells = cells.withColumn("_large", (group_n >= group_min) & (F.col("n") >= cell_min)).where(F.col("age_bracket") != UNKNOWN)
+    band = Window.partitionBy("year", "age_bracket")
+    place = F.struct("n", "race")
+    alone = (F.count_if(~F.col("_large")).over(band) == 1) & (place == F.min(F.when(F.col("_large"), place)).over(band))
+    status = F.when(~F.col("_large"), "small").when(alone, "secondary").otherwise("published")
+    shown = lambda c: F.when(F.col("status") == "published", F.col(c)).alias(c)
+    return cells.withColumn("status", status).select(
+        F.col("year").cast("int"), "race", "age_bracket", "status", shown("n"), shown("pct_women"))
+
+
+def career_moves_of(grad: DataFrame) -> DataFrame:
+    """Respondents in computing with what they do in the next wave of the survey: ``stayed`` in computing, ``moved`` to
+    another occupation (or an unknown one), ``not_employed``, or null for those who skip that wave.
+
+    One shuffle by respondent brings all their waves together. Copies of a row count once;
+    respondents without a sex code or age band and those of the last wave are left out.
+    """
+    answers = grad_respondents_harmonised_of(grad, keep={"_status": first_present(grad, VARIABLES["labor_status"])})
+    employed = F.coalesce(number("_status") == 1, F.lit(False))
+    state = F.when(employed & (F.col("occupation") == COMPUTING_OCCUPATION), "stayed").when(employed, "moved").otherwise("not_employed")
+    rows = answers.select("resp_id", "year", "sex", "age_bracket", "weight", state.alias("_state")).repartition("resp_id")
+    copy = F.row_number().over(Window.partitionBy("resp_id", "year").orderBy("sex", "age_bracket", "weight", "_state"))
+    # The waves of the whole survey, a handful, decide which one comes next.
+    waves = F.array(*[F.lit(r[0]).cast("int") for r in sorted(grad.where("wave IS NOT NULL").select("wave").distinct().collect())])
+    panel = Window.partitionBy("resp_id").orderBy("year")
+    later = F.lead(F.struct("year", "_state")).over(panel)
+    rows = rows.withColumn("_copy", copy).where("_copy = 1").select(
+        "*", F.array_min(F.filter(waves, lambda wave: wave > F.col("year"))).alias("next_year"), later.alias("_later"))
+    return rows.where((F.col("_state") == "stayed") & F.col("next_year").isNotNull() & F.col("sex").isNotNull()
+                      & (F.col("age_bracket") != UNKNOWN)).select(
+        "resp_id", "year", "next_year", F.when(F.col("sex") == "F", "Women").otherwise("Men").alias("sex"), "age_bracket", "weight",
+        F.when(F.col("_later.year") == F.col("next_year"), F.col("_later._state")).alias("outcome"))
+
+
+def career_move_shares_of(moves: DataFrame) -> DataFrame:
+    """Per wave, sex and age band: respondents in computing, how many the next wave reached, and the weighted
+    percentages of what those do then. The shares are null unless the followed weight is above 0."""
+    weight = exact_weight("weight")
+    outcomes = {"pct_stayed": "stayed", "pct_moved": "moved", "pct_not_employed": "not_employed"}
+    sums = moves.groupBy("year", "next_year", "sex", "age_bracket").agg(
+        F.count(F.lit(1)).alias("n"), F.count("outcome").alias("n_followed"), F.sum(F.when(F.col("outcome").isNotNull(), weight)).alias("_all"),
+        *[F.coalesce(F.sum(F.when(F.col("outcome") == o, weight)), F.lit(0)).alias(f"_{name}") for name, o in outcomes.items()])
+    return sums.select("year", "next_year", "sex", "age_bracket", "n", "n_followed",
+                       *[share_pct(f"_{name}", "_all").alias(name) for name in outcomes])
+
+
 def share_cells_of(grad: DataFrame, moe: bool = False) -> DataFrame:
     """The cells that ``share_by_age_of`` and ``share_by_group_and_age_of``
     publish, in one table (``table``, ``year``, ``race``, ``age_bracket``, ``n``,

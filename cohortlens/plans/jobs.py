@@ -128,6 +128,26 @@ def grad_survey_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     }, folder)
 
 
+def protected_release_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the race by age table of women in computing so that no withheld cell follows from published totals: ``public``
+    has the published cells only; ``release_status`` is for internal use and names the withheld ones. Returns the latter."""
+    folder = f"{output_root(spark, out_dir)}/protected_release"
+    cells, _ = materialize(grad_survey.protected_cells_of(read_table(spark, data_dir, grad_survey.TABLE)))
+    _publish(spark, {"public": cells.where(F.col("status") == "published").drop("status"), "release_status": cells}, folder)
+    return spark.read.parquet(f"{folder}/release_status")
+
+
+def career_moves_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow graduates in computing to the next wave. Publishes ``respondents`` (one row for each respondent and pair of
+    waves, by wave), ``followed`` (those that the next wave reached) and ``career_moves``; returns the last."""
+    folder = f"{output_root(spark, out_dir)}/career_moves"
+    moves = grad_survey.career_moves_of(read_table(spark, data_dir, grad_survey.TABLE))
+    moves = spark.read.parquet(write_parquet(moves, f"{folder}/respondents", ["year"], whole=True))
+    _publish(spark, {"followed": moves.where(F.col("outcome").isNotNull()),
+                     "career_moves": grad_survey.career_move_shares_of(moves)}, folder)
+    return spark.read.parquet(f"{folder}/career_moves")
+
+
 def doctorate_survey_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the source choice, the prepared respondents and six analyses of
     the doctorate survey; return the manifest.
