@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.labelled import fit_scale, held_out, probability, training_rows
 from cohortlens.llm.storage import slot_table
-from cohortlens.llm.words import ALPHANUMERIC, find_words
+from cohortlens.llm.words import ALPHANUMERIC, find_words, slices
 
 #: Words, and their stems, are hashed to so many slots; that bounds the model at 48 MB.
 SLOT_BITS = 22
@@ -35,6 +35,9 @@ DISCOUNT = 0.5
 RELIABLE = 3.0
 THRESHOLD = 0.3
 
+#: Bytes of text that are counted or scored at a time.
+SLICE_BYTES = 2_000_000
+
 _BINS = 2000
 _WIDTH = 10.0
 
@@ -62,7 +65,7 @@ def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents of each label by the words they hold: one row per word and task."""
     counts, stem = np.zeros((2, 1 << SLOT_BITS), np.int32), np.zeros(1 << SLOT_BITS, np.int32)
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, SLICE_BYTES)):
         slots, stems, bounds = _slots(batch.column("text"))
         np.maximum.at(stem, slots, stems.astype(np.int32))
         doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
@@ -83,14 +86,16 @@ def _weigh(counts: DataFrame) -> Evidence:
     words[slot] = class_ratios(ordinary, toxic)
     weights[slot] = DISCOUNT / (ordinary + toxic)
     forms = [np.bincount(stem[n > 0], minlength=1 << SLOT_BITS) for n in (ordinary, toxic)]
-    return Evidence(words, weights, np.where(forms[0] + forms[1] > 0, class_ratios(*forms), np.float32(0)))
+    stems, seen = np.zeros(1 << SLOT_BITS, np.float32), np.flatnonzero(forms[0] + forms[1])
+    stems[seen] = class_ratios(forms[0][seen], forms[1][seen], len(stems) - len(seen))
+    return Evidence(words, weights, stems)
 
 
-def class_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Log ratio of the two smoothed models for every word or stem."""
+def class_ratios(ordinary: np.ndarray, toxic: np.ndarray, unseen: int = 0) -> np.ndarray:
+    """Log ratio of the two smoothed models for every word or stem, beside which there are ``unseen`` others."""
     if not ordinary.any() or not toxic.any():
         return np.zeros(len(ordinary), np.float32)
-    shared = (ordinary + toxic + 1e-3) / (ordinary + toxic + 1e-3).sum()
+    shared = (ordinary + toxic + 1e-3) / ((ordinary + toxic + 1e-3).sum() + 1e-3 * unseen)
     toxic_p, ordinary_p = ((np.maximum(n - DISCOUNT, 0) + np.minimum(n, DISCOUNT).sum() * shared) / n.sum()
                            for n in (toxic, ordinary))
     ratio = np.log(toxic_p) - np.log(ordinary_p)
@@ -100,10 +105,13 @@ def class_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def _mean_ratio(texts: pa.Array, evidence: Evidence) -> np.ndarray:
-    slots, stems, bounds = _slots(texts)
-    ratios = evidence.words[slots] + evidence.weights[slots] * evidence.stems[stems]
-    total = np.concatenate([[0.0], np.cumsum(ratios, dtype=np.float64)])
-    return (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
+    means = [np.zeros(0)]
+    for part in slices(texts, SLICE_BYTES):
+        slots, stems, bounds = _slots(part)
+        ratios = evidence.words[slots] + evidence.weights[slots] * evidence.stems[stems]
+        total = np.concatenate([[0.0], np.cumsum(ratios, dtype=np.float64)])
+        means.append((total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(np.diff(bounds), 1))
+    return np.concatenate(means)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str = "doc_id",

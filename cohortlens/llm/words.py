@@ -10,6 +10,7 @@ words of letters and digits. A-Z is lower-cased in both.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -81,6 +82,16 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def slices(texts: pa.Array | pa.RecordBatch, size: int, column: int = 0) -> Iterator[pa.Array | pa.RecordBatch]:
+    """The texts, or the rows of a batch with texts in ``column``, cut after every ``size`` bytes of text."""
+    lengths = pc.binary_length(texts.column(column) if isinstance(texts, pa.RecordBatch) else texts)
+    part = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for start, stop in zip(cuts[:-1], cuts[1:]):
+        if stop > start:
+            yield texts.slice(start, stop - start)
+
+
 def find_words(column: pa.Array, word_bytes: np.ndarray = BETWEEN_SPACES, prefix: int = 0) -> Words:
     """Find and hash all words of a text column. With ``prefix`` a word's hash
     covers its first so many characters only."""
