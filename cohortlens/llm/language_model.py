@@ -21,13 +21,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import stored
-from cohortlens.llm.words import find_words, mix
+from cohortlens.llm.words import find_words, mix, slices
 
 #: Share of all tokens from which on a word is broadcast instead of asked for.
 MIN_SHARE = 2.5e-7
@@ -37,10 +36,14 @@ BITS_PER_ENTRY = 14
 PROBES = 7
 DISCOUNT = 0.75
 #: Tokens that a task counts before it hands on their sums.
-COUNTED_TOKENS = 4_000_000
+COUNTED_TOKENS = 1_500_000
 #: Bytes of training text for each shard of the filter, and of text scored at a time.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 CHUNK_BYTES = 8_000_000
+#: Bytes of answers that a task hands on at a time.
+ANSWER_BYTES = 4_000_000
+#: Bytes of text whose words are found at a time while counting.
+SLICE_BYTES = 2_000_000
 
 #: The end of a text is a token of its own, and what the first word follows.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -142,21 +145,16 @@ def _starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[:len(values)])
 
 
-def _by_shard(hashes: np.ndarray, shards: int, *columns: np.ndarray) -> list[list[bytes]]:
-    """The bytes of the columns for each shard; ``hashes`` are sorted."""
+def _cuts(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard begins among sorted hashes, and their end."""
     edges = np.array([-(-(i << 64) // shards) for i in range(shards)], np.uint64)
-    cuts = np.append(np.searchsorted(hashes, edges), len(hashes))
-    return [[c[a:b].tobytes() for c in columns] for a, b in zip(cuts[:-1], cuts[1:])]
+    return np.append(np.searchsorted(hashes, edges), len(hashes))
 
 
-def _slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The batches cut after every ``CHUNK_BYTES`` of text."""
-    for batch in batches:
-        if batch.num_rows:
-            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-            cuts = np.append(_starts(size // CHUNK_BYTES), batch.num_rows)
-            for start, stop in zip(cuts[:-1], cuts[1:]):
-                yield batch.slice(start, stop - start)
+def _by_shard(hashes: np.ndarray, shards: int, *columns: np.ndarray) -> list[list[bytes]]:
+    """The bytes of the columns for each shard; ``hashes`` are sorted."""
+    cuts = _cuts(hashes, shards)
+    return [[c[a:b].tobytes() for c in columns] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def _sum_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -165,20 +163,29 @@ def _sum_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Re
 
     def summed() -> pa.RecordBatch:
         before, word = (np.concatenate(x) for x in zip(*held))
+        held.clear()
         pairs = _pair_hashes(before, word)
         order = np.argsort(pairs)
         first = _starts(pairs[order])
-        one = order[first]
-        parts = _by_shard(pairs[one], shards, before[one], word[one], np.diff(first, append=len(order)).astype(np.uint32))
+        one, counts = order[first], np.diff(first, append=len(order)).astype(np.uint32)
+        del order, first
+        cuts = _cuts(pairs[one], shards)
+        before, word = before[one], word[one]
+        del pairs, one
+        parts = []
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            # Pairs with the same first word come together, which the shuffle can compress.
+            near = np.argsort(before[start:stop]) + start
+            parts.append([before[near].tobytes(), word[near].tobytes(), counts[near].tobytes()])
         return pa.RecordBatch.from_arrays([pa.array(range(shards), pa.int32()), pa.array(parts, pa.list_(pa.binary()))], ["shard", "parts"])
 
-    for part in _slices(batches, 0):
+    for part in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
         hashes, bounds = text_tokens(part.column(0))
         held.append((_previous(hashes, bounds, END), hashes))
         size += len(hashes)
         if size >= COUNTED_TOKENS:
             yield summed()
-            held, size = [], 0
+            size = 0
     if held:
         yield summed()
 
@@ -264,7 +271,7 @@ def _messages(rows: list[tuple], ids: pa.DataType) -> pa.RecordBatch:
 def _ask(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     """Each chunk of texts as one row of its tokens, and what it asks each shard."""
     chunk = TaskContext.get().partitionId() << 36
-    for part in _slices(batches, 1):
+    for part in (part for batch in batches for part in slices(batch, CHUNK_BYTES, 1)):
         hashes, bounds = text_tokens(part.column(1))
         words, tokens = np.unique(hashes, return_inverse=True)
         rare = words[_find(words, model.words) < 0]
@@ -290,14 +297,18 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A shard's words and filter come before the questions."""
     current, packed, table, pairs = None, [], None, None
     for batch in batches:
-        rows = []
+        rows, size = [], 0
         shards, chunks = (batch.column(i).to_pylist() for i in (0, 1))
         for shard, chunk, parts, ids in zip(shards, chunks, batch.column(2), batch.column(3)):
             if shard != current:
                 current, packed, table, pairs = shard, [], None, None
+            if size >= ANSWER_BYTES:
+                yield _messages(rows, batch.column(3).type.value_type)
+                rows, size = [], 0
             parts = parts.as_py()
             if ids.is_valid:
                 rows.append((-1, chunk, parts, ids.values))
+                size += sum(map(len, parts))
             elif chunk == _WORDS:
                 packed.append(parts)
             elif chunk == _FILTER:
@@ -312,6 +323,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 n, rest = (np.where(at >= 0, np.append(x, other)[at], other) for x, other in ((table[1], 0), (table[2], 1.0)))
                 steps = pairs.find(asked) if pairs else np.zeros(len(asked), np.uint8)
                 rows.append((shard, chunk, [n.tobytes(), rest.tobytes(), steps.tobytes()], None))
+                size += 16 * len(n) + len(steps)
         yield _messages(rows, batch.column(3).type.value_type)
 
 
