@@ -50,6 +50,10 @@ END = np.uint64(0x5851F42D4C957F2D)
 
 _WORDS, _FILTER = -2, -1
 
+#: The filter is asked by 48 bits of a pair's hash, which pairs share far less often than the filter errs.
+#: Pairs are counted by the whole hash, as the words' exact counts come from them.
+_ASKED = np.uint64(0xFFFFFFFFFFFF0000)
+
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of the texts with an end after each, and the range of each text."""
@@ -105,6 +109,20 @@ def _pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers for a message: all first bytes, then all second ones and so on, compressed."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True) if len(values) else b""
+
+
+def _unpack(message: bytes, kind: type) -> np.ndarray:
+    if not message:
+        return np.zeros(0, kind)
+    count, size = int.from_bytes(message[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(message[8:], count * size, "zstd"), np.uint8).reshape(size, count)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _previous(tokens: np.ndarray, bounds: np.ndarray, end: int | np.uint64) -> np.ndarray:
     """The token before each one; the first of a text follows ``end``."""
     before = np.empty_like(tokens)
@@ -154,7 +172,7 @@ def _cuts(hashes: np.ndarray, shards: int) -> np.ndarray:
 def _by_shard(hashes: np.ndarray, shards: int, *columns: np.ndarray) -> list[list[bytes]]:
     """The bytes of the columns for each shard; ``hashes`` are sorted."""
     cuts = _cuts(hashes, shards)
-    return [[c[a:b].tobytes() for c in columns] for a, b in zip(cuts[:-1], cuts[1:])]
+    return [[_pack(c[a:b]) for c in columns] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def _sum_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -169,7 +187,7 @@ def _sum_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Re
         first = _starts(pairs[order])
         one, counts = order[first], np.diff(first, append=len(order)).astype(np.uint32)
         del order, first
-        cuts = _cuts(pairs[one], shards)
+        cuts = _cuts(pairs[one] & _ASKED, shards)
         before, word = before[one], word[one]
         del pairs, one
         parts = []
@@ -205,7 +223,7 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         words, at = np.unique(np.concatenate([word[one], before[one]]), return_inverse=True)
         sums = [words, np.bincount(at[:len(one)], n, len(words)), np.bincount(at[len(one):], taken, len(words))]
         return pa.RecordBatch.from_arrays(
-            [pa.array([current], pa.int32()), pa.array([PairFilter.build(pairs[one], n).bits.tobytes()], pa.binary()),
+            [pa.array([current], pa.int32()), pa.array([PairFilter.build(pairs[one] & _ASKED, n).bits.tobytes()], pa.binary()),
              pa.array([[x.tobytes() for x in sums]], pa.list_(pa.binary()))], ["shard", "bits", "words"])
 
     for batch in batches:
@@ -253,7 +271,7 @@ def _chunk_pairs(tokens: np.ndarray, bounds: np.ndarray, words: np.ndarray) -> n
 
 def _ordered_pairs(pairs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct pairs, and the order that sorts them."""
-    hashes = _pair_hashes(words[pairs >> 32], words[pairs & 0xFFFFFFFF])
+    hashes = _pair_hashes(words[pairs >> 32], words[pairs & 0xFFFFFFFF]) & _ASKED
     return hashes, np.argsort(hashes, kind="stable")
 
 
@@ -278,7 +296,7 @@ def _ask(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa
         pairs, order = _ordered_pairs(np.unique(_chunk_pairs(tokens, bounds, words)), words)
         asked = zip(_by_shard(rare, model.shards, rare), _by_shard(pairs[order], model.shards, pairs[order]))
         rows = [(shard, chunk, [*a, *b], None) for shard, (a, b) in enumerate(asked) if a[0] or b[0]]
-        rows.append((chunk % model.shards, chunk, [words.tobytes(), tokens.astype(np.uint32).tobytes(), bounds.tobytes()], part.column(0)))
+        rows.append((chunk % model.shards, chunk, [_pack(words), _pack(tokens.astype(np.uint32)), _pack(bounds)], part.column(0)))
         yield _messages(rows, part.column(0).type)
         chunk += 1
 
@@ -315,21 +333,22 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pairs = PairFilter(np.frombuffer(parts[0], np.uint8))
             else:
                 if table is None:
-                    table = [np.frombuffer(b"".join(p[i] for p in packed), kind) for i, kind in enumerate((np.uint64, np.int64, np.float64))]
+                    table = [np.concatenate([np.zeros(0, kind), *[_unpack(p[i], kind) for p in packed]]) for i, kind in enumerate((np.uint64, np.int64, np.float64))]
                     order, packed = np.argsort(table[0]), []
                     table = [x[order] for x in table]
-                words, asked = (np.frombuffer(p, np.uint64) for p in parts)
+                words, asked = (_unpack(p, np.uint64) for p in parts)
                 at = _find(words, table[0])
                 n, rest = (np.where(at >= 0, np.append(x, other)[at], other) for x, other in ((table[1], 0), (table[2], 1.0)))
                 steps = pairs.find(asked) if pairs else np.zeros(len(asked), np.uint8)
-                rows.append((shard, chunk, [n.tobytes(), rest.tobytes(), steps.tobytes()], None))
+                rows.append((shard, chunk, [_pack(n), _pack(rest), _pack(steps)], None))
                 size += 16 * len(n) + len(steps)
         yield _messages(rows, batch.column(3).type.value_type)
 
 
 def _score_chunk(ids: pa.Array, parts: list[bytes], answers: list[list[bytes]], model: LanguageModel) -> pa.RecordBatch:
-    words, tokens, bounds = (np.frombuffer(p, kind) for p, kind in zip(parts, (np.uint64, np.uint32, np.int64)))
-    n, rest, steps = (np.frombuffer(b"".join(a[i] for a in answers), kind) for i, kind in enumerate((np.int64, np.float64, np.uint8)))
+    words, tokens, bounds = (_unpack(p, kind) for p, kind in zip(parts, (np.uint64, np.uint32, np.int64)))
+    n, rest, steps = (np.concatenate([np.zeros(0, kind), *[_unpack(a[i], kind) for a in answers]])
+                      for i, kind in enumerate((np.int64, np.float64, np.uint8)))
     at = _find(words, model.words)
     counts, rests = np.zeros(len(words), np.int64), np.ones(len(words))
     counts[at >= 0], rests[at >= 0] = model.counts[at[at >= 0]], model.rests[at[at >= 0]]
