@@ -6,7 +6,8 @@ per programme key, ties to larger counts); other parts aren't read or written, a
 earlier deliveries are never read again.
 
 Each part has two slots. A merge reads the part and writes the slot that isn't
-in use, and the slot with the newest batch counts. A merge that is stopped leaves
+in use, and the slot with the higher number counts. Numbers go on from what is stored, so
+the state also outlives a query checkpoint that was lost or made anew. A merge that is stopped leaves
 the part as it was, and one that is repeated gives the same rows, so the query can be
 stopped and restarted at any point. Source offsets are kept in the query checkpoint.
 """
@@ -37,13 +38,13 @@ def _paths(home: str) -> dict[str, str]:
 
 
 def _slots(spark: SparkSession, home: str, wanted: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """The stored rows of the ``wanted`` parts, and the newest batch and slot of each part."""
+    """The stored rows of the ``wanted`` parts, and the newest slot of each part with its number (``batch``)."""
     rows = spark.read.schema(STATE_SCHEMA).parquet(_paths(home)["current"])
     rows = rows if wanted is None else rows.where(wanted)
     return rows, rows.groupBy("year", "part").agg(F.max("batch").alias("batch"), F.max_by("slot", "batch").alias("slot"))
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, home: str) -> None:
+def apply_batch(spark: SparkSession, batch: DataFrame, home: str) -> None:
     """Merge one micro-batch of deliveries into the parts of the current state that it touches."""
     make_folder(spark, _paths(home)["current"])
     part = F.pmod(F.hash("unitid"), F.lit(PARTS)).alias("part")
@@ -59,9 +60,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, home: str)
         # A slot that was replaced holds older revisions only, which lose against the newer ones.
         merged = completions.latest_per_key(rows.unionByName(stored.select(*COLUMNS, "part")),
                                             [*completions.KEY, "part"], completions.REVISION_ORDER)
-        used = F.broadcast(newest.select(F.col("year").alias("_year"), F.col("part").alias("_part"), F.col("slot").alias("_slot")))
+        used = F.broadcast(newest.select(F.col("year").alias("_year"), F.col("part").alias("_part"), F.col("slot").alias("_slot"),
+                                         F.col("batch").alias("_batch")))
         placed = merged.join(used, F.col("year").eqNullSafe(F.col("_year")) & (F.col("part") == F.col("_part")), "left")
-        write_parquet(placed.select(*COLUMNS, F.lit(int(batch_id)).cast("long").alias("batch"), "part",
+        write_parquet(placed.select(*COLUMNS, (F.coalesce("_batch", F.lit(-1)) + 1).cast("long").alias("batch"), "part",
                                     F.coalesce(1 - F.col("_slot"), F.lit(0)).alias("slot")).repartition("year", "part"),
                       _paths(home)["current"], ["year", "part", "slot"])
     finally:
@@ -74,7 +76,7 @@ def run(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None =
     home = stream_home(spark, JOB, data_dir)
     source = stream_table(spark, data_dir, completions.TABLE, max_files_per_trigger)
     query = (source.writeStream
-             .foreachBatch(lambda df, bid: apply_batch(spark, df, bid, home))
+             .foreachBatch(lambda df, _: apply_batch(spark, df, home))
              .option("checkpointLocation", _paths(home)["checkpoint"])
              .trigger(availableNow=True)
              .start())

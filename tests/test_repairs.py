@@ -59,23 +59,23 @@ SCHEMA = ("unitid long, year int, cipcode string, majornum int, awlevel int, cto
 
 def test_unreadable_state_stops_the_batch(spark, scratch):
     batch = spark.createDataFrame([(1, 2020, "11.0101", 1, 5, 3, 1, 2, None)], SCHEMA)
-    stream.apply_batch(spark, batch.limit(0), 0, scratch)
-    stream.apply_batch(spark, batch, 1, scratch)
+    stream.apply_batch(spark, batch.limit(0), scratch)
+    stream.apply_batch(spark, batch, scratch)
     assert spark.read.parquet(f"{scratch}/current").count() == 1
     [folder] = glob.glob(f"{scratch}/current/year=2020/part=*/slot=0")
     with open(f"{folder}/broken.parquet", "w") as file:
         file.write("not a table")
     with pytest.raises(Exception):
-        stream.apply_batch(spark, batch, 2, scratch)
+        stream.apply_batch(spark, batch, scratch)
 
 
 def test_batch_rewrites_only_its_own_parts(spark, scratch):
     first = spark.createDataFrame([(i, 2020, "11.0101", 1, 5, 3, 1, 2, None) for i in range(100)], SCHEMA)
-    stream.apply_batch(spark, first, 0, scratch)
+    stream.apply_batch(spark, first, scratch)
     parts = set(glob.glob(f"{scratch}/current/year=2020/part=*"))
     revision = spark.createDataFrame([(7, 2020, "11.0101", 1, 5, 9, 4, 5, None)], SCHEMA)
-    for batch_id in (1, 1, 2):  # the second one is repeated, as after a stop
-        stream.apply_batch(spark, revision, batch_id, scratch)
+    for _ in range(3):  # repeated, as after a stop
+        stream.apply_batch(spark, revision, scratch)
         rewritten = glob.glob(f"{scratch}/current/year=2020/part=*/slot=1")
         assert len(rewritten) == 1 and len(parts) == stream.PARTS
         state = {r["unitid"]: r["ctotalt"] for r in stream.current_state(spark, scratch).collect()}

@@ -45,6 +45,22 @@ def test_completions_stream_restarts_without_loss_or_duplicates(spark, odd_dir):
           completions.bachelor_totals_of(completions.completions_upsert_of(raw)))
 
 
+def test_deliveries_count_after_a_lost_checkpoint(spark, sf_tiny):
+    src = os.path.join(sf_tiny, "completions.parquet")
+    inbox = tempfile.mkdtemp(prefix="cohortlens-inbox-")
+    _deliver(src, inbox, "completions", 4, 4)
+    home = completions_stream.run(spark, inbox, max_files_per_trigger=1)
+    os.rename(f"{home}/checkpoint", f"{home}/lost")
+    newer = spark.read.parquet(src).selectExpr(
+        "unitid", "year", "cipcode", "majornum", "awlevel", "ctotalt + 1000 AS ctotalt", "ctotalw", "ctotalm",
+        "loaded_at + INTERVAL 900 DAYS AS loaded_at").toPandas()
+    pq.write_table(pa.Table.from_pandas(newer, schema=pq.read_schema(src), preserve_index=False),
+                   os.path.join(inbox, "completions.parquet", "a-newer.parquet"))
+    completions_stream.run(spark, inbox, max_files_per_trigger=1)
+    everything = spark.read.parquet(os.path.join(inbox, "completions.parquet"))
+    _same(completions_stream.current_state(spark, home), completions.completions_upsert_of(everything))
+
+
 def test_late_older_delivery_changes_nothing(spark, sf_tiny):
     src = os.path.join(sf_tiny, "completions.parquet")
     inbox = tempfile.mkdtemp(prefix="cohortlens-inbox-")
