@@ -21,7 +21,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), wh
 
     Only the partitions present in ``df`` are replaced, unless ``whole`` asks for
     the whole table to be. A table that is replaced as a whole is first written to
-    the shared work folder.
+    the shared work folder, and that copy is deleted once the table is complete. After a stop
+    in between, the copy is what is left of it.
     """
     if partition_by and not whole:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
@@ -31,6 +32,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), wh
     df.write.partitionBy(*partition_by).parquet(staged)
     (spark.read.schema(df.schema).parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))
+    place = spark._jvm.org.apache.hadoop.fs.Path(staged)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
     return path
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import share_pct, whole_number
 from cohortlens.plans import enrollment, grad_survey
-from cohortlens.session import input_tag
+from cohortlens.session import input_tag, work_dir
 from cohortlens.sources.sinks import write_parquet
 from cohortlens.streaming import completions as stream
 
@@ -82,6 +82,16 @@ def test_batch_rewrites_only_its_own_parts(spark, scratch):
         assert state == {i: 9 if i == 7 else 3 for i in range(100)}
 
 
+def test_staged_copies_are_deleted_after_the_write(spark, scratch):
+    staged = lambda: set(glob.glob(f"{work_dir(spark).removeprefix('file:')}/staged-*"))
+    before = staged()
+    df = spark.range(5)
+    for _ in range(2):
+        write_parquet(df, f"{scratch}/table")
+        df = spark.read.parquet(f"{scratch}/table")
+    assert df.count() == 5 and staged() == before
+
+
 def test_input_tag_of_a_store_path_is_fixed(monkeypatch, tmp_path):
     tag = input_tag("s3a://bucket/data")
     monkeypatch.chdir(tmp_path)
