@@ -37,6 +37,13 @@ FURNITURE_NAMES = frozenset(
     "ad ads adv advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header masthead menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
+#: Words that say where or how furniture stands, not what it is: ``site-header`` is a
+#: header of the site, but ``entry-header`` holds a title and ``share-price`` a number.
+PLACE_NAMES = frozenset(
+    "area bar block bottom box button buttons col column container content form group icons inner item left links list main "
+    "mobile outer page posts primary right secondary section site slot top unit wrap wrapper".split())
+#: Words that make a header one of the text below it.
+TEXT_NAMES = frozenset("article entry post story".split())
 ARTICLES = frozenset(("article", "main"))
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
                    "sub sup time tt u var wbr br".split())
@@ -50,9 +57,11 @@ BLOCKS = frozenset("address article aside blockquote center details dialog dir d
 SCOPES = frozenset("button caption html object table td template th".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Marks that never end reach to the end of the page, as in browsers. So every match
+# succeeds where it starts, and reading takes time in proportion to the page.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*+(?:>|\Z).*?(?:</\1\b[^>]*+(?:>|\Z)|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
 _PARTS = re.compile(r"[a-z]+")
@@ -73,28 +82,100 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str]]:
         yield "text", page[at:], ""
 
 
+def names_furniture(names: str, inside: bool) -> bool:
+    """Whether one of an element's names is that of page furniture. A name of several
+    words must consist of furniture and place words. A header inside an article is part of it."""
+    for name in names.split():
+        words = set(_PARTS.findall(name))
+        found = words & FURNITURE_NAMES
+        if inside:
+            found.discard("header")
+        if found and words <= FURNITURE_NAMES | PLACE_NAMES:
+            return True
+    return False
+
+
+class _OpenElements:
+    """The elements that are open at a place of a page.
+
+    Each block element knows whether it lies in furniture or in an article, and where
+    the paragraph that a new block would end is, so no step searches all open elements.
+    Inline elements end alone, or with the block that they were opened in.
+    """
+
+    def __init__(self) -> None:
+        self.blocks: list[tuple[str, bool, bool, int, list]] = [("", False, False, -1, [])]
+        self._open: Counter[str] = Counter()
+        self._inline: dict[str, list[list[bool]]] = defaultdict(list)
+        self._inline_furniture = 0
+
+    @property
+    def furniture(self) -> bool:
+        return self.blocks[-1][1] or self._inline_furniture > 0
+
+    @property
+    def article(self) -> bool:
+        return self.blocks[-1][2]
+
+    def push(self, tag: str, furniture: bool, article: bool) -> None:
+        _, outer_furniture, outer_article, paragraph, _ = self.blocks[-1]
+        paragraph = len(self.blocks) if tag == "p" else -1 if tag in SCOPES else paragraph
+        self.blocks.append((tag, furniture or outer_furniture, article or outer_article, paragraph, []))
+        self._open[tag] += 1
+
+    def push_inline(self, tag: str, furniture: bool) -> None:
+        element = [True, furniture]
+        self._inline[tag].append(element)
+        self.blocks[-1][4].append(element)
+        self._inline_furniture += furniture
+
+    def _end(self, element: list[bool]) -> None:
+        self._inline_furniture -= element[0] and element[1]
+        element[0] = False
+
+    def cut(self, length: int) -> None:
+        """Close blocks until ``length`` are left."""
+        while len(self.blocks) > length:
+            tag, *_, inline = self.blocks.pop()
+            self._open[tag] -= 1
+            for element in inline:
+                self._end(element)
+
+    def close(self, tag: str) -> None:
+        if self._open[tag]:
+            while self.blocks[-1][0] != tag:
+                self.cut(len(self.blocks) - 1)
+            self.cut(len(self.blocks) - 1)
+
+    def inline_to_close(self, tag: str) -> list[bool] | None:
+        """The innermost open inline element of this name."""
+        elements = self._inline[tag]
+        while elements and not elements[-1][0]:
+            elements.pop()
+        return elements.pop() if elements else None
+
+    def close_inline(self, element: list[bool]) -> None:
+        self._end(element)
+
+
 def page_blocks(page: str, template: frozenset[int] = frozenset()) -> Iterator[tuple[str, bool]]:
     """The text blocks of a page with white space tidied, and whether each is main text."""
-    stack: list[tuple[str, bool, bool]] = []
+    opened = _OpenElements()
     blocks, text = [], []
 
     def finish() -> None:
         block = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         if block:
-            furniture, article = (any(x[i] for x in stack) for i in (1, 2))
-            blocks.append((block, not furniture and (article or token_key(block) not in template), article))
+            article = opened.article
+            blocks.append((block, not opened.furniture and (article or token_key(block) not in template), article))
         text.clear()
 
     def leave_implied(value: str) -> None:
-        if stack and stack[-1][0] == "head" and value not in HEAD:
+        if opened.blocks[-1][0] == "head" and value not in HEAD:
             finish()
-            stack.pop()
-        if value in BLOCKS:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == "p":
-                    del stack[i:]
-                if i >= len(stack) or stack[i][0] in SCOPES:
-                    break
+            opened.cut(len(opened.blocks) - 1)
+        if value in BLOCKS and opened.blocks[-1][3] >= 0:
+            opened.cut(opened.blocks[-1][3])
 
     for kind, value, names in page_tokens(page):
         if kind == "text":
@@ -104,28 +185,31 @@ def page_blocks(page: str, template: frozenset[int] = frozenset()) -> Iterator[t
             continue
         if value == "br":
             text.append(" ")
-        if value not in INLINE:
+        inline = value in INLINE
+        if not inline:
             finish()
         if kind == "open":
             leave_implied(value)
-        if kind == "close" and value in INLINE:
-            # An inline element ends alone: blocks that were opened inside it go on.
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == value), None)
-            if at is not None:
-                if stack[at][1]:
+            if value in VOID:
+                continue
+            inside = opened.article
+            furniture = value not in WHOLE and names_furniture(names, inside)
+            if inline:
+                if furniture:
+                    finish()
+                opened.push_inline(value, furniture)
+                continue
+            if value == "header" and not inside and TEXT_NAMES.isdisjoint(_PARTS.findall(names)):
+                furniture = True
+            opened.push(value, furniture or value in FURNITURE, value in ARTICLES or "main" in names.split())
+        elif inline:
+            element = opened.inline_to_close(value)
+            if element:
+                if element[1]:
                     finish()
-                del stack[at]
-        elif kind == "open" and value not in VOID:
-            article = value in ARTICLES or "main" in names.split()
-            inside = any(x[2] for x in stack)
-            furniture = (value in FURNITURE or value == "header" and not inside
-                         or value not in WHOLE and not FURNITURE_NAMES.isdisjoint(_PARTS.findall(names)))
-            if furniture and value in INLINE:
-                finish()
-            stack.append((value, furniture, article))
-        elif kind == "close" and any(x[0] == value for x in stack):
-            while stack.pop()[0] != value:
-                pass
+                opened.close_inline(element)
+        else:
+            opened.close(value)
     finish()
     has_article = any(inside and main for _, main, inside in blocks)
     for block, main, inside in blocks:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -176,6 +177,29 @@ def test_repeated_text_without_an_article(spark):
     ("<head><title>T</title><p>Body", ["Body"]),
     ('<article><p class="share">S<p>Body</article>', ["Body"]),
     ('<body class="has-sidebar"><article class="comments-open"><p>Body</p></article>', ["Body"]),
+    ('<p><span class="share">S<p>Body', ["Body"]),
+    ('<a class="share"><div>S</div></a><table><p>Body<td>cell', ["Body", "cell"]),
+    ('<p title="a > b">Body <a href=x?a=b>link</a>', ["Body link"]),
 ])
 def test_furniture_ends_where_html_ends_it(page, text):
     assert [block for block, main in page_text.page_blocks(page) if main] == text
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<article><header class="entry-header"><h1>Title</h1></header><p>Body</p></article>', ["Title", "Body"]),
+    ('<header class="site-header">Site</header><div><header class="entry-header"><h1>Title</h1></header><p>Body</p></div>', ["Title", "Body"]),
+    ('<article><h2 class="related-work">Related work</h2><p class="share-price">5</p><div class="share-buttons">S</div></article>',
+     ["Related work", "5"]),
+    ('<div id="cookie-banner">C</div><p>Body</p><div class="comments-area">First!</div>', ["Body"]),
+])
+def test_names_count_as_a_whole(page, text):
+    assert [block for block, main in page_text.page_blocks(page) if main] == text
+
+
+@pytest.mark.parametrize("mark", ["<a ", "<div>", "<b>", '<a "', "<script ", "<! ", "<p><b>", '<a href="', "</div><div><b></i>"])
+def test_marks_that_never_end_take_time_in_proportion(mark):
+    def seconds(size):
+        start = time.process_time()
+        assert not list(page_text.page_blocks(mark * (size // len(mark))))
+        return time.process_time() - start
+    assert seconds(1_000_000) < 20 * seconds(100_000) + 1
