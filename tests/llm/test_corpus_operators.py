@@ -47,10 +47,26 @@ def test_exact_copies(spark, texts):
     assert exact_copies.drop_copies(_docs(spark, [])).count() == 0
 
 
-def test_overfull_buckets_are_split(spark, texts):
-    index = exact_copies.build_index(_docs(spark, [str(i) for i in range(900)]), bucket_entries=5)
-    assert index.groupBy("bucket").count().agg({"count": "max"}).first()[0] <= 5
-    assert index.count() == 900
+def test_overfull_buckets_are_split(spark):
+    keys = spark.range(900).select(exact_copies.F.xxhash64("id").alias("key"))
+    directory = exact_copies.bucket_directory(keys, bucket_rows=5)
+    held = keys.withColumn("cell", exact_copies._cell()).join(directory, "cell").groupBy("bucket", "lanes").count().collect()
+    assert sum(r["count"] for r in held) == 900 and all(r["count"] <= 5 and r["lanes"] == 1 for r in held)
+
+
+def test_copies_of_one_text_are_dealt_to_lanes(spark):
+    docs = _docs(spark, ["same  text"] * 500 + [f"text {i}" for i in range(300)] + ["same text"] * 100)
+    for rows in (None, 7, 10_000):
+        index = {r["keep_id"]: r["group_size"] for r in exact_copies.build_index(docs, bucket_rows=rows).collect()}
+        assert index == {0: 600} | {i: 1 for i in range(500, 800)}
+
+
+def test_one_row_of_repeated_rows_stays(spark):
+    rows = [(1, "a b", 0), (1, "a b", 0), (1, "c", 1), (None, "d", 2), (None, "d", 3), (2, "a  b", 4), (None, "c", 5), (None, None, 6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, ROW_NUMBER int")
+    kept = exact_copies.drop_copies(frame)
+    found = sorted(((r[0], r[1]) for r in kept.collect()), key=str)
+    assert kept.columns == frame.columns and found == [(1, "a b"), (1, "c"), (None, "d"), (None, None)]
 
 
 def _similar(a, b, size, percent):
