@@ -25,9 +25,10 @@ RULES = (
     ("com/de/", "block"),
 )
 
-#: Share of a host's rank that moves on along links, and how often it moves.
+#: Share of a host's rank that moves on along links. It moves until no new host is
+#: reached and no rank changes by more than ``SETTLED`` of itself in ``STORED_EVERY`` steps.
 DAMPING = 0.85
-ITERATIONS = 16
+SETTLED = 1e-3
 STORED_EVERY = 4
 #: A host is blocked if its distrust exceeds its trust by this factor.
 THRESHOLD = 1.0
@@ -88,12 +89,15 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
             F.lit(kind).alias("kind"), "host", F.col(goal).alias("goal"), (F.col("n") / F.col("all") * DAMPING).alias("share")))
     start, step = (stored(reduce(DataFrame.union, x), name) for x, name in ((starts, "seeds"), (steps, "host-links")))
     again = start.withColumn("rank", F.col("rank") * (1 - DAMPING))
-    ranks = start
-    for i in range(ITERATIONS):
-        moved = ranks.join(step, ["kind", "host"]).select("kind", F.col("goal").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        ranks = moved.union(again).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if (i + 1) % STORED_EVERY == 0:
-            ranks = stored(ranks, "ranks")
+    ranks, moving = start, True
+    while moving:
+        before = ranks.withColumnRenamed("rank", "before")
+        for _ in range(STORED_EVERY):
+            moved = ranks.join(step, ["kind", "host"]).select("kind", F.col("goal").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
+            ranks = moved.union(again).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = stored(ranks, "ranks")
+        change = F.abs(F.col("rank") - F.col("before")) > SETTLED * F.col("rank")
+        moving = not ranks.join(before, ["kind", "host"], "left").where(F.col("before").isNull() | change).isEmpty()
     of = {kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind) for kind in kinds}
     return ranks.groupBy("host").agg(*of.values())
 
