@@ -15,8 +15,11 @@ import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Chunks that a worker remembers before it starts anew, about 200 MB with their words.
+#: Chunks that a worker remembers before it starts anew, about 200 MB with their words,
+#: and the bytes of the longest. Longer ones, such as whole texts in scripts that set no
+#: spaces, hardly recur.
 CACHED_CHUNKS = 600_000
+LONGEST_CACHED = 64
 
 #: Text that lower-cases and splits alike here and in the tokenizer.
 _LATIN = regex.compile("[!-~\u00a1-\u00ac\u00ae-\u012f\u0132-\u024f]+")
@@ -45,9 +48,6 @@ class WordTokenizer(dict):
         self._words: dict[str, bytes] = {}
 
     def __missing__(self, chunk: bytes) -> bytes:
-        if len(self) >= CACHED_CHUNKS:
-            self.clear()
-            self._words.clear()
         text = chunk.decode()
         if text.isascii() and text.isalpha():
             parts = [text.lower()]
@@ -58,14 +58,22 @@ class WordTokenizer(dict):
         else:
             plain = self._tokenizer.normalizer.normalize_str(text)
             parts = [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
-        ids = self[chunk] = b"".join([self._words.get(part) or self._encode(part) for part in parts])
+        ids = b"".join([self._words.get(part) or self._encode(part) for part in parts])
+        self._remember(self, chunk, ids)
         return ids
 
     def _encode(self, word: str) -> bytes:
         ids = b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(word)])
-        self._words[word] = ids
+        self._remember(self._words, word, ids)
         return ids
 
+    @staticmethod
+    def _remember(known: dict, chunk: str | bytes, ids: bytes) -> None:
+        if len(chunk) <= LONGEST_CACHED:
+            if len(known) >= CACHED_CHUNKS:
+                known.clear()
+            known[chunk] = ids
+
     def encode(self, text: bytes) -> bytes:
         """Packed ids of a UTF-8 text."""
         return b"".join(map(self.__getitem__, text.split()))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from cohortlens.llm import contamination, exact_copies, near_copies, packing, page_text, section_tokens, url_filter
 from cohortlens.llm.components import connected_components
+from cohortlens.llm.word_tokens import WordTokenizer
 
 DOCS = "doc_id long, text string, key string, component string"
 
@@ -146,6 +147,16 @@ def test_packing_is_a_round_trip(spark, texts):
         assert [p[0] for p in parts] == np.cumsum([0, *(p[1] for p in parts)])[:-1].tolist() and sum(p[1] for p in parts) <= 4096
 
 
+def test_long_chunks_are_not_remembered():
+    with open(packing.default_tokenizer()) as file:
+        tokenizer = WordTokenizer(file.read())
+    plain = Tokenizer.from_file(packing.default_tokenizer())
+    text = "漢字" * 200 + " short " + "x" * 100
+    for _ in range(2):
+        assert np.frombuffer(tokenizer.encode(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert list(tokenizer) == [b"short"] and max(map(len, tokenizer._words)) <= 64
+
+
 def test_section_tokens_add_up(spark, texts):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = texts + ["a\n\n\nb  \n c", "\n", "é\r\nü"]
@@ -168,6 +179,27 @@ def test_url_rules_and_propagation(spark):
         ("www.example.org", "example.org/es/", "block"), ("", None, "allow"), ("", None, "allow")]
 
 
+def test_ranks_settle_and_reach_every_host(spark):
+    """Against power iteration in NumPy, on random links and a chain of 30 hosts."""
+    rng = random.Random(5)
+    hosts = ["good.org", "a.com"] + [f"h{i}.net" for i in range(40)]
+    links = {i: [rng.randrange(12) for _ in range(3)] for i in range(12)} | {i: [i - 1] for i in range(12, 42)}
+    links[12] = [1]
+    pages = [(i, f"http://{h}/de/", "".join(f'<a href="http://{hosts[j]}/">x</a>' for j in links[i])) for i, h in enumerate(hosts)]
+    rows = {r["host"]: r for r in url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    weight = np.zeros((42, 42))
+    for i, goals in links.items():
+        for j in goals:
+            weight[i, j] += 1
+    for name, seed, moves in (("trust", 0, weight), ("distrust", 1, weight.T)):
+        moves = moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)
+        start = rank = np.eye(42)[seed]
+        for _ in range(300):
+            rank = 0.15 * start + 0.85 * rank @ moves
+        assert np.allclose([rows[h][name] for h in hosts], rank, rtol=0.01, atol=0)
+    assert rows["h39.net"]["verdict"] == "block"
+
+
 def test_page_text(spark):
     page = ('<html><head><title>T</title><script>"<p>no</p>"</script></head><body><header>Top</header><nav><li>Menu</li></nav>'
             '<div class="cookie-notice">Accept</div><article><h1>Head {0}</h1><p>One &amp; <b>tw</b>o\n  {0}<p>A &lt;b&gt; c</p>'
