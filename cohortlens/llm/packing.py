@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.word_tokens import WordTokenizer, word_tokenizer
+from cohortlens.llm.word_tokens import WordTokenizer
 from cohortlens.llm.words import text_buffers
 
 SEQUENCE_TOKENS = 4096
@@ -122,7 +122,9 @@ def pack(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer: WordTokenizer = word_tokenizer(definition.value)
+        # Each task has its own: Spark reuses its workers, and the remembered chunks would take
+        # memory from whatever they run next.
+        tokenizer = WordTokenizer(definition.value)
         ends = tokenizer.sentence_ends()
         sequence = TaskContext.get().partitionId() << 36
         keys, encoded, held = [], [], 0

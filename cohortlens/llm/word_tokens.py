@@ -1,9 +1,9 @@
 """Token ids of whole texts by a word-wise tokenizer, with a cache of chunks.
 
 For tokenizers that drop white space, a text's ids are those of its chunks
-between white space in a row. Most chunks recur, so each worker keeps their ids
-and asks the tokenizer for new chunks only. Special tokens written out in a
-text are ordinary text.
+between white space in a row. Most chunks recur, so a tokenizer keeps their ids
+and works out new chunks only. Special tokens written out in a text are ordinary
+text.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Chunks that a worker remembers before it starts anew, about 200 MB with their words,
+#: Chunks that a tokenizer remembers before it starts anew, about 200 MB with their words,
 #: and the bytes of the longest. Longer ones, such as whole texts in scripts that set no
 #: spaces, hardly recur.
 CACHED_CHUNKS = 600_000
@@ -84,14 +84,3 @@ class WordTokenizer(dict):
         ends = np.zeros(max(vocabulary.values()) + 1, bool)
         ends[[i for token, i in vocabulary.items() if token.removesuffix("</w>")[-1:] in tuple(".!?")]] = True
         return ends
-
-
-_TOKENIZERS: dict[str, WordTokenizer] = {}
-
-
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """This process's tokenizer for a definition (the text of its JSON file)."""
-    if definition not in _TOKENIZERS:
-        _TOKENIZERS.clear()
-        _TOKENIZERS[definition] = WordTokenizer(definition)
-    return _TOKENIZERS[definition]

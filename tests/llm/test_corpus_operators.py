@@ -3,12 +3,14 @@ against brute force on small made-up tables."""
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -157,6 +159,16 @@ def test_long_chunks_are_not_remembered():
     assert list(tokenizer) == [b"short"] and max(map(len, tokenizer._words)) <= 64
 
 
+def test_packing_leaves_no_tokenizer_in_workers(spark, texts):
+    packing.pack(_docs(spark, texts).repartition(4), packing.default_tokenizer()).collect()
+
+    def tokenizers(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x) is WordTokenizer for x in gc.get_objects())]})
+
+    assert {r["n"] for r in spark.range(0, 32, 1, 32).mapInArrow(tokenizers, "n long").collect()} == {0}
+
+
 def test_section_tokens_add_up(spark, texts):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = texts + ["a\n\n\nb  \n c", "\n", "é\r\nü"]
